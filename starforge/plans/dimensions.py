@@ -20,7 +20,7 @@ from starforge.operators.scd import (
     collapse_runs, current_rows, observations_per_day, open_versions, scd2_apply, scd2_expire,
     scd2_history, validity_ranges,
 )
-from starforge.plans.silver import NEWEST_FIRST, PRODUCT_ATTRS, silver_customers, silver_products
+from starforge.plans.silver import PRODUCT_ATTRS, newest_first, silver_customers, silver_products
 
 TRACKED = ["segment", "country", "region", "state", "city", "postal_code"]
 CUSTOMER_KEYS = ["customer_id"]
@@ -101,7 +101,7 @@ def customer_observations(lines: DataFrame, since: dt.datetime | None = None) ->
     """One observation per (customer_id, UTC order day); ``since`` keeps rows loaded from then on."""
     rows = lines if since is None else lines.where(F.col("loaded_at") >= F.lit(since))
     return observations_per_day(
-        rows, CUSTOMER_KEYS, utc_date("order_date"), ["customer_name", *TRACKED], prefer=NEWEST_FIRST
+        rows, CUSTOMER_KEYS, utc_date("order_date"), ["customer_name", *TRACKED], prefer=newest_first()
     )
 
 

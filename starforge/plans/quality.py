@@ -10,14 +10,17 @@ from starforge.functions.names import canonical_name
 from starforge.operators.components import connected_components
 from starforge.operators.dedupe import latest_copies
 
-QUARANTINE_RULES = [
-    ("order_id_null", F.col("order_id").isNull()),
-    ("product_id_null", F.col("product_id").isNull()),
-    ("customer_id_null", F.col("customer_id").isNull()),
-    ("order_date_null", F.col("order_date").isNull()),
-    ("quantity_invalid", F.col("quantity").isNull() | (F.col("quantity") < 1)),
-    ("discount_invalid", F.col("discount").isNull() | (F.col("discount") < 0) | (F.col("discount") > 1)),
-]
+
+def quarantine_rules() -> list:
+    """(code, failing condition) of each load check, in reporting order."""
+    return [
+        ("order_id_null", F.col("order_id").isNull()),
+        ("product_id_null", F.col("product_id").isNull()),
+        ("customer_id_null", F.col("customer_id").isNull()),
+        ("order_date_null", F.col("order_date").isNull()),
+        ("quantity_invalid", F.col("quantity").isNull() | (F.col("quantity") < 1)),
+        ("discount_invalid", F.col("discount").isNull() | (F.col("discount") < 0) | (F.col("discount") > 1)),
+    ]
 
 
 def order_header_conflicts(lines: DataFrame) -> DataFrame:
@@ -90,7 +93,7 @@ def customer_identity_clusters(lines: DataFrame) -> DataFrame:
 
 def quarantine_reasons() -> F.Column:
     """The failed checks of a raw line, in rule order (empty when the line is loadable)."""
-    return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in QUARANTINE_RULES]))
+    return F.array_compact(F.array(*[F.when(cond, F.lit(code)) for code, cond in quarantine_rules()]))
 
 
 def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -18,11 +18,10 @@ from starforge.functions.dates import utc_date, utc_month_start, utc_year, weeke
 from starforge.operators.dedupe import first_copies, latest_copies
 from starforge.operators.keys import count_below, global_row_number
 
-ZERO = F.lit(0)
 
 
 def _units() -> F.Column:
-    return F.coalesce(F.sum("quantity"), ZERO).cast("bigint").alias("units")
+    return F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units")
 
 
 def _lines() -> F.Column:
@@ -68,7 +67,7 @@ def ship_delay_by_mode(lines: DataFrame) -> DataFrame:
         (F.sum(F.col("delay") * F.col("n")) / F.sum("n")).cast("double").alias("avg_days"),
         F.min("delay").alias("min_days"),
         F.max("delay").alias("max_days"),
-        F.coalesce(F.sum(F.when(F.col("delay") < 0, F.col("n"))), ZERO).cast("bigint").alias("early_lines"),
+        F.coalesce(F.sum(F.when(F.col("delay") < 0, F.col("n"))), F.lit(0)).cast("bigint").alias("early_lines"),
     )
     return stats.join(median, stats["ship_mode"].eqNullSafe(median["ship_mode"])).select(
         stats["ship_mode"], "lines", "avg_days", "min_days", "max_days", "early_lines",
@@ -203,7 +202,7 @@ def rolling_12_month_units(lines: DataFrame) -> DataFrame:
     )
     span = monthly.groupBy("category").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     months = span.select("category", F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))
-    full = months.join(monthly, ["category", "month"], "left").withColumn("units", F.coalesce("units", ZERO).cast("bigint"))
+    full = months.join(monthly, ["category", "month"], "left").withColumn("units", F.coalesce("units", F.lit(0)).cast("bigint"))
     w = Window.partitionBy("category").orderBy("month").rowsBetween(-11, 0)
     return full.withColumn("units_12m", F.sum("units").over(w).cast("bigint"))
 
@@ -353,8 +352,8 @@ def units_by_region_as_was_vs_as_is(lines: DataFrame, customers: DataFrame) -> D
     j = c.select("customer_id", "region", "quantity").join(cur, "customer_id", "left")
     both = j.select(
         F.explode(F.array(
-            F.struct(F.col("region").alias("region"), F.col("quantity").alias("was"), ZERO.cast("bigint").alias("is_")),
-            F.struct(F.col("_is_region").alias("region"), ZERO.cast("bigint").alias("was"), F.col("quantity").alias("is_")),
+            F.struct(F.col("region").alias("region"), F.col("quantity").alias("was"), F.lit(0).cast("bigint").alias("is_")),
+            F.struct(F.col("_is_region").alias("region"), F.lit(0).cast("bigint").alias("was"), F.col("quantity").alias("is_")),
         )).alias("x")
     ).select("x.*")
     return both.groupBy("region").agg(

@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import utc_date
 from starforge.operators.dedupe import latest_copies, pick_one
 
-NEWEST_FIRST = [F.col("load_id").desc(), F.col("file_id").desc(), F.col("row_id").desc()]
+
+
+def newest_first() -> list:
+    """Row preference among copies: newest load, then latest workbook and row."""
+    return [F.col("load_id").desc(), F.col("file_id").desc(), F.col("row_id").desc()]
+
 PRODUCT_ATTRS = ["product_name", "category", "sub_category"]
 CUSTOMER_ATTRS = ["customer_name", "segment", "country", "city", "state", "postal_code", "region"]
 
@@ -27,7 +32,7 @@ def _values_asc(cols):
 def silver_products(lines: DataFrame, updated_at: dt.datetime | None = None) -> DataFrame:
     """One row per non-NULL product_id with name, category and sub-category from one row."""
     base = lines.where(F.col("product_id").isNotNull())
-    picked = pick_one(base, ["product_id"], [*NEWEST_FIRST, *_values_asc(PRODUCT_ATTRS)])
+    picked = pick_one(base, ["product_id"], [*newest_first(), *_values_asc(PRODUCT_ATTRS)])
     return picked.select("product_id", *PRODUCT_ATTRS, F.lit(updated_at).cast("timestamp").alias("updated_at"))
 
 
@@ -35,7 +40,7 @@ def silver_orders(lines: DataFrame) -> DataFrame:
     """One header per non-NULL order_id, all fields from one row; dates are UTC days."""
     cols = ["order_date", "ship_date", "ship_mode", "returned", "customer_id", "retail_sales_people"]
     base = lines.where(F.col("order_id").isNotNull())
-    picked = pick_one(base, ["order_id"], [*NEWEST_FIRST, *_values_asc(cols)])
+    picked = pick_one(base, ["order_id"], [*newest_first(), *_values_asc(cols)])
     return picked.select(
         "order_id", utc_date("order_date").alias("order_date"), utc_date("ship_date").alias("ship_date"),
         "ship_mode", "returned", "customer_id", F.col("retail_sales_people").alias("sales_person_name"),
@@ -73,5 +78,5 @@ def silver_customers(lines: DataFrame) -> DataFrame:
     Ids compare exactly (a trailing blank makes another id); names are kept as written.
     """
     base = lines.where(F.col("customer_id").isNotNull()).withColumn("_day", utc_date("order_date"))
-    picked = pick_one(base, ["customer_id"], [F.col("_day").desc_nulls_last(), *NEWEST_FIRST, *_values_asc(CUSTOMER_ATTRS)])
+    picked = pick_one(base, ["customer_id"], [F.col("_day").desc_nulls_last(), *newest_first(), *_values_asc(CUSTOMER_ATTRS)])
     return picked.select("customer_id", *CUSTOMER_ATTRS, F.col("_day").alias("order_date"))
