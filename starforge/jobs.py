@@ -223,6 +223,7 @@ def dim_customer_incremental(
     """Next customer dimension after the new loads; late customers go to their own table."""
     wh = warehouse or Warehouse.fresh(spark)
     nxt, late = dims.dim_customer_incremental(read_source(spark, src, HISTORY), _lines(spark, src), since)
+    late = late.checkpoint(eager=True)
     wh.replace("dim_customer", nxt)
     wh.append("late_customers", late.withColumn("reported_at", F.current_timestamp()))
     return wh.read("dim_customer")
@@ -516,3 +517,63 @@ def run_full_load(wh: Warehouse, cells: DataFrame, run_time: dt.datetime) -> Dat
         wh.read("dim_date"), (CALENDAR_START, cal_end),
     )
     return _store_fact(wh, rows)
+
+
+# ---------------------------------------------------------------- models
+
+def return_risk_scores(spark: SparkSession, src: str) -> DataFrame:
+    from starforge.plans import models
+
+    return models.return_risk_scores(_lines(spark, src))
+
+
+def category_demand_forecast(spark: SparkSession, src: str) -> DataFrame:
+    from starforge.plans import models
+
+    return models.category_demand_forecast(_lines(spark, src))
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_checkpoint(wh: Warehouse, name: str) -> str:
+    return f"{wh.root}/_streams/{name}"
+
+
+def stream_daily_units(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
+    from starforge.streaming import loads
+
+    wh = warehouse or Warehouse.fresh(spark)
+    return loads.stream_daily_units(spark, src, wh, _stream_checkpoint(wh, "daily_units"))
+
+
+def stream_land_workbooks(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Land arriving workbooks into a raw table seeded with the landed lines."""
+    from starforge.streaming import loads
+
+    wh = warehouse or Warehouse.fresh(spark)
+    if not wh.exists("raw_lines"):
+        wh.append("raw_lines", _lines(spark, src))
+    return loads.stream_land_workbooks(spark, src, read_source(spark, src, CELLS), wh, _stream_checkpoint(wh, "land"))
+
+
+def stream_product_upsert(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
+    from starforge.streaming import loads
+
+    wh = warehouse or Warehouse.fresh(spark)
+    return loads.stream_product_upsert(spark, src, read_source(spark, src, CATALOG), wh, _stream_checkpoint(wh, "products"))
+
+
+def stream_customer_scd2(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
+    from starforge.streaming import loads
+
+    wh = warehouse or Warehouse.fresh(spark)
+    return loads.stream_customer_scd2(spark, src, read_source(spark, src, HISTORY), wh, _stream_checkpoint(wh, "customers"))
+
+
+def stream_fact_upsert(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
+    from starforge.streaming import loads
+
+    wh = warehouse or Warehouse.fresh(spark)
+    return loads.stream_fact_upsert(
+        spark, src, read_source(spark, src, CATALOG), read_source(spark, src, HISTORY), wh, _stream_checkpoint(wh, "fact")
+    )

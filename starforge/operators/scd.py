@@ -89,9 +89,9 @@ def validity_ranges(
 
 # ---------------------------------------------------------------- type 1
 
-def check_upsert_source(source: DataFrame, keys: Sequence[str]) -> None:
+def check_upsert_source(source: DataFrame, keys: Sequence[str], allow_null: bool = False) -> None:
     """Raise UpsertError if a key is NULL or repeated in the source (one small job)."""
-    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    null_key = F.lit(False) if allow_null else reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     bad = (
         source.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -101,22 +101,28 @@ def check_upsert_source(source: DataFrame, keys: Sequence[str]) -> None:
     )
     if bad:
         row = bad[0].asDict()
-        kind = "NULL" if any(row[k] is None for k in keys) else "repeated"
+        kind = "NULL" if not allow_null and any(row[k] is None for k in keys) else "repeated"
         raise UpsertError(f"{kind} key in upsert source: {[row[k] for k in keys]}")
 
 
-def scd1_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True) -> DataFrame:
+def scd1_upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], check: bool = True, null_safe: bool = False,
+) -> DataFrame:
     """Type 1 upsert: matched rows take every non-key source column (even NULL), new keys are
     inserted, target-only rows stay. Target-only columns keep their values on update and are
-    NULL on insert. Keys compare with ``=``. Returns rows in the target's schema.
+    NULL on insert. Keys compare with ``=`` (a NULL key never matches and the check rejects it);
+    ``null_safe=True`` makes NULL a key value like any other. Returns rows in the target's schema.
     """
     keys = list(keys)
     if check:
-        check_upsert_source(source, keys)
+        check_upsert_source(source, keys, allow_null=null_safe)
     src_cols = set(source.columns)
     s = source.withColumn("_in_source", F.lit(True)).alias("s")
     t = target.alias("t")
-    cond = reduce(lambda a, b: a & b, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys])
+    if null_safe:
+        cond = reduce(lambda a, b: a & b, [F.col(f"t.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys])
+    else:
+        cond = reduce(lambda a, b: a & b, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in keys])
     joined = t.join(s, cond, "full_outer")
     hit = F.col("s._in_source").isNotNull()
     out = []

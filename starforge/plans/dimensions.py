@@ -120,7 +120,7 @@ def dim_customer_rebuild(lines: DataFrame) -> DataFrame:
 
 
 def dim_customer_incremental(
-    history: DataFrame, lines: DataFrame, since: dt.datetime = DEFAULT_SINCE
+    history: DataFrame, lines: DataFrame, since: dt.datetime | None = DEFAULT_SINCE
 ) -> tuple[DataFrame, DataFrame]:
     """Type 2 upsert of rows loaded since ``since`` into the customer dimension.
 

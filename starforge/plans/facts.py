@@ -100,3 +100,22 @@ def fact_units_reconciliation(order_lines: DataFrame, orders: DataFrame, fact: D
         F.coalesce(F.sum("_fq"), F.lit(0)).cast("bigint").alias("fact_units"),
     )
     return out.withColumn("dropped_units", F.col("line_units") - F.col("fact_units"))
+
+
+def build_fact_latest_version(
+    order_lines: DataFrame, orders: DataFrame, customer_dim: DataFrame, product_dim: DataFrame,
+    calendar: DataFrame, calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+) -> DataFrame:
+    """As build_fact, for a customer dimension whose versions may overlap: when several versions
+    contain the order day, the one with the latest valid_from (then greatest key) is used."""
+    from starforge.operators.dedupe import pick_one
+
+    headers = orders.select("order_id", "order_date", "customer_id").where(
+        F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()
+    )
+    j = order_lines.join(headers, "order_id")
+    j = point_in_time_join(j, customer_dim, ["customer_id"], "order_date", ["customer_key", "valid_from"])
+    j = pick_one(j, FACT_KEYS, [F.col("valid_from").desc(), F.col("customer_key").desc()])
+    j = lookup_surrogate_key(j, product_dim.where(F.col("product_id").isNotNull()), ["product_id"], "product_key")
+    j = lookup_date_key(j, calendar, "order_date", calendar_days(*calendar_range))
+    return j.select(*FACT_COLUMNS)

@@ -131,6 +131,13 @@ SPECS: dict[str, TableSpec] = {
                   "Customers whose new observations predate their open version.", (), {}),
         TableSpec("clean_lines", "silver", RAW_LINES_DDL, ("file_id", "row_id"),
                   "Raw lines that pass the load checks.", (), _FILE_PROPS),
+        TableSpec("daily_units", "gold", "day date, region string, units bigint, lines bigint",
+                  ("day", "region"), "Running units and lines per order day and region.", (), {}),
+        TableSpec("applied_loads", "gold", "stream string, load_id bigint, applied_at timestamp",
+                  ("stream", "load_id"), "Loads a streaming job has applied, for exactly-once replays.", (), {}),
+        TableSpec("late_customer_loads", "gold",
+                  "load_id bigint, customer_id string, first_late_day date, open_valid_from date",
+                  ("load_id", "customer_id"), "Late customers reported per streamed load.", (), {}),
         TableSpec("quarantine", "silver",
                   "file_id bigint, row_id bigint, load_id bigint, reasons string", ("file_id", "row_id"),
                   "Raw lines that fail a load check, with reasons.", (), {}),
