@@ -300,37 +300,36 @@ def extend_dim_date(spark: SparkSession, src: str, warehouse: Warehouse | None =
 
 # ---------------------------------------------------------------- entity tables
 
-def _upsert_entity(wh: Warehouse, name: str, rows: DataFrame) -> None:
+def _upsert_entity(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Upsert entity rows into their stored table; returns the rows, computed once."""
+    rows = rows.checkpoint(eager=True)
     wh.create(name)
     wh.replace(name, scd1_upsert(wh.read(name), rows, wh.spec(name).keys))
+    return rows
 
 
 def silver_products(spark: SparkSession, src: str, updated_at: dt.datetime | None = None, warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or Warehouse.fresh(spark)
     rows = silver.silver_products(_lines(spark, src), updated_at)
-    _upsert_entity(wh, "products", rows)
-    return rows
+    return _upsert_entity(wh, "products", rows)
 
 
 def silver_orders(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or Warehouse.fresh(spark)
     rows = silver.silver_orders(_lines(spark, src))
-    _upsert_entity(wh, "orders", rows)
-    return rows
+    return _upsert_entity(wh, "orders", rows)
 
 
 def silver_order_lines(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or Warehouse.fresh(spark)
     rows = silver.silver_order_lines(_lines(spark, src))
-    _upsert_entity(wh, "order_lines", rows)
-    return rows
+    return _upsert_entity(wh, "order_lines", rows)
 
 
 def silver_customers(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or Warehouse.fresh(spark)
     rows = silver.silver_customers(_lines(spark, src))
-    _upsert_entity(wh, "customers", rows)
-    return rows
+    return _upsert_entity(wh, "customers", rows)
 
 
 # ---------------------------------------------------------------- fact
@@ -347,6 +346,7 @@ def fact_inputs(spark: SparkSession, lines: DataFrame, catalog: DataFrame) -> di
 
 
 def _store_fact(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    rows = rows.checkpoint(eager=True)
     facts.check_fact_grain(rows)
     wh.create("fact_sales")
     wh.replace("fact_sales", scd1_upsert(wh.read("fact_sales"), rows, facts.FACT_KEYS, check=False))
@@ -382,6 +382,7 @@ def fact_sales_month_partitions(
     wh = warehouse or Warehouse.fresh(spark)
     lines = _lines(spark, src)
     rows = facts.with_order_month(facts.build_fact(**fact_inputs(spark, lines, read_source(spark, src, CATALOG))))
+    rows = rows.checkpoint(eager=True)
     facts.check_fact_grain(rows)
     if not wh.exists("fact_sales_by_month"):
         wh.replace("fact_sales_by_month", rows)
