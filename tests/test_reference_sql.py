@@ -20,6 +20,9 @@ NAMES = [
     "order_header_conflicts", "repeated_order_products", "reconcile_file_counts", "audit_customer_history",
     "current_customer_versions", "new_customer_ids", "point_in_time_customer_lookup", "repair_validity_overlaps",
     "assign_product_keys", "normalize_headers", "approx_heavy_hitter_products",
+    "silver_order_lines", "silver_orders", "silver_products", "silver_customers", "dim_customer_rebuild",
+    "customers_as_of_date", "segment_migration_matrix", "customer_moves_by_region", "dim_product",
+    "fact_sales", "fact_sales_for_run_date", "unmatched_fact_lines", "fact_units_reconciliation",
 ]
 
 
