@@ -468,10 +468,15 @@ def compact_landed_lines(spark: SparkSession, src: str, target_file_bytes: int =
     return compact_table(wh, "raw_lines", target_file_bytes)
 
 
-def create_warehouse_tables(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
+def create_warehouse_tables(
+    spark: SparkSession, src: str, warehouse: Warehouse | None = None, database: str | None = None
+) -> DataFrame:
     """Create every warehouse table with its fixed schema, comment and properties when absent.
 
-    Returns one row per table: name, layer, location, whether it was created, its columns.
+    Folders are created empty with their schema; catalog entries (one database per layer unless
+    ``database`` is given) carry the comment and properties. Existing tables are left untouched.
+    Returns one row per table: name, layer, location, whether the folder and the catalog entry
+    were created, comment and columns.
     """
     from starforge.sources.tables import SPECS
 
@@ -479,8 +484,11 @@ def create_warehouse_tables(spark: SparkSession, src: str, warehouse: Warehouse
     rows = []
     for name, spec in SPECS.items():
         created = wh.create(name)
-        rows.append((name, spec.layer, wh.path(name), created, spec.comment, ", ".join(spec.columns)))
-    return spark.createDataFrame(rows, "table string, layer string, location string, created boolean, comment string, columns string")
+        registered = wh.register(name, database)
+        rows.append((name, spec.layer, wh.path(name), created, registered, spec.comment, ", ".join(spec.columns)))
+    return spark.createDataFrame(
+        rows, "table string, layer string, location string, created boolean, registered boolean, comment string, columns string"
+    )
 
 
 def full_warehouse_load(spark: SparkSession, src: str, warehouse: Warehouse | None = None, run_time: dt.datetime | None = None) -> DataFrame:
