@@ -106,3 +106,11 @@ def test_stream_landing_matches_batch_landing(spark, small, warehouse_base):
     streamed = _set(jobs.stream_land_workbooks(spark, small, warehouse=Warehouse(spark, warehouse_base)), RAW)
     batch = _set(jobs.land_workbooks(spark, small, warehouse=Warehouse(spark, warehouse_base + "/b")), RAW)
     assert streamed == batch and streamed
+
+
+def test_stream_fact_matches_batch_fact(spark, small, warehouse_base):
+    cols = ["order_id", "product_id", "quantity", "discount", "date_key"]
+    streamed = jobs.stream_fact_upsert(spark, small, warehouse=Warehouse(spark, warehouse_base))
+    assert streamed.groupBy("order_id", "product_id").count().where("count > 1").count() == 0
+    batch = jobs.fact_sales(spark, small, warehouse=Warehouse(spark, warehouse_base + "/b"))
+    assert _set(streamed, cols) == _set(batch, cols)
