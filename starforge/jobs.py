@@ -18,11 +18,12 @@ from starforge.functions.dates import CALENDAR_END, CALENDAR_START, utc_date
 from starforge.operators.dedupe import latest_copies
 from starforge.operators.lookups import point_in_time_join
 from starforge.operators.scd import scd1_upsert
+from starforge.operators.sets import union_all
 from starforge.plans import dimensions as dims
 from starforge.plans import facts, quality, reports, silver
 from starforge.plans.partitions import write_touched_months
 from starforge.sources import workbooks
-from starforge.sources.tables import Warehouse, path_size, read_source
+from starforge.sources.tables import Warehouse, materialize, path_size, read_source
 
 LINES, HISTORY, CATALOG, CELLS, FILES = "landed_lines", "customer_history", "product_catalog", "sheet_cells", "landed_files"
 
@@ -223,7 +224,7 @@ def dim_customer_incremental(
     """Next customer dimension after the new loads; late customers go to their own table."""
     wh = warehouse or Warehouse.fresh(spark)
     nxt, late = dims.dim_customer_incremental(read_source(spark, src, HISTORY), _lines(spark, src), since)
-    late = late.checkpoint(eager=True)
+    late = materialize(late)
     wh.replace("dim_customer", nxt)
     wh.append("late_customers", late.withColumn("reported_at", F.current_timestamp()))
     return wh.read("dim_customer")
@@ -252,7 +253,7 @@ def _reload_facts_for_customers(spark, wh, lines, customer_dim, customer_ids, ca
     rows = facts.build_fact(order_lines, their_orders, customer_dim, products, cal)
     wh.create("fact_sales")
     current = wh.read("fact_sales").join(their_orders.select("order_id"), "order_id", "left_anti")
-    wh.replace("fact_sales", current.unionByName(rows))
+    wh.replace("fact_sales", union_all(current, rows))
 
 
 def dim_customer_reference_mode(
@@ -302,7 +303,7 @@ def extend_dim_date(spark: SparkSession, src: str, warehouse: Warehouse | None =
 
 def _upsert_entity(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Upsert entity rows into their stored table; returns the rows, computed once."""
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows)
     wh.create(name)
     wh.replace(name, scd1_upsert(wh.read(name), rows, wh.spec(name).keys))
     return rows
@@ -346,7 +347,7 @@ def fact_inputs(spark: SparkSession, lines: DataFrame, catalog: DataFrame) -> di
 
 
 def _store_fact(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows)
     facts.check_fact_grain(rows)
     wh.create("fact_sales")
     wh.replace("fact_sales", scd1_upsert(wh.read("fact_sales"), rows, facts.FACT_KEYS, check=False))
@@ -382,7 +383,7 @@ def fact_sales_month_partitions(
     wh = warehouse or Warehouse.fresh(spark)
     lines = _lines(spark, src)
     rows = facts.with_order_month(facts.build_fact(**fact_inputs(spark, lines, read_source(spark, src, CATALOG))))
-    rows = rows.checkpoint(eager=True)
+    rows = materialize(rows)
     facts.check_fact_grain(rows)
     if not wh.exists("fact_sales_by_month"):
         wh.replace("fact_sales_by_month", rows)

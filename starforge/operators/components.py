@@ -4,7 +4,7 @@ Nodes that share a group are connected. Instead of emitting every pair of nodes
 labels alternate between the two sides: each group takes the smallest label of its nodes, then
 each node the smallest label of its groups. Both steps are aggregations with map-side partial
 combine, so a group holding a third of all nodes costs no pair explosion. Lineage is cut with a
-reliable checkpoint on every round.
+table written in the checkpoint folder on every round.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.sources.tables import checkpoint_dir
+from starforge.sources.tables import checkpoint_dir, materialize
 
 
 def connected_components(memberships: DataFrame, node: str = "node", group: str = "group", max_rounds: int = 200) -> DataFrame:
@@ -23,16 +23,16 @@ def connected_components(memberships: DataFrame, node: str = "node", group: str
     """
     checkpoint_dir(memberships.sparkSession)
     m = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).where(F.col("n").isNotNull()).distinct()
-    m = m.checkpoint(eager=True)
+    m = materialize(m)
     edges = m.where(F.col("g").isNotNull())
-    labels = m.select("n").distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
+    labels = materialize(m.select("n").distinct().withColumn("label", F.col("n")))
     for _ in range(max_rounds):
         group_label = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         node_label = edges.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("nl"))
-        new = labels.join(node_label, "n", "left").select(
+        new = materialize(labels.join(node_label, "n", "left").select(
             "n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
             (F.col("nl") < F.col("label")).alias("_moved"),
-        ).checkpoint(eager=True)
+        ))
         moved = new.where(F.col("_moved")).limit(1).count()
         labels = new.drop("_moved")
         if not moved:

@@ -3,8 +3,8 @@
 ``row_number()`` over an unpartitioned window moves every row into one task. Instead the rows
 are range-partitioned on the ordering, sorted within partitions and tagged with
 ``monotonically_increasing_id`` (partition index in the high bits, position in the low bits).
-The result is materialized with a reliable checkpoint because range bounds are sampled, so a
-recomputation could split the data differently. Per-partition row counts (one row per
+The result is written once to the shared checkpoint folder (``materialize``) because range
+bounds are sampled, so a recomputation could split the data differently. Per-partition row counts (one row per
 partition, a proven small size) are turned into offsets and broadcast back. The number a row
 gets equals a global ``row_number()`` over the same ordering.
 """
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.sources.tables import checkpoint_dir
+from starforge.sources.tables import checkpoint_dir, materialize
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -35,7 +35,7 @@ def _ranged(df: DataFrame, order: Sequence[Column | str], partitions: int | None
         .sortWithinPartitions(*order)
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    return ranged.checkpoint(eager=True).withColumn("_part", F.shiftright("_pos", 33))
+    return materialize(ranged).withColumn("_part", F.shiftright("_pos", 33))
 
 
 def _offsets(ranged: DataFrame, value: Column | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import open_end
 from starforge.operators.keys import assign_surrogate_keys, max_key
+from starforge.operators.sets import union_all
 
 
 class UpsertError(ValueError):
@@ -218,10 +219,11 @@ def scd2_apply(
     touched_open = opened.join(good.select(*keys).distinct(), keys, "left_semi")
 
     other = [c for c in target.columns if c not in (*keys, *tracked)]
-    chain = touched_open.select(
-        *keys, *tracked, F.col("valid_from").alias(day), F.lit(True).alias("_old"), F.col(key_col).alias("_key")
-    ).unionByName(
-        good.select(*keys, *tracked, F.col(day), F.lit(False).alias("_old"), F.lit(None).cast("bigint").alias("_key"))
+    chain = union_all(
+        touched_open.select(
+            *keys, *tracked, F.col("valid_from").alias(day), F.lit(True).alias("_old"), F.col(key_col).alias("_key")
+        ),
+        good.select(*keys, *tracked, F.col(day), F.lit(False).alias("_old"), F.lit(None).cast("bigint").alias("_key")),
     )
     w = Window.partitionBy(*keys).orderBy(F.col(day), F.col("_old").desc())
     kept = chain.withColumn("_same", same_as_previous(tracked, w)).where(~F.col("_same")).drop("_same")
@@ -246,7 +248,7 @@ def scd2_apply(
     fresh = assign_surrogate_keys(fresh, [*[F.col(k).asc() for k in keys], F.col("valid_from").asc()], key_col, start)
     fresh = fresh.select(*[F.col(c) if c in fresh.columns else F.lit(None).alias(c) for c in target.columns])
     fresh = fresh.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
-    return nxt.unionByName(fresh), late
+    return union_all(nxt, fresh), late
 
 
 def scd2_expire(

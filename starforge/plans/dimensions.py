@@ -20,6 +20,7 @@ from starforge.operators.scd import (
     collapse_runs, current_rows, observations_per_day, open_versions, scd2_apply, scd2_expire,
     scd2_history, validity_ranges,
 )
+from starforge.operators.sets import union_all
 from starforge.plans.silver import PRODUCT_ATTRS, newest_first, silver_customers, silver_products
 
 TRACKED = ["segment", "country", "region", "state", "city", "postal_code"]
@@ -82,7 +83,7 @@ def dim_product(target: DataFrame, source: DataFrame, updated_at: dt.datetime |
     fresh = source.join(target.select("product_id").where(F.col("product_id").isNotNull()), "product_id", "left_anti")
     fresh = assign_surrogate_keys(fresh, [F.col("product_id").asc()], "product_key", max_key(target, "product_key"))
     fresh = fresh.select("product_key", "product_id", *PRODUCT_ATTRS, u.alias("updated_at"))
-    return updated.unionByName(fresh)
+    return union_all(updated, fresh)
 
 
 def assign_product_keys(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -148,13 +149,13 @@ def late_customer_repair(history: DataFrame, lines: DataFrame, since: dt.datetim
         joined.where(F.col("_old_key").isNull()), [F.col("customer_id").asc(), F.col("valid_from").asc()],
         "customer_key", max_key(history, "customer_key"),
     )
-    return kept.select(*DIM_CUSTOMER_COLUMNS).unionByName(fresh.select(*DIM_CUSTOMER_COLUMNS))
+    return union_all(kept.select(*DIM_CUSTOMER_COLUMNS), fresh.select(*DIM_CUSTOMER_COLUMNS))
 
 
 def replace_customers(history: DataFrame, repaired: DataFrame) -> DataFrame:
     """The dimension with every row of the repaired customers replaced by their new history."""
     ids = repaired.select("customer_id").distinct()
-    return history.join(ids, "customer_id", "left_anti").select(*DIM_CUSTOMER_COLUMNS).unionByName(repaired)
+    return union_all(history.join(ids, "customer_id", "left_anti").select(*DIM_CUSTOMER_COLUMNS), repaired)
 
 
 def repair_validity_overlaps(history: DataFrame) -> DataFrame:
@@ -170,7 +171,7 @@ def repair_validity_overlaps(history: DataFrame) -> DataFrame:
     w = Window.partitionBy("customer_id").orderBy(F.col("valid_from"), F.col("customer_key"))
     nxt = F.lead("valid_from").over(w)
     fixed = fix.withColumn("valid_to", F.coalesce(nxt, open_end())).withColumn("is_current", nxt.isNull())
-    return fixed.select(*DIM_CUSTOMER_COLUMNS).unionByName(keep.select(*DIM_CUSTOMER_COLUMNS))
+    return union_all(fixed.select(*DIM_CUSTOMER_COLUMNS), keep.select(*DIM_CUSTOMER_COLUMNS))
 
 
 def audit_customer_history(history: DataFrame) -> DataFrame:
@@ -188,8 +189,9 @@ def audit_customer_history(history: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("is_current") != (F.col("valid_to") == open_end()), 1).otherwise(0)).cast("bigint").alias("bad_flags"),
     )
     ranges = h.where(F.col("valid_from").isNotNull() & F.col("valid_to").isNotNull() & (F.col("valid_from") < F.col("valid_to")))
-    points = ranges.select("customer_id", F.col("valid_to").alias("at"), F.lit(0).alias("kind")).unionByName(
-        ranges.select("customer_id", F.col("valid_from").alias("at"), F.lit(1).alias("kind"))
+    points = union_all(
+        ranges.select("customer_id", F.col("valid_to").alias("at"), F.lit(0).alias("kind")),
+        ranges.select("customer_id", F.col("valid_from").alias("at"), F.lit(1).alias("kind")),
     )
     w = Window.partitionBy("customer_id").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
     ends_before = points.withColumn("_ends", F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).over(w))
@@ -265,7 +267,7 @@ def dim_customer_reference_mode(history: DataFrame, lines: DataFrame, run_date:
     ins = assign_surrogate_keys(
         ins, [F.col("customer_id").asc(), F.col("valid_from").asc()], "customer_key", max_key(history, "customer_key")
     )
-    return closed.unionByName(ins.select(*DIM_CUSTOMER_COLUMNS))
+    return union_all(closed, ins.select(*DIM_CUSTOMER_COLUMNS))
 
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import CALENDAR_END, CALENDAR_START, calendar_days
 from starforge.operators.lookups import lookup_date_key, lookup_surrogate_key, point_in_time_join
+from starforge.operators.sets import union_all
 
 FACT_COLUMNS = ["order_id", "product_id", "customer_key", "product_key", "date_key", "quantity", "discount"]
 FACT_KEYS = ["order_id", "product_id"]
@@ -129,7 +130,7 @@ def build_fact_latest_version(
     before = F.col("valid_from") <= F.col("order_date")
     near = pick_one(near, FACT_KEYS, [before.desc(), F.when(before, F.col("valid_from")).desc_nulls_last(),
                                       F.col("valid_from").asc(), F.col("customer_key").desc()])
-    j = matched.unionByName(near.select(*matched.columns))
+    j = union_all(matched, near.select(*matched.columns))
     j = lookup_surrogate_key(j, product_dim.where(F.col("product_id").isNotNull()), ["product_id"], "product_key")
     j = lookup_date_key(j, calendar, "order_date", calendar_days(*calendar_range))
     return j.select(*FACT_COLUMNS)

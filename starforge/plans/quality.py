@@ -9,6 +9,7 @@ from starforge.functions.dates import utc_date
 from starforge.functions.names import canonical_name
 from starforge.operators.components import connected_components
 from starforge.operators.dedupe import latest_copies
+from starforge.operators.sets import union_all
 
 
 def quarantine_rules() -> list:
@@ -116,7 +117,7 @@ def reconcile_file_counts(files: DataFrame, lines: DataFrame, cells: DataFrame)
     has_cells = cells.select("file_id").distinct().withColumn("_has_cells", F.lit(True))
     reg = files.select("file_id", "declared_rows", F.lit(True).alias("registered"))
     ids = (
-        files.select("file_id").unionByName(lines.select("file_id")).unionByName(cells.select("file_id"))
+        union_all(files.select("file_id"), lines.select("file_id"), cells.select("file_id"))
         .where(F.col("file_id").isNotNull()).distinct()
     )
     j = ids.join(reg, "file_id", "left").join(landed, "file_id", "left").join(pending, "file_id", "left").join(

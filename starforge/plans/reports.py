@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import utc_date, utc_month_start, utc_year, weekend_flag
 from starforge.operators.dedupe import first_copies, latest_copies
 from starforge.operators.keys import count_below, global_row_number
+from starforge.operators.sets import union_all
 
 
 
@@ -202,7 +203,7 @@ def product_pairs_in_orders(lines: DataFrame, min_orders: int = 5, large_order:
         only_large = pairs_of(in_large.join(common.select("product_id"), "product_id", "left_semi"))
         only_large = only_large.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
         only_large = only_large.join(counted.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti")
-        result = result.unionByName(only_large.where(F.col("orders") >= min_orders))
+        result = union_all(result, only_large.where(F.col("orders") >= min_orders))
     return result
 
 

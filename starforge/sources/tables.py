@@ -307,3 +307,15 @@ def path_size(spark: SparkSession, path: str) -> int:
 def make_dirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage: write it as Parquet in the shared checkpoint
+    folder and read it back.
+
+    Unlike ``Dataset.checkpoint``, the result claims no partitioning, so later joins plan their
+    own exchanges instead of trusting a partitioning that adaptive execution may have changed.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/starforge-stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
