@@ -393,6 +393,15 @@ def fact_sales_month_partitions(
     return wh.read("fact_sales_by_month")
 
 
+def star_units_by_region_category_year(spark: SparkSession, src: str) -> DataFrame:
+    """Units by customer region at order time, category and year, read through the star schema."""
+    inputs = fact_inputs(spark, _lines(spark, src), read_source(spark, src, CATALOG))
+    inputs["customer_dim"] = materialize(inputs["customer_dim"])
+    inputs["product_dim"] = materialize(inputs["product_dim"])
+    fact = facts.build_fact(**inputs)
+    return facts.star_units_by_region_category_year(fact, inputs["customer_dim"], inputs["product_dim"], inputs["calendar"])
+
+
 def fact_units_reconciliation(spark: SparkSession, src: str) -> DataFrame:
     inputs = fact_inputs(spark, _lines(spark, src), read_source(spark, src, CATALOG))
     fact = facts.build_fact(**inputs)

@@ -134,3 +134,24 @@ def build_fact_latest_version(
     j = lookup_surrogate_key(j, product_dim.where(F.col("product_id").isNotNull()), ["product_id"], "product_key")
     j = lookup_date_key(j, calendar, "order_date", calendar_days(*calendar_range))
     return j.select(*FACT_COLUMNS)
+
+
+def star_units_by_region_category_year(
+    fact: DataFrame, customer_dim: DataFrame, product_dim: DataFrame, calendar: DataFrame,
+    calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+) -> DataFrame:
+    """Units and fact lines by customer region (the version in force), category and year.
+
+    A star join: the fact's surrogate keys select the customer version, the product and the day.
+    """
+    cal = calendar.select("date_key", "year")
+    if calendar_days(*calendar_range) <= 100_000:
+        cal = F.broadcast(cal)
+    j = (
+        fact.join(customer_dim.select("customer_key", "region"), "customer_key")
+        .join(product_dim.select("product_key", "category"), "product_key")
+        .join(cal, "date_key")
+    )
+    return j.groupBy("region", "category", "year").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"), F.count(F.lit(1)).alias("lines")
+    )

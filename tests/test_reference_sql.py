@@ -24,7 +24,7 @@ NAMES = [
     "customers_as_of_date", "segment_migration_matrix", "customer_moves_by_region", "dim_product",
     "fact_sales", "fact_sales_for_run_date", "unmatched_fact_lines", "fact_units_reconciliation",
     "workbook_rows", "extend_dim_date", "quarantine_invalid_lines", "detect_customer_changes",
-    "product_attribute_changes", "dedupe_landed_lines",
+    "product_attribute_changes", "dedupe_landed_lines", "star_units_by_region_category_year",
 ]
 
 
