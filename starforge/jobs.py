@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import CALENDAR_END, CALENDAR_START, utc_date
 from starforge.operators.dedupe import latest_copies
+from starforge.operators.keys import assign_surrogate_keys
 from starforge.operators.lookups import point_in_time_join
 from starforge.operators.scd import scd1_upsert
 from starforge.operators.sets import union_all
@@ -423,23 +424,35 @@ def workbook_rows(spark: SparkSession, src: str) -> DataFrame:
     return workbooks.workbook_rows(read_source(spark, src, CELLS))
 
 
-def land_pending(wh: Warehouse, cells: DataFrame, run_time: dt.datetime, load_id: int | None = None) -> DataFrame:
+def land_pending(
+    wh: Warehouse, cells: DataFrame, run_time: dt.datetime, load_id: int | None = None,
+    arrivals: DataFrame | None = None,
+) -> DataFrame:
     """Append every not-yet-landed workbook's first sheet to the raw table; return its rows.
 
-    The load id defaults to one above the newest in the raw table. A workbook is landed once:
-    rerunning after a complete or interrupted run lands only what is still missing.
+    The load id defaults to one above the newest in the raw table. With ``arrivals``
+    (file_id, landed_at) each workbook becomes its own load, numbered in landing order, so the
+    newest-load rules pick the same rows however the pending workbooks are split across runs.
+    A workbook is landed once: rerunning after a complete or interrupted run lands only what is
+    still missing.
     """
     wh.create("raw_lines")
     raw = wh.read("raw_lines")
-    pending = workbooks.pending_cells(cells, raw).cache()
+    pending = materialize(workbooks.pending_cells(cells, raw))
     workbooks.check_headers(pending)
-    if load_id is None:
-        newest = raw.agg(F.max("load_id")).collect()[0][0]
-        load_id = (newest or 0) + 1
-    rows = workbooks.rows_to_land(pending, load_id, run_time)
-    wh.append("raw_lines", rows)
-    pending.unpersist()
-    return wh.read("raw_lines").where(F.col("load_id") == load_id)
+    base = load_id if load_id is not None else (raw.agg(F.max("load_id")).collect()[0][0] or 0) + 1
+    if arrivals is None:
+        ids: int | DataFrame = base
+    else:
+        files = pending.select("file_id").distinct().join(arrivals.select("file_id", "landed_at"), "file_id", "left")
+        ids = assign_surrogate_keys(
+            files, [F.col("landed_at").asc_nulls_last(), F.col("file_id").asc()], "load_id", base - 1
+        ).select("file_id", "load_id")
+        ids = materialize(ids)
+    wh.append("raw_lines", workbooks.rows_to_land(pending, ids, run_time))
+    if isinstance(ids, int):
+        return wh.read("raw_lines").where(F.col("load_id") == ids)
+    return wh.read("raw_lines").join(ids, ["file_id", "load_id"], "left_semi")
 
 
 def land_workbooks(
@@ -511,31 +524,82 @@ def full_warehouse_load(spark: SparkSession, src: str, warehouse: Warehouse | No
         wh.append("raw_lines", _lines(spark, src))
     if not wh.exists("dim_product"):
         wh.replace("dim_product", read_source(spark, src, CATALOG))
-    return run_full_load(wh, read_source(spark, src, CELLS), run_time or dt.datetime.now(dt.timezone.utc))
+    return run_full_load(
+        wh, read_source(spark, src, CELLS), run_time or dt.datetime.now(dt.timezone.utc), read_source(spark, src, FILES)
+    )
+
 
 
+def run_full_load(
+    wh: Warehouse, cells: DataFrame, run_time: dt.datetime, arrivals: DataFrame | None = None
+) -> DataFrame:
+    """The whole load over a warehouse whose raw table and product dimension exist.
+
+    Each pending workbook lands as its own load, in landing order (``arrivals``: file_id,
+    landed_at). Work is limited to what new loads touch. Loads not yet processed by a complete run are found
+    in ``applied_loads``; entity rows are recomputed only for the keys their rows carry; the
+    customer history is rebuilt only for their customers, keeping the key of every version that
+    survives (new versions get keys above the largest); fact rows are rebuilt only for affected
+    orders (orders in the loads, and orders of customers whose history changed dated on or after
+    the change), and only the order months holding such rows are rewritten. A stopped run is
+    resumed by running again: its loads are not marked processed until the fact is stored.
+    On an empty warehouse the result equals the one-shot build, keys included.
+    """
+    from starforge.plans.partitions import rewrite_months
+    from starforge.streaming.loads import applied, mark_applied
 
-def run_full_load(wh: Warehouse, cells: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """The whole load over a warehouse whose raw table and product dimension exist."""
     spark = wh.spark
-    land_pending(wh, cells, run_time)
+    land_pending(wh, cells, run_time, arrivals=arrivals if arrivals is not None else cells.select("file_id").distinct()
+                 .withColumn("landed_at", F.lit(None).cast("timestamp")))
     raw = wh.read("raw_lines")
-    _upsert_entity(wh, "products", silver.silver_products(raw, run_time))
-    _upsert_entity(wh, "orders", silver.silver_orders(raw))
-    _upsert_entity(wh, "order_lines", silver.silver_order_lines(raw))
-    _upsert_entity(wh, "customers", silver.silver_customers(raw))
+    done = applied(wh, "full_load")
+    todo = [r[0] for r in raw.select("load_id").distinct().collect() if r[0] not in done]
+    if not todo and wh.exists("fact_sales_by_month"):
+        return wh.read("fact_sales_by_month").drop("order_month")
+    new_rows = raw.where(F.col("load_id").isin(todo))
+
+    def touched(key: str) -> DataFrame:
+        keys = new_rows.where(F.col(key).isNotNull()).select(key).distinct()
+        return materialize(keys)
+
+    t_orders, t_products, t_customers = touched("order_id"), touched("product_id"), touched("customer_id")
+    order_rows = raw.join(t_orders, "order_id", "left_semi")
+    _upsert_entity(wh, "products", silver.silver_products(raw.join(t_products, "product_id", "left_semi"), run_time))
+    _upsert_entity(wh, "orders", silver.silver_orders(order_rows))
+    _upsert_entity(wh, "order_lines", silver.silver_order_lines(order_rows))
+    customer_rows = raw.join(t_customers, "customer_id", "left_semi")
+    _upsert_entity(wh, "customers", silver.silver_customers(customer_rows))
+
     if wh.create("dim_date"):
         wh.append("dim_date", dims.dim_date(spark))
     cal_end = wh.read("dim_date").agg(F.max("date")).collect()[0][0] or CALENDAR_END
-    wh.append("dim_date", dims.extend_dim_date(spark, dims.latest_order_day(raw), cal_end))
-    cal_end = max(cal_end, dims.latest_order_day(raw) or cal_end)
-    wh.replace("dim_product", dims.dim_product(wh.read("dim_product"), dims.product_source(raw), run_time))
-    wh.replace("dim_customer", dims.dim_customer_rebuild(raw))
+    latest = dims.latest_order_day(new_rows)
+    wh.append("dim_date", dims.extend_dim_date(spark, latest, cal_end))
+    cal_end = max(cal_end, latest or cal_end)
+
+    source = dims.product_source(raw.join(t_products, "product_id", "left_semi"))
+    wh.replace("dim_product", dims.dim_product(wh.read("dim_product"), source, run_time))
+
+    wh.create("dim_customer")
+    old_dim = materialize(wh.read("dim_customer"))
+    versions = dims.rekey_versions(old_dim, dims.customer_versions(customer_rows))
+    versions = materialize(versions)
+    wh.replace("dim_customer", dims.replace_customers(old_dim, versions))
+    changed = dims.changed_from(old_dim, versions)
+
+    orders = wh.read("orders")
+    maybe = wh.read("orders").join(changed.select("customer_id"), "customer_id", "left_semi")
+    by_customer = maybe.join(changed, "customer_id").where(F.col("order_date") >= F.col("changed_from")).select("order_id")
+    affected = materialize(union_all(t_orders, by_customer).distinct())
     rows = facts.build_fact(
-        wh.read("order_lines"), wh.read("orders"), wh.read("dim_customer"), wh.read("dim_product"),
-        wh.read("dim_date"), (CALENDAR_START, cal_end),
+        wh.read("order_lines").join(affected, "order_id", "left_semi"), orders.join(affected, "order_id", "left_semi"),
+        wh.read("dim_customer"), wh.read("dim_product"), wh.read("dim_date"), (CALENDAR_START, cal_end),
     )
-    return _store_fact(wh, rows)
+    rows = materialize(facts.with_order_month(rows))
+    facts.check_fact_grain(rows)
+    rewrite_months(wh, "fact_sales_by_month", rows, affected)
+    mark_applied(wh, "full_load", todo)
+    return wh.read("fact_sales_by_month").drop("order_month")
 
 
 # ---------------------------------------------------------------- models

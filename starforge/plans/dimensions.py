@@ -141,7 +141,12 @@ def late_customer_repair(history: DataFrame, lines: DataFrame, since: dt.datetim
     """
     _, late = dim_customer_incremental(history, lines, since)
     late_ids = late.select("customer_id").distinct()
-    versions = customer_versions(lines.join(late_ids, "customer_id", "left_semi"))
+    return rekey_versions(history, customer_versions(lines.join(late_ids, "customer_id", "left_semi")))
+
+
+def rekey_versions(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give rebuilt versions keys: the smallest existing key with the same (customer_id,
+    valid_from), else a new key above every existing key, numbered by (customer_id, valid_from)."""
     old = history.groupBy("customer_id", "valid_from").agg(F.min("customer_key").alias("_old_key"))
     joined = versions.join(old, ["customer_id", "valid_from"], "left")
     kept = joined.where(F.col("_old_key").isNotNull()).withColumn("customer_key", F.col("_old_key"))
@@ -152,6 +157,20 @@ def late_customer_repair(history: DataFrame, lines: DataFrame, since: dt.datetim
     return union_all(kept.select(*DIM_CUSTOMER_COLUMNS), fresh.select(*DIM_CUSTOMER_COLUMNS))
 
 
+def changed_from(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per customer whose versions differ between two states, the earliest day affected.
+
+    A version that is new, or whose range or attributes changed, affects facts from its
+    valid_from on; a version that disappeared affects them from its old valid_from.
+    """
+    cols = DIM_CUSTOMER_COLUMNS
+    ids = versions.select("customer_id").distinct()
+    before = history.join(ids, "customer_id", "left_semi").select(*cols)
+    after = versions.select(*cols)
+    diff = union_all(after.exceptAll(before), before.exceptAll(after))
+    return diff.groupBy("customer_id").agg(F.min("valid_from").alias("changed_from"))
+
+
 def replace_customers(history: DataFrame, repaired: DataFrame) -> DataFrame:
     """The dimension with every row of the repaired customers replaced by their new history."""
     ids = repaired.select("customer_id").distinct()

@@ -28,7 +28,7 @@ def small(data_dir):
 
 
 def _set(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 def test_land_workbooks_once(spark, small, warehouse_base):
@@ -114,3 +114,48 @@ def test_stream_fact_matches_batch_fact(spark, small, warehouse_base):
     assert streamed.groupBy("order_id", "product_id").count().where("count > 1").count() == 0
     batch = jobs.fact_sales(spark, small, warehouse=Warehouse(spark, warehouse_base + "/b"))
     assert _set(streamed, cols) == _set(batch, cols)
+
+
+def _natural_fact(wh):
+    """Fact rows with surrogate keys replaced by the business keys they stand for."""
+    f = wh.read("fact_sales_by_month").drop("order_month")
+    c = wh.read("dim_customer").select("customer_key", "customer_id", "valid_from")
+    p = wh.read("dim_product").select("product_key", F.col("product_id").alias("dim_product_id"))
+    j = f.join(c, "customer_key").join(p, "product_key")
+    return _set(j, ["order_id", "product_id", "customer_id", "valid_from", "dim_product_id", "date_key", "quantity", "discount"])
+
+
+def test_full_load_equals_one_shot_build(spark, small, warehouse_base):
+    from starforge.plans import facts
+
+    wh = Warehouse(spark, warehouse_base)
+    loaded = _set(jobs.full_warehouse_load(spark, small, warehouse=wh, run_time=T0), facts.FACT_COLUMNS)
+    catalog = spark.read.parquet(f"{small}/product_catalog.parquet")
+    inputs = jobs.fact_inputs(spark, wh.read("raw_lines"), catalog)
+    inputs["product_dim"] = wh.read("dim_product")
+    inputs["calendar"] = wh.read("dim_date")
+    cal_end = wh.read("dim_date").agg(F.max("date")).collect()[0][0]
+    rows = facts.build_fact(**inputs, calendar_range=(dt.date(1992, 1, 1), cal_end))
+    assert loaded == _set(rows, facts.FACT_COLUMNS)
+
+
+def test_full_load_in_two_runs_matches_one_run(spark, small, warehouse_base):
+    cells = spark.read.parquet(f"{small}/sheet_cells.parquet")
+    files = spark.read.parquet(f"{small}/landed_files.parquet")
+    pending = [r.file_id for r in files.join(cells.select("file_id").distinct(), "file_id", "left_semi").orderBy("landed_at").collect()]
+    first_half = pending[: len(pending) // 2]
+
+    def fresh(base):
+        wh = Warehouse(spark, base)
+        wh.append("raw_lines", spark.read.parquet(f"{small}/landed_lines.parquet"))
+        wh.replace("dim_product", spark.read.parquet(f"{small}/product_catalog.parquet"))
+        return wh
+
+    one = fresh(warehouse_base + "/one")
+    jobs.run_full_load(one, cells, T0, files)
+    two = fresh(warehouse_base + "/two")
+    jobs.run_full_load(two, cells.where(F.col("file_id").isin(first_half)), T0, files)
+    jobs.run_full_load(two, cells, T0 + dt.timedelta(hours=1), files)
+    hist = ["customer_id", "segment", "country", "region", "state", "city", "postal_code", "valid_from", "valid_to", "is_current"]
+    assert _set(one.read("dim_customer"), hist) == _set(two.read("dim_customer"), hist)
+    assert _natural_fact(one) == _natural_fact(two)
