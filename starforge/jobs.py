@@ -557,17 +557,21 @@ def run_full_load(
     if not todo and wh.exists("fact_sales_by_month"):
         return wh.read("fact_sales_by_month").drop("order_month")
     new_rows = raw.where(F.col("load_id").isin(todo))
-
-    def touched(key: str) -> DataFrame:
-        keys = new_rows.where(F.col(key).isNotNull()).select(key).distinct()
-        return materialize(keys)
-
-    t_orders, t_products, t_customers = touched("order_id"), touched("product_id"), touched("customer_id")
-    order_rows = raw.join(t_orders, "order_id", "left_semi")
-    _upsert_entity(wh, "products", silver.silver_products(raw.join(t_products, "product_id", "left_semi"), run_time))
+    first_run = not done and not wh.exists("fact_sales_by_month")
+
+    def rows_of(key: str) -> tuple[DataFrame, DataFrame | None]:
+        """Raw rows of the keys the new loads carry (all rows on a first run)."""
+        if first_run:
+            return raw, None
+        keys = materialize(new_rows.where(F.col(key).isNotNull()).select(key).distinct())
+        return raw.join(keys, key, "left_semi"), keys
+
+    order_rows, t_orders = rows_of("order_id")
+    product_rows, _ = rows_of("product_id")
+    customer_rows, _ = rows_of("customer_id")
+    _upsert_entity(wh, "products", silver.silver_products(product_rows, run_time))
     _upsert_entity(wh, "orders", silver.silver_orders(order_rows))
     _upsert_entity(wh, "order_lines", silver.silver_order_lines(order_rows))
-    customer_rows = raw.join(t_customers, "customer_id", "left_semi")
     _upsert_entity(wh, "customers", silver.silver_customers(customer_rows))
 
     if wh.create("dim_date"):
@@ -577,27 +581,32 @@ def run_full_load(
     wh.append("dim_date", dims.extend_dim_date(spark, latest, cal_end))
     cal_end = max(cal_end, latest or cal_end)
 
-    source = dims.product_source(raw.join(t_products, "product_id", "left_semi"))
-    wh.replace("dim_product", dims.dim_product(wh.read("dim_product"), source, run_time))
+    wh.replace("dim_product", dims.dim_product(wh.read("dim_product"), dims.product_source(product_rows), run_time))
 
     wh.create("dim_customer")
     old_dim = materialize(wh.read("dim_customer"))
-    versions = dims.rekey_versions(old_dim, dims.customer_versions(customer_rows))
-    versions = materialize(versions)
+    versions = materialize(dims.rekey_versions(old_dim, dims.customer_versions(customer_rows)))
     wh.replace("dim_customer", dims.replace_customers(old_dim, versions))
-    changed = dims.changed_from(old_dim, versions)
-
-    orders = wh.read("orders")
-    maybe = wh.read("orders").join(changed.select("customer_id"), "customer_id", "left_semi")
-    by_customer = maybe.join(changed, "customer_id").where(F.col("order_date") >= F.col("changed_from")).select("order_id")
-    affected = materialize(union_all(t_orders, by_customer).distinct())
-    rows = facts.build_fact(
-        wh.read("order_lines").join(affected, "order_id", "left_semi"), orders.join(affected, "order_id", "left_semi"),
-        wh.read("dim_customer"), wh.read("dim_product"), wh.read("dim_date"), (CALENDAR_START, cal_end),
-    )
-    rows = materialize(facts.with_order_month(rows))
-    facts.check_fact_grain(rows)
-    rewrite_months(wh, "fact_sales_by_month", rows, affected)
+
+    orders, order_lines = wh.read("orders"), wh.read("order_lines")
+    if first_run:
+        rows = facts.build_fact(order_lines, orders, wh.read("dim_customer"), wh.read("dim_product"),
+                                wh.read("dim_date"), (CALENDAR_START, cal_end))
+        rows = materialize(facts.with_order_month(rows))
+        facts.check_fact_grain(rows)
+        wh.replace("fact_sales_by_month", rows)
+    else:
+        changed = dims.changed_from(old_dim, versions)
+        maybe = orders.join(changed.select("customer_id"), "customer_id", "left_semi")
+        by_customer = maybe.join(changed, "customer_id").where(F.col("order_date") >= F.col("changed_from")).select("order_id")
+        affected = materialize(union_all(t_orders, by_customer).distinct())
+        rows = facts.build_fact(
+            order_lines.join(affected, "order_id", "left_semi"), orders.join(affected, "order_id", "left_semi"),
+            wh.read("dim_customer"), wh.read("dim_product"), wh.read("dim_date"), (CALENDAR_START, cal_end),
+        )
+        rows = materialize(facts.with_order_month(rows))
+        facts.check_fact_grain(rows)
+        rewrite_months(wh, "fact_sales_by_month", rows, affected)
     mark_applied(wh, "full_load", todo)
     return wh.read("fact_sales_by_month").drop("order_month")
 
