@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starforge.functions.dates import CALENDAR_END, CALENDAR_START, OPEN_END, calendar, open_end, utc_date
+from starforge.functions.dates import CALENDAR_END, CALENDAR_START, calendar, open_end, utc_date
 from starforge.operators.dedupe import pick_one
 from starforge.operators.keys import assign_surrogate_keys, max_key
 from starforge.operators.scd import (
