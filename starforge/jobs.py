@@ -242,7 +242,7 @@ def late_customer_repair(
     late_ids = repaired.select("customer_id").distinct()
     dim = wh.read("dim_customer")
     _reload_facts_for_customers(spark, wh, lines, dim, late_ids, read_source(spark, src, CATALOG))
-    return dim.join(late_ids, "customer_id", "left_semi")
+    return dim.join(late_ids, "customer_id", "left_semi").select(*dims.DIM_CUSTOMER_COLUMNS)
 
 
 def _reload_facts_for_customers(spark, wh, lines, customer_dim, customer_ids, catalog) -> None:
