@@ -159,3 +159,21 @@ def test_full_load_in_two_runs_matches_one_run(spark, small, warehouse_base):
     hist = ["customer_id", "segment", "country", "region", "state", "city", "postal_code", "valid_from", "valid_to", "is_current"]
     assert _set(one.read("dim_customer"), hist) == _set(two.read("dim_customer"), hist)
     assert _natural_fact(one) == _natural_fact(two)
+
+
+def test_late_customer_repair_rebuilds_and_keeps_keys(spark, data_dir, warehouse_base):
+    folder = f"{data_dir}/sf0.1"
+    repaired = jobs.late_customer_repair(spark, folder, warehouse=Warehouse(spark, warehouse_base))
+    ids = [r.customer_id for r in repaired.select("customer_id").distinct().collect()]
+    assert ids, "the sf0.1 tables hold late customers"
+    cols = ["customer_id", "segment", "country", "region", "state", "city", "postal_code", "valid_from", "valid_to", "is_current"]
+    rebuilt = jobs.dims.dim_customer_rebuild(spark.read.parquet(f"{folder}/landed_lines.parquet")).where(F.col("customer_id").isin(ids))
+    assert _set(repaired, cols) == _set(rebuilt, cols)
+    hist = spark.read.parquet(f"{folder}/customer_history.parquet")
+    old = {(r.customer_id, r.valid_from): r.k for r in hist.groupBy("customer_id", "valid_from").agg(F.min("customer_key").alias("k")).collect()}
+    top = max(r.customer_key for r in hist.select("customer_key").collect())
+    for r in repaired.collect():
+        if (r.customer_id, r.valid_from) in old:
+            assert r.customer_key == old[(r.customer_id, r.valid_from)]
+        else:
+            assert r.customer_key > top
