@@ -267,16 +267,16 @@ def customers_as_of(lines: DataFrame, as_of: dt.date) -> DataFrame:
     return v.where((F.col("valid_from") <= a) & (a < F.col("valid_to"))).select("customer_id", *cols, "valid_from")
 
 
-def dim_customer_reference_mode(history: DataFrame, lines: DataFrame, run_date: dt.date) -> DataFrame:
+def reference_mode_merge(history: DataFrame, source: DataFrame, run_date: dt.date) -> DataFrame:
     """The original two-step type 2 merge, reproduced on purpose.
 
-    The source is the customers entity (one snapshot row per customer, dated by the latest
-    order). Step 1 closes current versions whose tracked values differ with ``<>`` (changes to
-    or from NULL are missed) at the run date. Step 2 appends source rows whose key has no current
-    version left, opening at the snapshot's order date. The result can overlap, which
-    ``point_in_time_join(..., bounds="closed")`` then matches twice, as the original did.
+    Step 1 closes current versions whose tracked values differ from a source row of the same key
+    with ``<>`` (changes to or from NULL are missed), at ``run_date``. Step 2 appends the source
+    rows whose key has no current version left, each opening at its order_date and closing at the
+    next source row's order_date of that key (else 9999-12-31); identical neighbours are not
+    collapsed. The result can overlap, which ``point_in_time_join(..., bounds="closed")`` then
+    matches twice, as the original did.
     """
-    source = silver_customers(lines)
     closed = scd2_expire(
         history.select(*DIM_CUSTOMER_COLUMNS), source, CUSTOMER_KEYS, TRACKED, F.lit(run_date), null_safe=False
     )
@@ -289,6 +289,10 @@ def dim_customer_reference_mode(history: DataFrame, lines: DataFrame, run_date:
     return union_all(closed, ins.select(*DIM_CUSTOMER_COLUMNS))
 
 
+def dim_customer_reference_mode(history: DataFrame, lines: DataFrame, run_date: dt.date) -> DataFrame:
+    """The original merge fed, as originally, by the customers entity: one snapshot row per
+    customer dated by their latest order (see ``reference_mode_merge``)."""
+    return reference_mode_merge(history, silver_customers(lines), run_date)
 
 
 def product_attribute_changes(catalog: DataFrame, lines: DataFrame, since: dt.datetime = DEFAULT_SINCE) -> DataFrame:

@@ -219,3 +219,44 @@ def test_surrogate_keys_start_above_existing_and_are_stable(spark):
     a = {r.product_id: r.k for r in assign_surrogate_keys(df, [F.col("product_id")], "k", 100, partitions=2).collect()}
     b = {r.product_id: r.k for r in assign_surrogate_keys(df.repartition(3), [F.col("product_id")], "k", 100).collect()}
     assert a == b == {"p1": 101, "p2": 102, "p3": 103}
+
+
+# ---------------------------------------------------------------- original two-step merge
+
+def _ref(spark, data):
+    from starforge.plans.dimensions import reference_mode_merge
+
+    src = spark.createDataFrame(
+        [(i, n, None, None, c, None, None, None, day) for i, n, c, day in data],
+        "customer_id string, customer_name string, segment string, country string, city string, state string, "
+        "postal_code string, region string, order_date date",
+    )
+    out = reference_mode_merge(_dim(spark), src, D(2020, 12, 1))
+    return rows(out.select("customer_id", "city", "valid_from", "valid_to", "is_current"), ["customer_id", "valid_from", "city"])
+
+
+OSLO_OPEN = ("a", "Oslo", D(2020, 1, 1), D(9999, 12, 31), True)
+
+
+def test_reference_merge_keeps_unchanged_and_misses_nulls(spark):
+    assert _ref(spark, [("a", "Sam", "Oslo", D(2020, 3, 1))]) == [OSLO_OPEN]
+    assert _ref(spark, [("a", "Sammy", "Oslo", D(2020, 3, 1))]) == [OSLO_OPEN]
+    assert _ref(spark, [("a", "Sam", None, D(2020, 3, 1))]) == [OSLO_OPEN]
+
+
+def test_reference_merge_closes_at_run_date(spark):
+    for day in (D(2020, 3, 1), D(2020, 1, 1)):
+        assert _ref(spark, [("a", "Sam", "Rome", day)]) == sorted([
+            ("a", "Oslo", D(2020, 1, 1), D(2020, 12, 1), False),
+            ("a", "Rome", day, D(9999, 12, 31), True),
+        ], key=lambda r: (r[2], r[1]))
+
+
+def test_reference_merge_chains_new_keys_without_collapsing(spark):
+    got = _ref(spark, [("b", "B", "Oslo", D(2020, 2, 1)), ("b", "B", "Oslo", D(2020, 3, 1))])
+    assert [g for g in got if g[0] == "b"] == [
+        ("b", "Oslo", D(2020, 2, 1), D(2020, 3, 1), False),
+        ("b", "Oslo", D(2020, 3, 1), D(9999, 12, 31), True),
+    ]
+    got = _ref(spark, [("b", "B", "Oslo", D(2020, 2, 1)), ("b", "B", "Rome", D(2020, 3, 1)), ("b", "B", "Oslo", D(2020, 4, 1))])
+    assert len([g for g in got if g[0] == "b"]) == 3
