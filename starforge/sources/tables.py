@@ -3,9 +3,11 @@
 Parquet has no MERGE, so every upsert in this library computes the next table state as a
 DataFrame and a separate write step stores it. A replacement is written to a staging folder
 first and only then swapped in by two renames, so a failure while writing leaves the old table
-intact. The previous version is kept beside the table (``<table>.__previous-<id>``) rather than
-deleted: this library never removes data it did not create in the same run, so retention of old
-versions is left to the storage's lifecycle rules.
+intact. The previous version is kept beside the table (``<table>.__previous-<id>``): this library
+never removes data it did not create in the same run, so retention of versions from earlier runs
+is left to the storage's lifecycle rules. Within one run (one ``Warehouse`` instance), a version
+that the run itself wrote and that is two replacements old is removed, so a long stream of
+replacements keeps one spare copy per table.
 """
 
 from __future__ import annotations
@@ -181,6 +183,12 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not rename {src} to {dst}")
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote in the same run (callers guarantee that)."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder (partition folders of a table)."""
     fs, p = _fs(spark, path)
@@ -195,6 +203,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Tables whose current content this instance wrote, and the folder each replace set
+        # aside when that content was also written here (only such folders are ever deleted).
+        self._written: set[str] = set()
+        self._own_previous: dict[str, str] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, base: str | None = None) -> "Warehouse":
@@ -269,9 +281,19 @@ class Warehouse:
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(staging)
+        aside = None
         if path_exists(self.spark, final):
-            rename_path(self.spark, final, f"{final}.__previous-{tag}")
+            aside = f"{final}.__previous-{tag}"
+            rename_path(self.spark, final, aside)
         rename_path(self.spark, staging, final)
+        # Keep one generation aside for readers still holding it; a folder two generations old
+        # that this instance wrote itself is removed, so repeated replaces do not pile up.
+        older = self._own_previous.pop(name, None)
+        if older:
+            delete_path(self.spark, older)
+        if aside and name in self._written:
+            self._own_previous[name] = aside
+        self._written.add(name)
 
     def register(self, name: str, database: str | None = None) -> bool:
         """Register the table in the session catalog with its comment and properties.
