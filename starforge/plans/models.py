@@ -1,8 +1,9 @@
 """Predictive jobs: return risk of order lines and monthly demand per category.
 
-Both train and score on Spark. The return model is a Spark ML pipeline (one-hot categorical
-features, an imputed and bucketed discount, logistic regression) fitted on lines ordered before a
-cutoff and applied to lines on or after it. The demand forecast is a robust level model: each
+Both train and score on Spark. The return model is a Spark ML pipeline (indexed categorical
+features, an imputed and bucketed discount, gradient-boosted trees) fitted on lines ordered before
+a cutoff and applied to lines on or after it; the trees capture interactions such as a high
+discount on standard shipping that a linear model misses. The demand forecast is a robust level model: each
 category's forecast is the median of its last twelve monthly totals before the horizon, which
 ignores one-off spikes from very large orders.
 """
@@ -12,8 +13,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,16 +50,12 @@ def return_risk_scores(lines: DataFrame, cutoff: dt.date = dt.date(2025, 1, 1))
     )
     score = c.where(F.col("order_date") >= at)
     indexers = [StringIndexer(inputCol=x, outputCol=f"{x}_ix", handleInvalid="keep") for x in RISK_CATEGORICAL]
-    encoder = OneHotEncoder(
-        inputCols=[f"{x}_ix" for x in RISK_CATEGORICAL], outputCols=[f"{x}_oh" for x in RISK_CATEGORICAL],
-        handleInvalid="keep",
-    )
     imputer = Imputer(inputCols=RISK_NUMERIC, outputCols=[f"{x}_imp" for x in RISK_NUMERIC], strategy="median")
     assembler = VectorAssembler(
-        inputCols=[f"{x}_oh" for x in RISK_CATEGORICAL] + [f"{x}_imp" for x in RISK_NUMERIC], outputCol="features"
+        inputCols=[f"{x}_ix" for x in RISK_CATEGORICAL] + [f"{x}_imp" for x in RISK_NUMERIC], outputCol="features"
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    model = Pipeline(stages=[*indexers, encoder, imputer, assembler, lr]).fit(train)
+    trees = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=3, maxIter=30, maxBins=128, seed=1)
+    model = Pipeline(stages=[*indexers, imputer, assembler, trees]).fit(train)
     scored = model.transform(score.drop("returned"))
     return scored.select("file_id", "row_id", vector_to_array("probability")[1].alias("p_return"))
 
