@@ -177,3 +177,25 @@ def test_late_customer_repair_rebuilds_and_keeps_keys(spark, data_dir, warehouse
             assert r.customer_key == old[(r.customer_id, r.valid_from)]
         else:
             assert r.customer_key > top
+
+
+def test_quarantine_splits_every_counted_row_once(spark, data_dir, warehouse_base):
+    folder = f"{data_dir}/odd"
+    wh = Warehouse(spark, warehouse_base)
+    bad = jobs.quarantine_invalid_lines(spark, folder, warehouse=wh)
+    clean = wh.read("clean_lines")
+    counted = jobs.dedupe_landed_lines(spark, folder)
+    keys = ["file_id", "row_id"]
+    assert clean.count() + bad.count() == counted.count()
+    assert clean.join(bad, keys, "inner").count() == 0
+    assert clean.where("order_id is null or quantity < 1 or discount > 1").count() == 0
+
+
+def test_compaction_keeps_the_multiset_of_rows(spark, data_dir, warehouse_base):
+    folder = f"{data_dir}/odd"
+    before = spark.read.parquet(f"{folder}/landed_lines.parquet")
+    after = jobs.compact_landed_lines(spark, folder, target_file_bytes=64 * 1024, warehouse=Warehouse(spark, warehouse_base))
+    assert after.schema == before.schema
+    assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
+    files = [f for f in os.listdir(os.path.join(warehouse_base, "bronze", "raw_lines")) if f.endswith(".parquet")]
+    assert len(files) > 1
