@@ -1,10 +1,11 @@
-"""Connected components of a membership graph, by iterative min-label propagation.
+"""Connected components of a membership graph, by min-label propagation with pointer jumping.
 
 Nodes that share a group are connected. Instead of emitting every pair of nodes in a group,
 labels alternate between the two sides: each group takes the smallest label of its nodes, then
 each node the smallest label of its groups. Both steps are aggregations with map-side partial
-combine, so a group holding a third of all nodes costs no pair explosion. Lineage is cut with a
-table written in the checkpoint folder on every round.
+combine, so a group holding a third of all nodes costs no pair explosion. A label is itself a node,
+so each round then lets every node follow its label's own label: long chains shrink by half or more
+a round instead of by one link. Lineage is cut with a table in the checkpoint folder on every round.
 """
 
 from __future__ import annotations
@@ -12,31 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.sources.tables import checkpoint_dir, materialize
+from starforge.sources.tables import materialize
 
 
-def connected_components(memberships: DataFrame, node: str = "node", group: str = "group", max_rounds: int = 200) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str = "node", group: str = "group") -> DataFrame:
     """(node, label) where label is the smallest node of the node's connected component.
 
     ``memberships`` holds (node, group) pairs; a node without any group is its own component
-    when listed with a NULL group.
+    when listed with a NULL group. Runs until nothing changes, however long the chains are.
     """
-    checkpoint_dir(memberships.sparkSession)
-    m = memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).where(F.col("n").isNotNull()).distinct()
-    m = materialize(m)
-    edges = m.where(F.col("g").isNotNull())
-    labels = materialize(m.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(max_rounds):
+    edges = materialize(memberships.select(F.col(node).alias("n"), F.col(group).alias("g")).where(F.col("n").isNotNull()).distinct())
+    labels = edges.groupBy("n").agg(F.first("n").alias("label"))
+    edges = edges.where(F.col("g").isNotNull())
+    while True:
         group_label = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl"))
         node_label = edges.join(group_label, "g").groupBy("n").agg(F.min("gl").alias("nl"))
-        new = materialize(labels.join(node_label, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_moved"),
+        near = materialize(labels.join(node_label, "n", "left").select(
+            "n", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("moved"),
         ))
-        moved = new.where(F.col("_moved")).limit(1).count()
-        labels = new.drop("_moved")
-        if not moved:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("n").alias(node), "label")
+        if near.where("moved").isEmpty():
+            return near.select(F.col("n").alias(node), "label")
+        ahead = near.select(F.col("n").alias("label"), F.col("label").alias("next"))
+        labels = materialize(near.drop("moved").join(ahead, "label").select("n", F.col("next").alias("label")))
