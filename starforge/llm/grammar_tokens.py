@@ -210,8 +210,8 @@ def _blocks(tokenizer: str, end_id: int, block_tokens: int):
     return run
 
 
-def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, block_tokens: int = BLOCK_TOKENS) -> None:
-    """Tokenize ``text`` of every row in ascending ``doc_id`` order and write the blocks to ``path``.
+def token_blocks(docs: DataFrame, tokenizer: str, end_id: int = 1, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """Blocks of the token ids of every row's ``text``, in ascending ``doc_id`` order, to be written as Parquet.
 
     ``tokenizer`` is a tokenizers JSON file that every executor can open. Rows are dealt by ranges
     of id (and a hash of the text, so that a repeated id can't fill one task).
@@ -223,7 +223,7 @@ def write_token_blocks(docs: DataFrame, path: str, tokenizer: str, end_id: int =
         .sortWithinPartitions("doc_id", "tie")
         .select("doc_id", "text")
     )
-    ordered.mapInArrow(_blocks(tokenizer, end_id, block_tokens), BLOCK_SCHEMA).write.parquet(path)
+    return ordered.mapInArrow(_blocks(tokenizer, end_id, block_tokens), BLOCK_SCHEMA)
 
 
 def read_token_blocks(blocks: DataFrame, summarize, schema: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import benchmark_overlap, grammar_tokens, merge_counts, repeated_windows
+from starforge.llm import benchmark_overlap, grammar_tokens, merge_counts, near_duplicates as duplicates, pairwise_quality, repeated_windows, restaurant_model, source_mix, url_verdicts as verdicts, vector_links
 from starforge.operators.keys import exclusive_prefix_sum
 from starforge.sources.tables import checkpoint_dir, read_source
 
@@ -27,7 +27,7 @@ def grammar_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     number of tokens with the end id, and a checksum of the decoded ids.
     """
     path = f"{checkpoint_dir(spark).rstrip('/')}/starforge-tokens/{uuid.uuid4().hex}"
-    grammar_tokens.write_token_blocks(read_source(spark, source_dir, "documents"), path, tokenizer_file())
+    grammar_tokens.token_blocks(read_source(spark, source_dir, "documents"), tokenizer_file()).write.parquet(path)
     blocks = spark.read.parquet(path)
 
     def digest(number: int, block: grammar_tokens.Block) -> pa.RecordBatch:
@@ -62,3 +62,42 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
         benchmark_overlap.is_contaminated().alias("contaminated"),
     )
+
+
+def source_mix_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often a mix of all sources in the proportions 5, 2, 1 takes each document."""
+    mixed = source_mix.mix_sources(read_source(spark, source_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quality score for each document, learned from pairs of labelled ones outside the held-out fold."""
+    found, ranker = pairwise_quality.train_on(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "labels"))
+    scored = found.select("doc_id", (~pairwise_quality.in_training()).alias("held_out"), ranker.column("features").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= ranker.threshold).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents whose sets of word pairs are at least four fifths the same."""
+    return duplicates.duplicate_groups(read_source(spark, source_dir, "documents"), words=2)
+
+
+def embedding_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings of equal label with a cosine of 0.93 or more, as link counts and components."""
+    return vector_links.embedding_links(read_source(spark, source_dir, "embeddings"))
+
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by rule or else by trees that learned from the rules' URLs."""
+    return verdicts.judge_urls(read_source(spark, source_dir, "pages"), URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of each document under a model that has not seen the held-out ones."""
+    docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
+    model = restaurant_model.fit(docs.where(~restaurant_model.held_out()))
+    scored = restaurant_model.score(docs, model)
+    return scored.select("doc_id", restaurant_model.held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -25,12 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import hash_words, ints, run_starts, slices
+from starforge.llm.texts import hash_words, ints, run_starts, slices, window_hash
 
 _RUN = 3  # words in a minimiser
 _SHORT = 12  # bytes of three words below which they come last
 _LONGEST = 64  # windows in one packed string
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 _GROUP_SCHEMA = "bucket bigint, doc bigint, row bigint, packed binary, starts array<int>, stop int"
 _NULL_ID = (1 << 63) - 1
 
@@ -44,20 +43,6 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - have)], values[width - have :]) if have < width else values
 
 
-def _window_hash(words: np.ndarray, width: int) -> np.ndarray:
-    """A hash of each ``width`` consecutive word hashes, joined from runs of 1, 2, 4, ... words."""
-    total, done, run, size = None, 0, words, 1
-    while True:
-        if width & size:
-            part = run[done:]
-            total = part if total is None else (total[: len(part)] ^ (total[: len(part)] >> np.uint64(29))) * _MIX + part
-            done += size
-        if size * 2 > width:
-            return total[: len(words) - width + 1]
-        run = (run[:-size] ^ (run[:-size] >> np.uint64(31))) * _MIX + run[size:]
-        size *= 2
-
-
 def _pack(width: int):
     """Cut documents into super-k-mers and combine equal ones."""
 
@@ -78,7 +63,7 @@ def _pack(width: int):
             at = np.concatenate([[0], np.cumsum(lengths + 1)])  # where each word starts in joined
             h = hash_words(words)
             del words
-            runs = _window_hash(h, _RUN)
+            runs = window_hash(h, _RUN)
             common = (at[_RUN:] - at[:-_RUN])[: len(runs)] < _SHORT + _RUN
             least = _sliding_min(runs >> np.uint64(1) | common.astype(np.uint64) << np.uint64(63), width - _RUN + 1)
             doc = np.repeat(np.arange(len(ends)), np.diff(np.concatenate([[0], ends])))
@@ -163,7 +148,7 @@ def _match(width: int):
         packed = table["packed"].to_pylist()
         docs, rows = table["doc"].to_numpy(), table["row"].to_numpy()
         size = np.fromiter((p.count(b" ") + 1 for p in packed), np.int64, len(packed))
-        h = _window_hash(hash_words(b" ".join(packed).split()), width)
+        h = window_hash(hash_words(b" ".join(packed).split()), width)
         row = np.repeat(np.arange(len(size)), size)
         first = np.cumsum(size) - size
         window = np.flatnonzero(row[: len(h)] == row[width - 1 :])

@@ -14,6 +14,7 @@ import xxhash
 
 #: Bytes of text handled at a time inside a task; a longer single text is handled alone.
 SLICE_BYTES = 8 << 20
+MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Memo(dict):
@@ -67,3 +68,17 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     for c in columns:
         new[1:] |= c[1:] != c[:-1]
     return np.flatnonzero(new)
+
+
+def window_hash(words: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each ``width`` consecutive word hashes, joined from runs of 1, 2, 4, ... words."""
+    total, done, run, size = None, 0, words, 1
+    while True:
+        if width & size:
+            part = run[done:]
+            total = part if total is None else (total[: len(part)] ^ (total[: len(part)] >> np.uint64(29))) * MIX + part
+            done += size
+        if size * 2 > width:
+            return total[: len(words) - width + 1]
+        run = (run[:-size] ^ (run[:-size] >> np.uint64(31))) * MIX + run[size:]
+        size *= 2
