@@ -21,6 +21,8 @@ as soon as it holds ``block_tokens`` ids, so a very long text has a block of its
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -54,11 +56,24 @@ def token_memo(path: str) -> tuple[Memo, bool]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+    normalizer, splitter, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
+    added = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "(?!)")
 
-    words = ids(" a\n\tb ") == ids("a") + ids("b") and not ids(" \t\n\r\x0b\x0c")
-    return Memo(lambda piece: np.array(ids(piece.decode()), "<u4").tobytes(), 500_000 if words else 1), words
+    def packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    pieces = Memo(lambda piece: packed([t.id for t in model.tokenize(piece)]))
+
+    def encoded(piece: bytes) -> bytes:
+        text = piece.decode()
+        if splitter is None or added.search(text):
+            return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        return b"".join([pieces[p] for p, _ in splitter.pre_tokenize_str(text)]) if text else b""
+
+    words = encoded(b" a\n\tb ") == encoded(b"a") + encoded(b"b") and not encoded(b" \t\n\r\x0b\x0c")
+    return Memo(encoded, 800_000 if words else 1), words
 
 
 def encode(texts: list[bytes], path: str, end_id: int) -> list[bytes]:
@@ -98,17 +113,20 @@ def compress(ids: np.ndarray, rounds: int = 12, max_rules: int = 16_000, min_cou
         rank = np.full(1 << _TABLE_BITS, len(chosen), np.uint16)
         rank[slot[::-1]] = np.arange(len(chosen), dtype=np.uint16)[::-1]
         at = rank[_slots(pairs)]
-        known = np.append(chosen, 0).astype(pairs.dtype)
-        at[(known[at] != pairs) | (at == len(chosen))] = len(chosen)
-        before = np.concatenate([[len(chosen)], at[:-1]])
-        after = np.concatenate([at[1:], [len(chosen)]])
-        # In a run of one repeated pair (a a a a), every second one is taken.
-        position = np.arange(len(at))
-        even = (position - np.maximum.accumulate(np.where(at != before, position, 0))) % 2 == 0
-        where = np.flatnonzero((at < len(chosen)) & even & (at <= before) & (at <= after))
+        where = np.flatnonzero(at < len(chosen))
+        where = where[chosen[at[where]] == pairs[where]]
+        at = at[where].astype(np.int64)
+        # Only neighbouring places compete. In a run of one repeated pair, every second one is taken.
+        beside = np.diff(where) == 1
+        again = np.concatenate([[False], beside & (at[1:] == at[:-1])])
+        place = np.arange(len(at))
+        ok = (place - np.maximum.accumulate(np.where(again, 0, place))) % 2 == 0
+        ok[1:] &= ~(beside & (at[:-1] < at[1:]))
+        ok[:-1] &= ~(beside & (at[1:] < at[:-1]))
+        where, at = where[ok], at[ok]
         if not len(where):
             break
-        used, new = np.unique(at[where], return_inverse=True)
+        used, new = np.unique(at, return_inverse=True)
         first = base + len(rules)
         left, right = symbols[where], symbols[where + 1]
         made = np.zeros((len(used), 2), np.uint32)

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import MIX, hash_words, slices, window_hash
+from starforge.llm.texts import MIX, find_words, join_texts, slices, window_hash
 from starforge.operators.components import connected_components
 from starforge.operators.keys import global_row_number
 from starforge.operators.sets import union_all
@@ -42,12 +42,17 @@ _FACTORS = _draw.integers(0, 1 << 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.u
 _OFFSETS = _draw.integers(0, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint32)
 
 
-def shingles(text: bytes, words: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's shingles."""
-    h = hash_words(text.lower().split())
-    if len(h) < words:
-        return window_hash(h, len(h)) + np.uint64(len(h)) if len(h) else h
-    return np.unique(window_hash(h, words))
+def shingles(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
+    """Sorted distinct 64-bit hashes of each text's shingles."""
+    joined, ends = join_texts(texts)
+    h, _, _, ends = find_words(joined.lower(), ends)
+    start = 0
+    for end in ends.tolist():
+        own, start = h[start:end], end
+        if 0 < len(own) < words:
+            yield window_hash(own, len(own)) + np.uint64(len(own))
+        else:
+            yield np.unique(window_hash(own, words)) if len(own) else own
 
 
 def signature(found: np.ndarray) -> np.ndarray:
@@ -81,8 +86,7 @@ def _fingerprints(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
             sizes, digests, bands, sketches = [], [], [], []
-            for text in texts:
-                found = shingles(text, words)
+            for found in shingles(texts, words):
                 sizes.append(len(found))
                 if not len(found):
                     digests.append(None)
@@ -124,7 +128,7 @@ def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
             for at in range(0, len(texts), 256):
-                found = [shingles(t, words).view(np.int64) for t in texts[at : at + 256]]
+                found = [f.view(np.int64) for f in shingles(texts[at : at + 256], words)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 256), pa.array(found, pa.list_(pa.int64()))], names=["node", "found"])
 
     return run

@@ -9,7 +9,8 @@ bucket's windows finds the smallest document id of each.
   travels; the others already know that an earlier document has these windows. A passage that a
   third of all documents share so costs its bucket one row for each slice.
 - Runs of three short words come last in the order of minimisers, so common phrases get few windows.
-- Buckets stream through a task in sorted order; it holds a few at a time.
+- A slice sends each bucket one compressed row. Minimisers are dealt to four buckets for each shuffle
+  partition; a task holds one bucket at a time.
 
 Rows that share an id don't cover each other's words. A null id counts as the largest. Null and
 empty texts have no words. Windows are compared by a 64-bit hash inside their bucket.
@@ -17,21 +18,23 @@ empty texts have no words. Windows are compared by a 64-bit hash inside their bu
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import hash_words, ints, run_starts, slices, window_hash
+from starforge.llm.texts import find_words, ints, join_texts, run_starts, slices, window_hash
 
 _RUN = 3  # words in a minimiser
 _SHORT = 12  # bytes of three words below which they come last
 _LONGEST = 64  # windows in one packed string
-_GROUP_SCHEMA = "bucket bigint, doc bigint, row bigint, packed binary, starts array<int>, stop int"
+_GROUP_SCHEMA = "bucket int, packed binary, doc bigint, row int, start int, stop int"
+_NAMES = ["bucket", "packed", "doc", "row", "start", "stop"]
 _NULL_ID = (1 << 63) - 1
+_ONE_LINE = bytes(32 if b in b"\t\n\r\x0b\x0c" else b for b in range(256))
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -43,31 +46,24 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - have)], values[width - have :]) if have < width else values
 
 
-def _pack(width: int):
-    """Cut documents into super-k-mers and combine equal ones."""
+def _pack(width: int, buckets: int):
+    """Cut documents into super-k-mers, combine equal ones and send them to their buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
             docs, rows = ints(batch, "doc"), ints(batch, "row")
             order = np.argsort(docs, kind="stable")
             docs, rows = docs[order], rows[order]
-            words: list[bytes] = []
-            ends = np.zeros(len(order), np.int64)
-            for k, i in enumerate(order):
-                words += texts[i].split()
-                ends[k] = len(words)
-            if len(words) < width:
+            joined, ends = join_texts([texts[i] for i in order])
+            h, begins, stops, ends = find_words(joined, ends)
+            if len(h) < width:
                 continue
-            joined = b" ".join(words)
-            lengths = np.fromiter(map(len, words), np.int64, len(words))
-            at = np.concatenate([[0], np.cumsum(lengths + 1)])  # where each word starts in joined
-            h = hash_words(words)
-            del words
+            joined = joined.translate(_ONE_LINE)
             runs = window_hash(h, _RUN)
-            common = (at[_RUN:] - at[:-_RUN])[: len(runs)] < _SHORT + _RUN
+            common = stops[_RUN - 1 :] - begins[: len(runs)] < _SHORT
             least = _sliding_min(runs >> np.uint64(1) | common.astype(np.uint64) << np.uint64(63), width - _RUN + 1)
-            doc = np.repeat(np.arange(len(ends)), np.diff(np.concatenate([[0], ends])))
             first = np.concatenate([[0], ends[:-1]])
+            doc = np.repeat(np.arange(len(ends)), ends - first)
             window = np.flatnonzero(doc[: len(least)] == doc[width - 1 :])
             if not len(window):
                 continue
@@ -81,19 +77,25 @@ def _pack(width: int):
             a, b = window[start], window[last] + width  # the string holds words a to b
             doc, least = doc[start], least[start]
             seen: dict[bytes, int] = {}
-            packed = [joined[x:y] for x, y in zip(at[a].tolist(), (at[b] - 1).tolist())]
-            same = np.fromiter((seen.setdefault(p, k) for k, p in enumerate(packed)), np.int64, len(packed))
+            strings = [joined[x:y] for x, y in zip(begins[a].tolist(), stops[b - 1].tolist())]
+            same = np.fromiter((seen.setdefault(p, k) for k, p in enumerate(strings)), np.int64, len(strings))
+            del seen
             place = a - first[doc]
             earlier = docs[doc[same]] < docs[doc]
-            repeats: dict[int, list[int]] = defaultdict(list)  # of a string inside the document that sends it
-            own = same == np.arange(len(same))
-            other_row = ~own & ~earlier & (doc[same] != doc)  # the same id on another row
-            for k in np.flatnonzero(~own & ~earlier & ~other_row).tolist():
-                repeats[int(same[k])].append(int(place[k]))
-            send = np.flatnonzero(own | other_row)
-            yield _rows(
-                least[send].view(np.int64), docs[doc[send]], rows[doc[send]], [packed[k] for k in send],
-                [[int(place[k]), *repeats.get(int(k), ())] for k in send], None,
+            # A string's owner is its first occurrence in the row that sends it; repeats there only add a place.
+            owner = np.where(doc[same] == doc, same, np.arange(len(same)))
+            bucket = least % np.uint64(buckets)
+            sent = np.flatnonzero(~earlier)
+            sent = sent[np.lexsort((sent, owner[sent], bucket[sent]))]
+            cuts = np.append(run_starts(bucket[sent]), len(sent))
+            blobs = []
+            for x, y in zip(cuts[:-1], cuts[1:]):
+                k = sent[x:y]
+                own = run_starts(owner[k])
+                blobs.append(_to_blob(docs[doc[k[own]]], rows[doc[k[own]]], np.diff(np.append(own, len(k))), place[k], [strings[i] for i in owner[k[own]].tolist()]))
+            n = len(blobs)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bucket[sent[cuts[:-1]]].astype(np.int32)), pa.array(blobs, pa.binary()), pa.nulls(n, pa.int64()), *[pa.nulls(n, pa.int32())] * 3], names=_NAMES
             )
             # What an earlier document of this slice has needs no answer: neighbours are joined into ranges.
             k = np.flatnonzero(earlier)
@@ -102,55 +104,59 @@ def _pack(width: int):
                 begin = np.ones(len(k), bool)
                 begin[1:] = (doc[k][1:] != doc[k][:-1]) | (place[k][1:] > stop[k][:-1])
                 begins = np.flatnonzero(begin)
-                ends_at = np.append(begins[1:], len(k)) - 1
-                k, e = k[begins], k[ends_at]
-                yield _rows(runs[a[k]].view(np.int64), docs[doc[k]], rows[doc[k]], None, [[int(p)] for p in place[k]], stop[e])
+                e = k[np.append(begins[1:], len(k)) - 1]
+                k = k[begins]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bucket[k].astype(np.int32)), pa.nulls(len(k), pa.binary()), pa.array(docs[doc[k]]), pa.array(rows[doc[k]]), pa.array(place[k].astype(np.int32)), pa.array(stop[e].astype(np.int32))],
+                    names=_NAMES,
+                )
 
     return run
 
 
-def _rows(bucket, doc, row, packed, starts, stop) -> pa.RecordBatch:
-    n = len(doc)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(bucket), pa.array(doc), pa.array(row), pa.array(packed, pa.binary()) if packed is not None else pa.nulls(n, pa.binary()),
-         pa.array(starts, pa.list_(pa.int32())), pa.array(stop.astype(np.int32)) if stop is not None else pa.nulls(n, pa.int32())],
-        names=["bucket", "doc", "row", "packed", "starts", "stop"],
-    )
+def _to_blob(docs: np.ndarray, rows: np.ndarray, many: np.ndarray, places: np.ndarray, strings: list[bytes]) -> bytes:
+    """Strings with the row that sends each and all its places there, compressed."""
+    numbers = [np.array([len(docs), len(places)], "<i4"), docs.astype("<i8"), rows.astype("<i4"), many.astype("<i4"), places.astype("<i4")]
+    return zstandard.ZstdCompressor(level=1).compress(b"".join([*(n.tobytes() for n in numbers), b"\n".join(strings), b"\n"]))
+
+
+def _from_blob(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
+    raw = zstandard.ZstdDecompressor().decompress(blob)
+    n, m = np.frombuffer(raw, "<i4", 2).tolist()
+    at = [8, 8 + 8 * n, 8 + 12 * n, 8 + 16 * n]
+    return np.frombuffer(raw, "<i8", n, at[0]), np.frombuffer(raw, "<i4", n, at[1]), np.frombuffer(raw, "<i4", n, at[2]), np.frombuffer(raw, "<i4", m, at[3]), raw[at[3] + 4 * m :]
 
 
-def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Whole buckets of rows sorted by bucket, several at a time."""
-    held: list[pa.RecordBatch] = []
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes] | pa.RecordBatch]:
+    """All blobs of one bucket after the other, and ranges as they come; rows are sorted by bucket."""
+    held: list[bytes] = []
+    now = None
     for batch in batches:
-        if not len(batch):
-            continue
-        bucket = ints(batch, "bucket")
-        cut = int(np.searchsorted(bucket, bucket[-1]))  # the last bucket may go on
-        if cut or (held and ints(held[-1], "bucket")[-1] != bucket[0]):
-            held.append(batch.slice(0, cut))
-            yield pa.Table.from_batches(held)
-            held = []
-        held.append(batch.slice(cut))
+        packed = batch.column(1)
+        if packed.null_count:
+            yield batch.filter(packed.is_null()).select(["doc", "row", "start", "stop"])
+        batch = batch.filter(packed.is_valid())
+        for bucket, blob in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if bucket != now and held:
+                yield held
+                held = []
+            now = bucket
+            held.append(blob.as_py())
     if held:
-        yield pa.Table.from_batches(held)
+        yield held
 
 
 def _match(width: int):
     """In each bucket, find the windows that a smaller document id has, as ranges of words."""
 
-    def ranges(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        known = table.filter(pa.compute.is_null(table["packed"])).combine_chunks()
-        if len(known):
-            yield _ranges(known["doc"].to_numpy(), known["row"].to_numpy(), pa.compute.list_flatten(known["starts"]).to_numpy(), known["stop"].to_numpy())
-        table = table.filter(pa.compute.is_valid(table["packed"])).combine_chunks()
-        if not len(table):
-            return
-        packed = table["packed"].to_pylist()
-        docs, rows = table["doc"].to_numpy(), table["row"].to_numpy()
-        size = np.fromiter((p.count(b" ") + 1 for p in packed), np.int64, len(packed))
-        h = window_hash(hash_words(b" ".join(packed).split()), width)
-        row = np.repeat(np.arange(len(size)), size)
-        first = np.cumsum(size) - size
+    def ranges(blobs: list[bytes]) -> pa.RecordBatch | None:
+        *numbers, strings = zip(*map(_from_blob, blobs))
+        docs, rows, many, places = map(np.concatenate, numbers)
+        text = b"".join(strings)
+        h, _, _, ends = find_words(text, np.flatnonzero(np.frombuffer(text, np.uint8) == 10))
+        h = window_hash(h, width)
+        first = np.concatenate([[0], ends[:-1]])
+        row = np.repeat(np.arange(len(ends)), ends - first)
         window = np.flatnonzero(row[: len(h)] == row[width - 1 :])
         h, row = h[window], row[window]
         order = np.argsort(h)
@@ -160,7 +166,7 @@ def _match(width: int):
         covered[order] = np.repeat(least, np.diff(np.append(starts, len(order)))) < docs[row[order]]
         hit = np.flatnonzero(covered)
         if not len(hit):
-            return
+            return None
         begin = np.ones(len(hit), bool)
         begin[1:] = (np.diff(hit) > 1) | (row[hit][1:] != row[hit][:-1])
         begins = np.flatnonzero(begin)
@@ -168,17 +174,17 @@ def _match(width: int):
         b = window[hit[np.append(begins[1:], len(hit)) - 1]] + width
         row = row[hit[begins]]
         a, b = a - first[row], b - first[row]
-        places = table["starts"].combine_chunks()
-        flat, offsets = places.flatten().to_numpy(), places.offsets.to_numpy()
-        offsets = offsets - offsets[0]
-        many = np.diff(offsets)[row]  # the string may occur several times in its document
-        each = np.repeat(np.arange(len(row)), many)
-        place = flat[np.repeat(offsets[:-1][row], many) + np.arange(len(each)) - np.repeat(np.cumsum(many) - many, many)]
-        yield _ranges(docs[row][each], rows[row][each], place + a[each], place + b[each])
+        n = many[row]  # the string may occur several times in its row
+        each = np.repeat(np.arange(len(row)), n)
+        place = places[np.repeat((np.cumsum(many) - many)[row], n) + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)]
+        return _ranges(docs[row][each], rows[row][each], place + a[each], place + b[each])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _buckets(batches):
-            yield from ranges(table)
+        for found in _grouped(batches):
+            if isinstance(found, list):
+                found = ranges(found)
+            if found is not None:
+                yield found
 
     return run
 
@@ -191,7 +197,7 @@ def _ranges(doc, row, start, stop) -> pa.RecordBatch:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID)).alias("doc"), F.xxhash64("text").alias("row"), "doc_id", "text")
+    return docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID)).alias("doc"), F.hash("text").alias("row"), "doc_id", "text")
 
 
 def repeated_ranges(docs: DataFrame, width: int = 13) -> DataFrame:
@@ -199,9 +205,10 @@ def repeated_ranges(docs: DataFrame, width: int = 13) -> DataFrame:
 
     ``row`` is a hash of the text, which tells rows with the same id apart. Ranges can overlap.
     """
-    packed = _keyed(docs).select("doc", "row", "text").mapInArrow(_pack(width), _GROUP_SCHEMA)
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    packed = _keyed(docs).select("doc", "row", "text").mapInArrow(_pack(width, buckets), _GROUP_SCHEMA)
     grouped = packed.repartition("bucket").sortWithinPartitions("bucket")
-    return grouped.mapInArrow(_match(width), "doc bigint, row bigint, start int, stop int")
+    return grouped.mapInArrow(_match(width), "doc bigint, row int, start int, stop int")
 
 
 def remove_repeated_windows(docs: DataFrame, width: int = 13) -> DataFrame:

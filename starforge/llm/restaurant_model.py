@@ -29,11 +29,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.texts import hash_words, run_starts, slices
+from starforge.llm.texts import find_words, join_texts, run_starts, slices
 from starforge.sources.tables import materialize
 
 FREQUENT = 1024
-_END = b"\n"  # no word holds a line break
+_END = 0  # stands for the end mark among word hashes
 
 
 def held_out(folds: int = 7, fold: int = 2, doc_id: str = "doc_id") -> Column:
@@ -43,13 +43,9 @@ def held_out(folds: int = 7, fold: int = 2, doc_id: str = "doc_id") -> Column:
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts, each with its end mark, and the position after each text."""
-    words: list[bytes] = []
-    ends = np.zeros(len(texts), np.int64)
-    for i, text in enumerate(texts):
-        words += text.lower().split()
-        words.append(_END)
-        ends[i] = len(words)
-    return hash_words(words).view(np.int64), ends
+    joined, ends = join_texts(texts)
+    words, _, _, ends = find_words(joined.lower(), ends)
+    return np.insert(words.view(np.int64), ends, _END), ends + np.arange(1, len(ends) + 1)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,13 +7,13 @@ Words are the runs between ASCII white space (space and U+0009 to U+000D), which
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 #: Bytes of text handled at a time inside a task; a longer single text is handled alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 6 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -32,12 +32,41 @@ class Memo(dict):
         return value
 
 
-#: 64-bit hash of a word, remembered for the life of the Python worker.
-WORD_HASH = Memo(xxhash.xxh3_64_intdigest)
+_IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_BASE = np.uint64(0xD1342543DE82EF95)
 
 
-def hash_words(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(WORD_HASH.__getitem__, words), np.uint64, len(words))
+@lru_cache(maxsize=1)
+def _powers(size: int) -> np.ndarray:
+    return np.cumprod(np.full(size, _BASE, np.uint64))
+
+
+def find_words(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash all words of several texts at once.
+
+    ``text`` holds the texts one after the other, each followed by white space; ``ends`` are the
+    positions of that white space. Returns a 64-bit hash, the start and the stop of each word, and
+    for each text the number of words up to its end.
+    """
+    data = np.frombuffer(text, np.uint8)
+    solid = ~_IS_SPACE[data]
+    edges = np.flatnonzero(np.diff(solid, prepend=False, append=False))
+    starts, stops = edges[::2], edges[1::2]
+    if not len(starts):
+        return np.zeros(0, np.uint64), starts, stops, np.zeros(len(ends), np.int64)
+    sizes = stops - starts
+    first = np.cumsum(sizes) - sizes
+    longest = int(sizes.max())
+    place = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
+    terms = _powers(1 << max(6, longest.bit_length()))[place] * (data[solid] + np.uint64(1))
+    h = np.add.reduceat(terms, first)
+    h = (h ^ (h >> np.uint64(32))) * MIX
+    return h ^ (h >> np.uint64(29)), starts, stops, np.searchsorted(starts, ends)
+
+
+def join_texts(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
+    """The texts in one piece for find_words, and their ends."""
+    return b"\n".join(texts) + b"\n", np.cumsum([len(t) + 1 for t in texts]) - 1
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
