@@ -24,7 +24,7 @@ from starforge.plans import dimensions as dims
 from starforge.plans import facts, quality, reports, silver
 from starforge.plans.partitions import write_touched_months
 from starforge.sources import workbooks
-from starforge.sources.tables import Warehouse, materialize, path_size, read_source
+from starforge.sources.tables import Warehouse, materialize, read_source
 
 LINES, HISTORY, CATALOG, CELLS, FILES = "landed_lines", "customer_history", "product_catalog", "sheet_cells", "landed_files"
 
@@ -290,7 +290,7 @@ def dim_product(spark: SparkSession, src: str, updated_at: dt.datetime | None =
 def extend_dim_date(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append calendar days up to the latest order day in the raw lines and pending workbooks."""
     wh = warehouse or Warehouse.fresh(spark)
-    if wh.create("dim_date"):
+    if not wh.exists("dim_date"):
         wh.append("dim_date", dims.dim_date(spark))
     decoded = workbooks.workbook_rows(read_source(spark, src, CELLS))
     latest = dims.latest_order_day(_lines(spark, src), decoded)
@@ -473,11 +473,11 @@ def compact_table(wh: Warehouse, name: str, target_file_bytes: int = 128 * 1024
     The new files are written to staging and swapped in only when complete, so readers see the
     old or the new table, never a mix.
     """
-    size = path_size(wh.spark, wh.path(name))
-    files = max(1, math.ceil(size / target_file_bytes))
+    files = max(1, math.ceil(wh.size(name) / target_file_bytes))
     df = wh.read(name)
-    if cluster_by:
-        df = df.repartitionByRange(files, cluster_by).sortWithinPartitions(cluster_by)
+    if cluster_by:  # the row key splits a value that alone exceeds a file
+        order = list(dict.fromkeys([cluster_by, *wh.spec(name).keys]))
+        df = df.repartitionByRange(files, *order).sortWithinPartitions(*order)
     else:
         df = df.repartition(files)
     wh.replace(name, df)
@@ -574,7 +574,7 @@ def run_full_load(
     _upsert_entity(wh, "order_lines", silver.silver_order_lines(order_rows))
     _upsert_entity(wh, "customers", silver.silver_customers(customer_rows))
 
-    if wh.create("dim_date"):
+    if not wh.exists("dim_date"):
         wh.append("dim_date", dims.dim_date(spark))
     cal_end = wh.read("dim_date").agg(F.max("date")).collect()[0][0] or CALENDAR_END
     latest = dims.latest_order_day(new_rows)
@@ -586,11 +586,13 @@ def run_full_load(
     wh.create("dim_customer")
     old_dim = materialize(wh.read("dim_customer"))
     versions = materialize(dims.rekey_versions(old_dim, dims.customer_versions(customer_rows)))
-    wh.replace("dim_customer", dims.replace_customers(old_dim, versions))
+    new_dim = materialize(dims.replace_customers(old_dim, versions))
 
+    # The fact is stored before the dimension: a run stopped in between finds the old dimension, and so
+    # the same changed customers and keys, when it is run again.
     orders, order_lines = wh.read("orders"), wh.read("order_lines")
     if first_run:
-        rows = facts.build_fact(order_lines, orders, wh.read("dim_customer"), wh.read("dim_product"),
+        rows = facts.build_fact(order_lines, orders, new_dim, wh.read("dim_product"),
                                 wh.read("dim_date"), (CALENDAR_START, cal_end))
         rows = materialize(facts.with_order_month(rows))
         facts.check_fact_grain(rows)
@@ -602,11 +604,12 @@ def run_full_load(
         affected = materialize(union_all(t_orders, by_customer).distinct())
         rows = facts.build_fact(
             order_lines.join(affected, "order_id", "left_semi"), orders.join(affected, "order_id", "left_semi"),
-            wh.read("dim_customer"), wh.read("dim_product"), wh.read("dim_date"), (CALENDAR_START, cal_end),
+            new_dim, wh.read("dim_product"), wh.read("dim_date"), (CALENDAR_START, cal_end),
         )
         rows = materialize(facts.with_order_month(rows))
         facts.check_fact_grain(rows)
         rewrite_months(wh, "fact_sales_by_month", rows, affected)
+    wh.replace("dim_customer", new_dim)
     mark_applied(wh, "full_load", todo)
     return wh.read("fact_sales_by_month").drop("order_month")
 

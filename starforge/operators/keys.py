@@ -93,8 +93,6 @@ def assign_surrogate_keys(
     With a unique ordering the keys equal a global numbering whatever the data layout, so a
     rerun on the same input gives the same keys.
     """
-    if not new_rows.limit(1).count():
-        return new_rows.withColumn(key, F.lit(None).cast("bigint"))
     numbered = global_row_number(new_rows, order, "_rn", partitions)
     return numbered.withColumn(key, (F.lit(int(start_after)) + F.col("_rn")).cast("bigint")).drop("_rn")
 

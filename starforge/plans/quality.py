@@ -9,6 +9,7 @@ from starforge.functions.dates import utc_date
 from starforge.functions.names import canonical_name
 from starforge.operators.components import connected_components
 from starforge.operators.dedupe import latest_copies
+from starforge.sources.tables import materialize
 from starforge.operators.sets import union_all
 
 
@@ -99,7 +100,7 @@ def quarantine_reasons() -> F.Column:
 
 def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows with reasons) over the latest copy of each workbook row."""
-    c = latest_copies(lines).withColumn("reasons", quarantine_reasons())
+    c = materialize(latest_copies(lines).withColumn("reasons", quarantine_reasons()))  # both sides see the same copies
     clean = c.where(F.size("reasons") == 0).drop("reasons")
     bad = c.where(F.size("reasons") > 0).select("file_id", "row_id", "load_id", "reasons")
     return clean, bad

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import utc_date, utc_month_start, utc_year, weekend_flag
 from starforge.operators.dedupe import first_copies, latest_copies
 from starforge.operators.keys import count_below, global_row_number
-from starforge.operators.sets import union_all
+from starforge.sources.tables import materialize
 
 
 
@@ -160,51 +160,19 @@ def lines_per_order_histogram(lines: DataFrame) -> DataFrame:
     return sizes.groupBy("lines").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def product_pairs_in_orders(lines: DataFrame, min_orders: int = 5, large_order: int = 1000) -> DataFrame:
+def product_pairs_in_orders(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders.
 
     A pair can only reach the threshold if both products do, so the order-product set is first
-    reduced to products in at least ``min_orders`` orders (the a-priori rule). Orders of ordinary
-    size then form their pairs with an equi-join on order_id. Orders holding more than
-    ``large_order`` such products are not expanded into pairs: they only add, to each candidate
-    pair, the number of large orders holding both products (two joins on the membership rows). A
-    pair found in no ordinary order needs ``min_orders`` large orders of its own; only then are
-    pairs formed inside large orders, among products in at least ``min_orders`` of them.
+    reduced to products in at least ``min_orders`` orders (the a-priori rule).
     """
     c = latest_copies(lines).where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
-    op = c.select("order_id", "product_id").distinct()
+    op = materialize(c.select("order_id", "product_id").distinct())
     frequent = op.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
     op = op.join(frequent.select("product_id"), "product_id", "left_semi")
-    sizes = op.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
-    large = sizes.where(F.col("size") > large_order).select("order_id")
-    large_count = large.count()
-
-    def pairs_of(members: DataFrame) -> DataFrame:
-        a = members.select("order_id", F.col("product_id").alias("product_a"))
-        b = members.select("order_id", F.col("product_id").alias("product_b"))
-        return a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-
-    ordinary = op.join(large, "order_id", "left_anti") if large_count else op
-    counted = pairs_of(ordinary).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
-    if not large_count:
-        return counted.where(F.col("orders") >= min_orders)
-
-    in_large = op.join(large, "order_id", "left_semi")
-    candidates = counted.where(F.col("orders") + F.lit(large_count) >= min_orders)
-    with_a = candidates.join(in_large.withColumnRenamed("product_id", "product_a"), "product_a")
-    both = with_a.join(in_large.withColumnRenamed("product_id", "product_b"), ["order_id", "product_b"])
-    extra = both.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_extra"))
-    merged = candidates.join(extra, ["product_a", "product_b"], "left").select(
-        "product_a", "product_b", (F.col("orders") + F.coalesce(F.col("_extra"), F.lit(0))).alias("orders")
-    )
-    result = merged.where(F.col("orders") >= min_orders)
-    if large_count >= min_orders:
-        common = in_large.groupBy("product_id").agg(F.count(F.lit(1)).alias("m")).where(F.col("m") >= min_orders)
-        only_large = pairs_of(in_large.join(common.select("product_id"), "product_id", "left_semi"))
-        only_large = only_large.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
-        only_large = only_large.join(counted.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti")
-        result = union_all(result, only_large.where(F.col("orders") >= min_orders))
-    return result
+    pairs = op.withColumnRenamed("product_id", "product_a").join(op.withColumnRenamed("product_id", "product_b"), "order_id")
+    counted = pairs.where(F.col("product_a") < F.col("product_b")).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    return counted.where(F.col("orders") >= min_orders)
 
 
 def late_arrival_profile(lines: DataFrame) -> DataFrame:

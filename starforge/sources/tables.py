@@ -1,13 +1,15 @@
-"""Typed table specs and a path-based warehouse of Parquet tables.
+"""Typed table specs and a path-based warehouse of Parquet tables with atomic commits.
 
 Parquet has no MERGE, so every upsert in this library computes the next table state as a
-DataFrame and a separate write step stores it. A replacement is written to a staging folder
-first and only then swapped in by two renames, so a failure while writing leaves the old table
-intact. The previous version is kept beside the table (``<table>.__previous-<id>``): this library
-never removes data it did not create in the same run, so retention of versions from earlier runs
-is left to the storage's lifecycle rules. Within one run (one ``Warehouse`` instance), a version
-that the run itself wrote and that is two replacements old is removed, so a long stream of
-replacements keeps one spare copy per table.
+DataFrame and a separate write step stores it. Files are written to a folder of their own first and
+become part of the table by one small commit record, which lists the folders that make up the
+table's state. The record appears by a single rename, and every read follows the newest one. A run
+stopped at any point so leaves the old state or the new one: appends, replacements and rewrites of
+single partitions alike. One writer per table at a time is assumed.
+
+Folders that no state needs any more are removed only if the same ``Warehouse`` instance wrote them
+and they are two states old, so readers may finish. What earlier runs left is up to the storage's
+lifecycle rules.
 """
 
 from __future__ import annotations
@@ -176,6 +178,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
@@ -197,16 +204,38 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder."""
+    fs, p = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isFile()] if fs.exists(p) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 class Warehouse:
-    """Parquet tables under one root folder: ``<root>/<layer>/<table>``."""
+    """Parquet tables under one root folder: ``<root>/<layer>/<table>``.
+
+    A table's files lie in ``data/part=<id>``, its commit records in ``_commits``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Tables whose current content this instance wrote, and the folder each replace set
-        # aside when that content was also written here (only such folders are ever deleted).
-        self._written: set[str] = set()
-        self._own_previous: dict[str, str] = {}
+        self._own: dict[str, list[str]] = {}  # by table, parts that this instance wrote
 
     @classmethod
     def fresh(cls, spark: SparkSession, base: str | None = None) -> "Warehouse":
@@ -226,15 +255,55 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{self.spec(name).layer}/{name}"
 
+    def _commits(self, name: str) -> list[str]:
+        return sorted(f for f in list_files(self.spark, f"{self.path(name)}/_commits") if f.isdigit())
+
+    def entries(self, name: str, back: int = 0) -> list[str]:
+        """The folders, relative to the table's data, of its newest state or one ``back`` steps ago."""
+        commits = self._commits(name)
+        if len(commits) <= back:
+            return []
+        return read_text(self.spark, f"{self.path(name)}/_commits/{commits[-1 - back]}").split()
+
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        return bool(self._commits(name))
 
     def read(self, name: str) -> DataFrame:
+        """The newest committed state; a later commit doesn't change what this DataFrame reads."""
         spec = self.spec(name)
-        reader = self.spark.read.schema(spec.schema)
-        if spec.partition_by:
-            reader = reader.option("basePath", self.path(name))
-        return reader.parquet(self.path(name))
+        data = f"{self.path(name)}/data"
+        entries = self.entries(name)
+        if not entries:
+            return self.spark.createDataFrame([], spec.schema)
+        found = self.spark.read.schema(spec.schema).option("basePath", data).parquet(*(f"{data}/{e}" for e in entries))
+        return found.select(*spec.columns)
+
+    def size(self, name: str) -> int:
+        """Bytes of the newest state."""
+        return sum(path_size(self.spark, f"{self.path(name)}/data/{e}") for e in self.entries(name))
+
+    def _write(self, name: str, df: DataFrame) -> list[str]:
+        """Write rows to a new part and return its folders; no reader sees them yet."""
+        part = f"part={uuid.uuid4().hex}"
+        folder = f"{self.path(name)}/data/{part}"
+        partition_by = self.spec(name).partition_by
+        writer = self.conform(name, df).write
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(folder)
+        self._own.setdefault(name, []).append(part)
+        return [f"{part}/{d}" for d in list_dirs(self.spark, folder)] if partition_by else [part]
+
+    def _commit(self, name: str, entries: list[str]) -> None:
+        """Make the folders the table's state, in one step."""
+        commits = self._commits(name)
+        number = int(commits[-1]) + 1 if commits else 0
+        folder = f"{self.path(name)}/_commits"
+        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+        write_text(self.spark, draft, "\n".join(entries))
+        rename_path(self.spark, draft, f"{folder}/{number:012d}")
+        needed = {e.split("/")[0] for e in [*entries, *self.entries(name, back=1)]}
+        for part in [p for p in self._own.get(name, []) if p not in needed]:
+            delete_path(self.spark, f"{self.path(name)}/data/{part}")
+            self._own[name].remove(part)
 
     def conform(self, name: str, df: DataFrame) -> DataFrame:
         """Cast and order columns as the spec says; missing columns become NULL."""
@@ -246,59 +315,35 @@ class Warehouse:
         ])
 
     def create(self, name: str) -> bool:
-        """Create the table empty with its fixed schema if it is absent. True if created."""
+        """Create the table empty if it is absent. True if created."""
         if self.exists(name):
             return False
-        spec = self.spec(name)
-        empty = self.spark.createDataFrame([], spec.schema)
-        writer = empty.write.mode("ignore")
-        if spec.partition_by:
-            writer = writer.partitionBy(*spec.partition_by)
-        writer.parquet(self.path(name))
+        self._commit(name, [])
         return True
 
     def append(self, name: str, df: DataFrame) -> None:
-        self.create(name)
-        spec = self.spec(name)
-        writer = self.conform(name, df).write.mode("append")
-        if spec.partition_by:
-            writer = writer.partitionBy(*spec.partition_by)
-        writer.parquet(self.path(name))
+        """Add rows; all of them appear at once. Creates the table if it is absent."""
+        new = self._write(name, df)
+        self._commit(name, [*self.entries(name), *new])
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Store df as the table's new content. ``df`` may read the table itself."""
+        self._commit(name, self._write(name, df))
 
-    def replace(self, name: str, df: DataFrame, files: int | None = None) -> None:
-        """Store df as the table's new content: write to staging, then swap by rename.
+    def replace_partitions(self, name: str, df: DataFrame, partitions: list[str]) -> None:
+        """Replace whole partitions (``column=value``) by the rows of ``df``, which must be theirs.
 
-        ``files`` optionally rebalances the rows into about that many output files.
+        All change in one step, those left without rows included; other partitions keep their files.
         """
-        spec = self.spec(name)
-        final = self.path(name)
-        tag = uuid.uuid4().hex[:12]
-        staging = f"{final}.__staging-{tag}"
-        out = self.conform(name, df)
-        if files:
-            out = out.repartition(files)
-        writer = out.write.mode("errorifexists")
-        if spec.partition_by:
-            writer = writer.partitionBy(*spec.partition_by)
-        writer.parquet(staging)
-        aside = None
-        if path_exists(self.spark, final):
-            aside = f"{final}.__previous-{tag}"
-            rename_path(self.spark, final, aside)
-        rename_path(self.spark, staging, final)
-        # Keep one generation aside for readers still holding it; a folder two generations old
-        # that this instance wrote itself is removed, so repeated replaces do not pile up.
-        older = self._own_previous.pop(name, None)
-        if older:
-            delete_path(self.spark, older)
-        if aside and name in self._written:
-            self._own_previous[name] = aside
-        self._written.add(name)
+        new = self._write(name, df)
+        gone = set(partitions)
+        self._commit(name, [*(e for e in self.entries(name) if e.partition("/")[2] not in gone), *new])
 
     def register(self, name: str, database: str | None = None) -> bool:
-        """Register the table in the session catalog with its comment and properties.
+        """Describe the table in the session catalog, with its comment and properties.
 
-        Leaves an existing catalog entry untouched; returns True if it was created.
+        The entry is for looking up columns and meaning; current rows come from ``read``. Leaves an
+        existing entry untouched; returns True if it was created.
         """
         spec = self.spec(name)
         self.create(name)
@@ -312,11 +357,9 @@ class Warehouse:
         comment = spec.comment.replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` ({cols}) USING parquet {part} "
-            f"COMMENT '{comment}' LOCATION '{self.path(name)}'"
+            f"COMMENT '{comment}' LOCATION '{self.path(name)}/_catalog'"
             + (f" TBLPROPERTIES ({props})" if props else "")
         )
-        if spec.partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE `{db}`.`{name}`")
         return True
 
 
@@ -326,11 +369,6 @@ def path_size(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.mkdirs(p)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage: write it as Parquet in the shared checkpoint
     folder and read it back.

@@ -54,6 +54,15 @@ def _sheets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
+def column_letters(number: int) -> str:
+    """Name of a column: 1 is A, 27 is AA."""
+    name = ""
+    while number:
+        number, digit = divmod(number - 1, 26)
+        name = chr(65 + digit) + name
+    return name
+
+
 def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
     """Yield one tuple per stored cell of every sheet of one workbook."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
@@ -61,10 +70,18 @@ def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
         if "xl/sharedStrings.xml" in z.namelist():
             shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{MAIN}si")]
         for index, (name, member) in enumerate(_sheets(z), start=1):
-            for _, el in ET.iterparse(z.open(member), events=("end",)):
+            row = column = 0
+            for event, el in ET.iterparse(z.open(member), events=("start", "end")):
+                if event == "start":
+                    if el.tag == f"{MAIN}row":
+                        row, column = int(el.get("r") or row + 1), 0
+                    continue
                 if el.tag != f"{MAIN}c":
                     continue
                 ref = el.get("r")
+                if ref is None:  # optional: the cell then follows the one before it
+                    ref = f"{column_letters(column + 1)}{row}"
+                column = column_number(_REF.fullmatch(ref).group(1))
                 kind = el.get("t") or "n"
                 if kind == "inlineStr":
                     node = el.find(f"{MAIN}is")
@@ -75,7 +92,7 @@ def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
                     if kind == "s" and value is not None:
                         value = shared[int(value)]
                 el.clear()
-                if value is None or ref is None:
+                if value is None:
                     continue
                 m = _REF.fullmatch(ref)
                 yield (path, name, index, int(m.group(2)), column_number(m.group(1)), ref, kind, value)

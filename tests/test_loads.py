@@ -65,11 +65,10 @@ def test_month_partitions_rewrite_only_touched(spark, small, warehouse_base):
     full = jobs.fact_sales_month_partitions(spark, small, load_ids=[], warehouse=wh)
     cols = full.columns
     full_rows = _set(full, cols)
-    path = wh.path("fact_sales_by_month")
-    before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("order_month=")}
+    before = {e.split("/")[1]: e for e in wh.entries("fact_sales_by_month")}
     newest = spark.read.parquet(f"{small}/landed_lines.parquet").agg(F.max("load_id")).collect()[0][0]
     jobs.fact_sales_month_partitions(spark, small, load_ids=[newest], warehouse=wh)
-    after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("order_month=")}
+    after = {e.split("/")[1]: e for e in wh.entries("fact_sales_by_month")}
     changed = [d for d in before if before[d] != after.get(d)]
     assert 0 < len(changed) < len(before)
     assert _set(wh.read("fact_sales_by_month"), cols) == full_rows
@@ -194,8 +193,40 @@ def test_quarantine_splits_every_counted_row_once(spark, data_dir, warehouse_bas
 def test_compaction_keeps_the_multiset_of_rows(spark, data_dir, warehouse_base):
     folder = f"{data_dir}/odd"
     before = spark.read.parquet(f"{folder}/landed_lines.parquet")
-    after = jobs.compact_landed_lines(spark, folder, target_file_bytes=64 * 1024, warehouse=Warehouse(spark, warehouse_base))
+    wh = Warehouse(spark, warehouse_base)
+    after = jobs.compact_landed_lines(spark, folder, target_file_bytes=64 * 1024, warehouse=wh)
     assert after.schema == before.schema
     assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0
-    files = [f for f in os.listdir(os.path.join(warehouse_base, "bronze", "raw_lines")) if f.endswith(".parquet")]
+    files = [f for f in os.listdir(os.path.join(warehouse_base, "bronze", "raw_lines", "data", *wh.entries("raw_lines"))) if f.endswith(".parquet")]
     assert len(files) > 1
+
+
+@pytest.mark.parametrize("writes", [3, 9])
+def test_stopped_load_resumes(spark, small, warehouse_base, monkeypatch, writes):
+    """A full load that stops before one of its commits gives the same tables when run again."""
+    commit = Warehouse._commit
+    left = [writes]
+
+    def stopping(self, name, entries):
+        if not left[0]:
+            raise RuntimeError("stopped")
+        left[0] -= 1
+        commit(self, name, entries)
+
+    monkeypatch.setattr(Warehouse, "_commit", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.full_warehouse_load(spark, small, warehouse=Warehouse(spark, warehouse_base), run_time=T0)
+    monkeypatch.setattr(Warehouse, "_commit", commit)
+    resumed = jobs.full_warehouse_load(spark, small, warehouse=Warehouse(spark, warehouse_base), run_time=T0)
+    whole = jobs.full_warehouse_load(spark, small, warehouse=Warehouse(spark, warehouse_base + "/whole"), run_time=T0)
+    assert _set(resumed, whole.columns) == _set(whole, whole.columns)
+    keys = Warehouse(spark, warehouse_base).read("dim_customer").select("customer_key")
+    assert resumed.join(keys, "customer_key", "left_anti").count() == 0
+
+
+def test_streams_read_tables_of_many_files(spark, small, warehouse_base, tmp_path):
+    lines = spark.read.parquet(f"{small}/landed_lines.parquet")
+    lines.repartition(4).write.parquet(f"{tmp_path}/landed_lines.parquet")
+    many = jobs.stream_daily_units(spark, str(tmp_path), warehouse=Warehouse(spark, warehouse_base))
+    one = jobs.stream_daily_units(spark, small, warehouse=Warehouse(spark, warehouse_base + "/one"))
+    assert _set(many, ["day", "region", "lines"]) == _set(one, ["day", "region", "lines"])

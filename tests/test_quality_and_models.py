@@ -126,14 +126,3 @@ def test_demand_forecast_error_at_scale(spark, data_dir):
     assert len(rows) == 30 and all(r.forecast_units >= 0 for r in rows)
     if all(r.actual is not None and r.actual >= 1000 for r in rows):
         assert sum(abs(r.forecast_units - r.actual) / r.actual for r in rows) / len(rows) <= 0.15
-
-
-def test_product_pairs_with_large_orders_match_plain_count(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
-    from starforge.plans.reports import product_pairs_in_orders
-
-    lines = _lines(spark, folder)
-    plain = sorted(map(tuple, product_pairs_in_orders(lines, 3).collect()))
-    for threshold in (2, 4):
-        split = sorted(map(tuple, product_pairs_in_orders(lines, 3, large_order=threshold).collect()))
-        assert split == plain
