@@ -62,7 +62,7 @@ def token_memo(path: str) -> tuple[Memo, bool]:
     def packed(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    pieces = Memo(lambda piece: packed([t.id for t in model.tokenize(piece)]))
+    pieces = Memo(lambda piece: packed([t.id for t in model.tokenize(piece)]), 200_000)
 
     def encoded(piece: bytes) -> bytes:
         text = piece.decode()
@@ -73,7 +73,7 @@ def token_memo(path: str) -> tuple[Memo, bool]:
         return b"".join([pieces[p] for p, _ in splitter.pre_tokenize_str(text)]) if text else b""
 
     words = encoded(b" a\n\tb ") == encoded(b"a") + encoded(b"b") and not encoded(b" \t\n\r\x0b\x0c")
-    return Memo(encoded, 800_000 if words else 1), words
+    return Memo(encoded, 400_000 if words else 1), words
 
 
 def encode(texts: list[bytes], path: str, end_id: int) -> list[bytes]:
