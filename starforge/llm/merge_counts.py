@@ -68,7 +68,7 @@ def token_counter(path: str) -> Callable[[bytes], int]:
         symbols = [*word[:-1], word[-1] + word_end]
         return merged_length([s for s in symbols if s in vocabulary], ranks)
 
-    words = Memo(word_count, 200_000)
+    words = Memo(word_count, 800_000)
 
     def plain_count(text: str) -> int:
         if tokenizer.normalizer:
@@ -82,7 +82,7 @@ def token_counter(path: str) -> Callable[[bytes], int]:
 
     encoded = [w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str(" a b ")]
     if encoded == ["a", "b"]:  # white space is dropped, so a text's words can be counted one by one
-        pieces = Memo(piece_count, 400_000)
+        pieces = Memo(piece_count, 1_500_000)
         return lambda text: sum(map(pieces.__getitem__, text.split()))
     return piece_count
 
