@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from starforge.operators.lookups import point_in_time_join
 from starforge.operators.scd import scd1_upsert
 from starforge.operators.sets import union_all
 from starforge.plans import dimensions as dims
-from starforge.plans import facts, quality, reports, silver
-from starforge.plans.partitions import write_touched_months
+from starforge.plans import facts, quality, reports, silver, summaries
+from starforge.plans.partitions import rewrite_months
 from starforge.sources import workbooks
 from starforge.sources.tables import Warehouse, materialize, read_source
 
@@ -236,25 +237,13 @@ def late_customer_repair(
 ) -> DataFrame:
     """Rebuild late customers' history, store the repaired dimension and reload their facts."""
     wh = warehouse or Warehouse.fresh(spark)
-    lines, hist = _lines(spark, src), read_source(spark, src, HISTORY)
-    repaired = dims.late_customer_repair(hist, lines, since)
-    wh.replace("dim_customer", dims.replace_customers(hist, repaired))
+    lines = _lines(spark, src)
+    hist = materialize(wh.read("dim_customer") if wh.exists("dim_customer") else read_source(spark, src, HISTORY))
+    repaired = materialize(dims.late_customer_repair(hist, lines, since))
     late_ids = repaired.select("customer_id").distinct()
-    dim = wh.read("dim_customer")
-    _reload_facts_for_customers(spark, wh, lines, dim, late_ids, read_source(spark, src, CATALOG))
-    return dim.join(late_ids, "customer_id", "left_semi").select(*dims.DIM_CUSTOMER_COLUMNS)
-
-
-def _reload_facts_for_customers(spark, wh, lines, customer_dim, customer_ids, catalog) -> None:
-    orders = silver.silver_orders(lines)
-    their_orders = orders.join(customer_ids, "customer_id", "left_semi")
-    order_lines = silver.silver_order_lines(lines).join(their_orders.select("order_id"), "order_id", "left_semi")
-    products = dims.dim_product(catalog, dims.product_source(lines), latest_load_time(lines))
-    cal = dims.dim_date(spark)
-    rows = facts.build_fact(order_lines, their_orders, customer_dim, products, cal)
-    wh.create("fact_sales")
-    current = wh.read("fact_sales").join(their_orders.select("order_id"), "order_id", "left_anti")
-    wh.replace("fact_sales", union_all(current, rows))
+    orders = silver.silver_orders(lines).join(late_ids, "customer_id", "left_semi").select("order_id")
+    load_fact(wh, lines, read_source(spark, src, CATALOG), orders, dims.replace_customers(hist, repaired))
+    return wh.read("dim_customer").join(late_ids, "customer_id", "left_semi").select(*dims.DIM_CUSTOMER_COLUMNS)
 
 
 def dim_customer_reference_mode(
@@ -347,17 +336,47 @@ def fact_inputs(spark: SparkSession, lines: DataFrame, catalog: DataFrame) -> di
     }
 
 
-def _store_fact(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    rows = materialize(rows)
-    facts.check_fact_grain(rows)
-    wh.create("fact_sales")
-    wh.replace("fact_sales", scd1_upsert(wh.read("fact_sales"), rows, facts.FACT_KEYS, check=False))
-    return wh.read("fact_sales")
+def load_fact(
+    wh: Warehouse, lines: DataFrame, catalog: DataFrame, orders: DataFrame | None = None, customers: DataFrame | None = None,
+) -> None:
+    """Rebuild the fact rows of ``orders`` (order_id; default: all) and the dimensions they point to.
+
+    Customer versions and products keep the surrogate keys the warehouse gave them. ``customers`` is the
+    next customer dimension; without it the history of the orders' customers is rebuilt, and stored orders
+    whose customer version changed are rebuilt too. Only the order months of rebuilt rows are rewritten.
+    """
+    old = materialize(wh.read("dim_customer")) if wh.exists("dim_customer") else None
+    if orders is not None:
+        orders = materialize(orders.distinct())
+    rows = lines if orders is None else lines.join(orders, "order_id", "left_semi")
+
+    def with_same(key: str) -> DataFrame:
+        return lines if orders is None else lines.join(rows.select(key).distinct(), key, "left_semi")
+
+    if customers is None:
+        stored = wh.conform("dim_customer", wh.spark.createDataFrame([], wh.spec("dim_customer").schema)) if old is None else old
+        versions = materialize(dims.rekey_versions(stored, dims.customer_versions(with_same("customer_id"))))
+        customers = dims.replace_customers(stored, versions)
+        if orders is not None and old is not None and wh.exists("fact_sales_by_month"):
+            moved = old.select("customer_key", "customer_id").join(dims.changed_from(old, versions), "customer_id")
+            stale = wh.read("fact_sales_by_month").join(moved, "customer_key").where(facts.order_day() >= F.col("changed_from"))
+            orders = materialize(union_all(orders, stale.select("order_id")).distinct())
+            rows = lines.join(orders, "order_id", "left_semi")
+    customers = materialize(customers)
+    known = materialize(wh.read("dim_product")) if wh.exists("dim_product") else catalog
+    products = materialize(dims.dim_product(known, dims.product_source(with_same("product_id")), latest_load_time(lines)))
+    fact = materialize(facts.with_order_month(facts.build_fact(
+        silver.silver_order_lines(rows), silver.silver_orders(rows), customers, products, dims.dim_date(wh.spark)
+    )))
+    facts.check_fact_grain(fact)
+    # The fact goes first: a run stopped in between finds the old dimensions again and gives the same keys.
+    rewrite_months(wh, "fact_sales_by_month", fact, fact.select("order_id").distinct() if orders is None else orders)
+    wh.replace("dim_product", products)
+    wh.replace("dim_customer", customers)
 
 
 def fact_sales(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
-    wh = warehouse or Warehouse.fresh(spark)
-    return _store_fact(wh, facts.build_fact(**fact_inputs(spark, _lines(spark, src), read_source(spark, src, CATALOG))))
+    return fact_sales_for_run_date(spark, src, None, warehouse)
 
 
 def fact_sales_for_run_date(
@@ -365,40 +384,61 @@ def fact_sales_for_run_date(
 ) -> DataFrame:
     """Daily fact load for orders dated ``run_date`` (every date when None)."""
     wh = warehouse or Warehouse.fresh(spark)
-    rows = facts.build_fact(**fact_inputs(spark, _lines(spark, src), read_source(spark, src, CATALOG)), run_date=run_date)
-    stored = _store_fact(wh, rows)
-    if run_date is None:
-        return stored
-    key = run_date.year * 10000 + run_date.month * 100 + run_date.day
-    return stored.where(F.col("date_key") == key)
+    lines = _lines(spark, src)
+    orders = None if run_date is None else silver.silver_orders(lines).where(F.col("order_date") == F.lit(run_date)).select("order_id")
+    load_fact(wh, lines, read_source(spark, src, CATALOG), orders)
+    stored = wh.read("fact_sales_by_month").drop("order_month")
+    return stored if run_date is None else stored.where(facts.order_day() == F.lit(run_date))
 
 
 def fact_sales_month_partitions(
     spark: SparkSession, src: str, load_ids: list[int] | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the fact partitioned by order month, rewriting only months the given loads touch.
+    """The fact stored by order month, rewriting only months with rows that the given loads change.
 
-    The first run of a warehouse writes every month; with ``load_ids`` (default: the newest
-    load) a second run rewrites only the touched months.
+    The first run of a warehouse writes every month; later ones take ``load_ids`` (default: the newest load).
     """
     wh = warehouse or Warehouse.fresh(spark)
-    lines = _lines(spark, src)
-    rows = facts.with_order_month(facts.build_fact(**fact_inputs(spark, lines, read_source(spark, src, CATALOG))))
-    rows = materialize(rows)
-    facts.check_fact_grain(rows)
-    if not wh.exists("fact_sales_by_month"):
-        wh.replace("fact_sales_by_month", rows)
-    if load_ids is None:
-        load_ids = [lines.agg(F.max("load_id")).collect()[0][0]]
-    write_touched_months(wh, "fact_sales_by_month", rows, lines, load_ids)
+    lines, orders = _lines(spark, src), None
+    if wh.exists("fact_sales_by_month"):
+        newest = [lines.agg(F.max("load_id")).collect()[0][0]] if load_ids is None else load_ids
+        orders = lines.where(F.col("load_id").isin(newest) & F.col("order_id").isNotNull()).select("order_id")
+    load_fact(wh, lines, read_source(spark, src, CATALOG), orders)
     return wh.read("fact_sales_by_month")
 
 
+def sales_mart(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """One flat table of the star schema for reporting tools, replaced in one step."""
+    wh = warehouse or Warehouse.fresh(spark)
+    wh.define(facts.SALES_MART)
+    inputs = stored_inputs(spark, src)
+    totals = inputs["order_lines"] = materialize(silver.order_line_totals(_lines(spark, src)))
+    wh.replace("sales_mart", facts.sales_mart(facts.build_fact(**inputs), totals, inputs["customer_dim"], inputs["product_dim"]))
+    return wh.read("sales_mart")
+
+
+def customer_version_coverage(spark: SparkSession, src: str) -> DataFrame:
+    inputs = stored_inputs(spark, src)
+    return facts.customer_version_coverage(facts.build_fact(**inputs), inputs["customer_dim"])
+
+
+def fact_sales_reference_mode(spark: SparkSession, src: str, run_date: dt.date = dt.date(2027, 1, 9)) -> DataFrame:
+    """The fact over the original two-step customer merge, with both ends of a version included."""
+    lines = _lines(spark, src)
+    inputs = fact_inputs(spark, lines, read_source(spark, src, CATALOG))
+    inputs["customer_dim"] = dims.dim_customer_reference_mode(read_source(spark, src, HISTORY), lines, run_date)
+    return facts.build_fact(**inputs, bounds="closed")
+
+
+def stored_inputs(spark: SparkSession, src: str) -> dict[str, DataFrame]:
+    """The fact build's inputs, with both dimensions computed once so that their keys can be looked up again."""
+    inputs = fact_inputs(spark, _lines(spark, src), read_source(spark, src, CATALOG))
+    return inputs | {name: materialize(inputs[name]) for name in ("customer_dim", "product_dim")}
+
+
 def star_units_by_region_category_year(spark: SparkSession, src: str) -> DataFrame:
     """Units by customer region at order time, category and year, read through the star schema."""
-    inputs = fact_inputs(spark, _lines(spark, src), read_source(spark, src, CATALOG))
-    inputs["customer_dim"] = materialize(inputs["customer_dim"])
-    inputs["product_dim"] = materialize(inputs["product_dim"])
+    inputs = stored_inputs(spark, src)
     fact = facts.build_fact(**inputs)
     return facts.star_units_by_region_category_year(fact, inputs["customer_dim"], inputs["product_dim"], inputs["calendar"])
 
@@ -414,6 +454,50 @@ def unmatched_fact_lines(spark: SparkSession, src: str) -> DataFrame:
     return facts.unmatched_fact_lines(inputs["order_lines"], inputs["orders"], inputs["customer_dim"], inputs["product_dim"])
 
 
+# ---------------------------------------------------------------- tables kept load by load
+
+def upsert_table(wh: Warehouse, name: str, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
+    """Type 1 upsert of ``rows`` into any table of the warehouse, the caller's own included (``Warehouse.define``).
+
+    ``keys`` defaults to the table's. Repeated or NULL keys raise UpsertError and leave the table unchanged.
+    """
+    wh.create(name)
+    wh.replace(name, scd1_upsert(wh.read(name), materialize(rows), keys or wh.spec(name).keys))
+
+
+def customer_month_upsert(
+    spark: SparkSession, src: str, since: dt.datetime = dims.DEFAULT_SINCE, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Keep a monthly summary per customer current: fill it from loads before ``since``, then upsert what later ones change."""
+    wh = warehouse or Warehouse.fresh(spark)
+    wh.define(summaries.CUSTOMER_MONTHS)
+    lines, later = _lines(spark, src), F.col("loaded_at") >= F.lit(since)
+    if not wh.exists("customer_months"):
+        upsert_table(wh, "customer_months", summaries.customer_months(lines.where(~later)))
+    upsert_table(wh, "customer_months", summaries.customer_months(lines, lines.where(later)))
+    return wh.read("customer_months")
+
+
+def dim_product_history(
+    spark: SparkSession, src: str, since: dt.datetime = dims.DEFAULT_SINCE, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Keep renamed and recategorized products as dated versions, starting from the catalog."""
+    wh = warehouse or Warehouse.fresh(spark)
+    wh.define(dims.PRODUCT_HISTORY)
+    if not wh.exists("product_history"):
+        wh.replace("product_history", dims.catalog_versions(read_source(spark, src, CATALOG), since))
+    wh.replace("product_history", dims.product_history(wh.read("product_history"), _lines(spark, src), since))
+    return wh.read("product_history")
+
+
+def reported_units_revisions(spark: SparkSession, src: str) -> DataFrame:
+    return summaries.reported_units_revisions(_lines(spark, src))
+
+
+def resent_workbooks(spark: SparkSession, src: str, share: float = 0.5) -> DataFrame:
+    return summaries.resent_workbooks(_lines(spark, src), workbooks.workbook_rows(read_source(spark, src, CELLS)), share)
+
+
 # ---------------------------------------------------------------- workbooks and tables
 
 def normalize_headers(spark: SparkSession, src: str) -> DataFrame:
@@ -545,7 +629,6 @@ def run_full_load(
     resumed by running again: its loads are not marked processed until the fact is stored.
     On an empty warehouse the result equals the one-shot build, keys included.
     """
-    from starforge.plans.partitions import rewrite_months
     from starforge.streaming.loads import applied, mark_applied
 
     spark = wh.spark

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COPY_KEY = ("file_id", "row_id")
+TIE_COLUMNS = ("order_date", "customer_id", "quantity")
 
 
 def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -21,26 +22,19 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
-def latest_copies(lines: DataFrame, key: Sequence[str] = COPY_KEY, version: str = "load_id") -> DataFrame:
+def latest_copies(
+    lines: DataFrame, key: Sequence[str] = COPY_KEY, version: str = "load_id", ties: Sequence[str] = TIE_COLUMNS,
+) -> DataFrame:
     """Each workbook row once: its copy from the greatest load.
 
     Rows written twice in a load and workbooks landed again by a later load share
-    (file_id, row_id); the copy with the greatest load_id wins and is kept whole.
+    (file_id, row_id); the copy with the greatest load_id wins and is kept whole. Among copies of one
+    load the greatest values of ``ties`` win, in that order, NULL lowest; name all columns to make the
+    choice the same however the rows are laid out.
     """
-    return pick_one(lines, key, [F.col(version).desc()])
+    return pick_one(lines, key, [F.col(c).desc_nulls_last() for c in (version, *ties) if c in lines.columns])
 
 
 def first_copies(lines: DataFrame, key: Sequence[str] = COPY_KEY, version: str = "load_id") -> DataFrame:
     """Each workbook row once: its first arrival (smallest load_id)."""
     return pick_one(lines, key, [F.col(version).asc()])
-
-
-def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, deterministic: ties are broken on the other columns, ascending, NULLs first."""
-    rest = [F.col(c).asc_nulls_first() for c in df.columns if c not in keys]
-    return pick_one(df, keys, rest)
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, tie_break: Sequence[Column | str] = ()) -> DataFrame:
-    """Each key's newest row by ``order``; NULL dates sort last."""
-    return pick_one(df, keys, [F.col(order).desc_nulls_last(), *tie_break])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import open_end
 from starforge.operators.keys import assign_surrogate_keys, max_key
 from starforge.operators.sets import union_all
+from starforge.sources.tables import materialize
 
 
 class UpsertError(ValueError):
@@ -182,72 +183,86 @@ def scd2_history(
     )
 
 
-def open_versions(target: DataFrame, keys: Sequence[str], key_col: str = "customer_key") -> DataFrame:
-    """Each key's open version: its current row with the latest valid_from, then greatest key."""
-    from starforge.operators.dedupe import pick_one
+def mark_open(
+    target: DataFrame, keys: Sequence[str], key_col: str = "customer_key", start: str = "valid_from",
+) -> DataFrame:
+    """Add ``_open``: true for each key's open version, one row at most.
 
-    cur = current_rows(target)
-    for k in keys:
-        cur = cur.where(F.col(k).isNotNull())
-    return pick_one(cur, keys, [F.col("valid_from").desc_nulls_last(), F.col(key_col).desc()])
+    That is its current row with the latest start, then the greatest surrogate key. Rows with a NULL
+    key are never marked.
+    """
+    known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]) & F.coalesce("is_current", F.lit(False))
+    w = Window.partitionBy(*keys).orderBy(known.desc(), F.col(start).desc_nulls_last(), F.col(key_col).desc_nulls_last())
+    return target.withColumn("_open", known & (F.row_number().over(w) == 1))
+
+
+def open_versions(target: DataFrame, keys: Sequence[str], key_col: str = "customer_key", start: str = "valid_from") -> DataFrame:
+    """Each key's open version (see ``mark_open``)."""
+    return mark_open(current_rows(target), keys, key_col, start).where("_open").drop("_open")
 
 
 def scd2_apply(
     target: DataFrame, obs: DataFrame, keys: Sequence[str], tracked: Sequence[str],
-    key_col: str = "customer_key", day: str = "_day", on_late: str = "report",
+    key_col: str = "customer_key", day: str = "_day", on_late: str = "report", start: str = "valid_from",
+    guard: Column | None = None, set_null: Sequence[str] = (), custom: dict[str, Column] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Type 2 upsert of observations into an existing dimension.
+    """Type 2 upsert of observations into any dimension with ``start``, valid_to and is_current.
 
-    Per key in date order, an observation equal to the open state adds nothing; a differing one
-    closes the open version on its day and opens a new version from that day. A key with an
-    observation dated on or before its open version's valid_from is late: it is left unchanged
-    and returned in the second DataFrame (``on_late="raise"`` raises LateDataError instead).
-    New keys get chained versions. New versions get keys above every existing key.
+    Per key in the order of ``day``, an observation equal to the open state adds nothing; a differing
+    one closes the open version on its day and opens a new version from that day. New keys get chained
+    versions, and new versions surrogate keys above every existing one. Only observations for which
+    ``guard`` holds take part. Versions that close get NULL in the ``set_null`` columns, then the
+    ``custom`` values.
 
-    Returns (next state, late keys with their first observation day and open valid_from).
+    An observation dated on or before its key's open version is late. ``on_late`` decides:
+    "report" leaves all of the key unchanged and returns it in the second DataFrame, "raise" raises
+    LateDataError, "skip" ignores just the late observations.
+
+    Returns (next state, late keys with their first observation day and open start).
     """
+    if on_late not in ("report", "raise", "skip"):
+        raise ValueError("on_late must be 'report', 'raise' or 'skip'")
     keys = list(keys)
-    opened = open_versions(target, keys, key_col)
+    if guard is not None:
+        obs = obs.where(guard)
+    obs = materialize(obs)
+    marked = mark_open(target, keys, key_col, start)
+    opened = marked.where("_open")
+    since = opened.select(*keys, F.col(start).alias("open_valid_from"))
     first_obs = obs.groupBy(*keys).agg(F.min(day).alias("first_late_day"))
-    late = (
-        first_obs.join(opened.select(*keys, F.col("valid_from").alias("open_valid_from")), keys)
-        .where(F.col("first_late_day") <= F.col("open_valid_from"))
-    )
-    if on_late == "raise" and late.limit(1).count():
-        raise LateDataError("observations predate the open version: " + str(late.limit(5).collect()))
-    good = obs.join(late.select(*keys), keys, "left_anti")
-    touched_open = opened.join(good.select(*keys).distinct(), keys, "left_semi")
+    late = first_obs.join(since, keys).where(F.col("first_late_day") <= F.col("open_valid_from"))
+    if on_late == "raise" and (found := late.limit(5).collect()):
+        raise LateDataError(f"observations predate the open version: {found}")
+    if on_late == "skip":
+        good = obs.join(since, keys, "left").where(F.col("open_valid_from").isNull() | (F.col(day) > F.col("open_valid_from"))).select(obs.columns)
+    else:
+        good = obs.join(late.select(*keys), keys, "left_anti")
 
-    other = [c for c in target.columns if c not in (*keys, *tracked)]
+    carried = [f for f in obs.schema.fields if f.name in target.columns and f.name not in (*keys, *tracked, day)]
     chain = union_all(
-        touched_open.select(
-            *keys, *tracked, F.col("valid_from").alias(day), F.lit(True).alias("_old"), F.col(key_col).alias("_key")
+        opened.join(good.select(*keys).distinct(), keys, "left_semi").select(
+            *keys, *tracked, F.col(start).alias(day), F.lit(True).alias("_old"), *[F.lit(None).cast(f.dataType).alias(f.name) for f in carried]
         ),
-        good.select(*keys, *tracked, F.col(day), F.lit(False).alias("_old"), F.lit(None).cast("bigint").alias("_key")),
+        good.select(*keys, *tracked, day, F.lit(False).alias("_old"), *[f.name for f in carried]),
     )
     w = Window.partitionBy(*keys).orderBy(F.col(day), F.col("_old").desc())
     kept = chain.withColumn("_same", same_as_previous(tracked, w)).where(~F.col("_same")).drop("_same")
-    kept = kept.withColumn("_next", F.lead(day).over(w))
-
-    closes = kept.where(F.col("_old") & F.col("_next").isNotNull()).select(
-        F.col("_key").alias(key_col), F.col("_next").alias("_close_at")
-    )
-    nxt = target.join(closes, key_col, "left")
-    nxt = nxt.withColumn("valid_to", F.coalesce(F.col("_close_at"), F.col("valid_to"))).withColumn(
-        "is_current", F.when(F.col("_close_at").isNotNull(), F.lit(False)).otherwise(F.col("is_current"))
-    ).drop("_close_at").select(*target.columns)
-
-    fresh = kept.where(~F.col("_old")).join(good.select(*keys, day, *[c for c in good.columns if c in other]), [*keys, day])
-    fresh = (
-        fresh.withColumn("valid_from", F.col(day))
-        .withColumn("order_date", F.col(day))
-        .withColumn("valid_to", F.coalesce(F.col("_next"), open_end()))
-        .withColumn("is_current", F.col("_next").isNull())
-    )
-    start = max_key(target, key_col)
-    fresh = assign_surrogate_keys(fresh, [*[F.col(k).asc() for k in keys], F.col("valid_from").asc()], key_col, start)
-    fresh = fresh.select(*[F.col(c) if c in fresh.columns else F.lit(None).alias(c) for c in target.columns])
-    fresh = fresh.select(*[F.col(f.name).cast(f.dataType) for f in target.schema.fields])
+    kept = materialize(kept.withColumn("_next", F.lead(day).over(w)))
+
+    closes = kept.where(F.col("_old") & F.col("_next").isNotNull()).select(*keys, F.col("_next").alias("_close_at"))
+    updates = {c: F.lit(None) for c in set_null} | {"valid_to": F.col("_close_at"), "is_current": F.lit(False)} | (custom or {})
+    hit = F.col("_open") & F.col("_close_at").isNotNull()
+    nxt = marked.join(closes, keys, "left").select(*[
+        F.when(hit, updates[f.name].cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name) if f.name in updates else F.col(f.name)
+        for f in target.schema.fields
+    ])
+
+    fresh = kept.where(~F.col("_old")).withColumn(start, F.col(day))
+    if "order_date" in target.columns and "order_date" not in fresh.columns:
+        fresh = fresh.withColumn("order_date", F.col(day))
+    fresh = fresh.withColumn("valid_to", F.coalesce(F.col("_next"), open_end())).withColumn("is_current", F.col("_next").isNull())
+    fresh = assign_surrogate_keys(fresh, [*[F.col(k).asc() for k in keys], F.col(start).asc()], key_col, max_key(target, key_col))
+    fresh = fresh.select(*[(F.col(f.name) if f.name in fresh.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.schema.fields])
     return union_all(nxt, fresh), late
 
 
@@ -256,29 +271,17 @@ def scd2_expire(
     close_at: Column, extra: Column | None = None, null_safe: bool = False,
     set_null: Sequence[str] = (), custom: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Update-only merge that closes matched versions.
+    """Update-only merge that closes matched versions of any dimension.
 
     A target row matches when its keys equal a source row's, a tracked column differs, and
     ``extra`` holds (over aliases t and s; default: the target row is current). Matched rows get,
     in order, ``set_null`` columns set to NULL, valid_to = ``close_at`` and is_current = false,
     then ``custom`` assignments; later ones win.
     """
-    keys = list(keys)
-    guard = extra if extra is not None else F.col("t.is_current")
-    cond = change_condition(keys, tracked, guard, null_safe)
-    matched = (
-        target.alias("t").join(source.alias("s"), cond, "left_semi").select(*keys, "customer_key")
-        .withColumn("_hit", F.lit(True))
-    )
-    t = target.join(matched.select("customer_key", "_hit"), "customer_key", "left")
-    hit = F.col("_hit").isNotNull()
-    updates: dict[str, Column] = {c: F.lit(None) for c in set_null}
-    updates.update({"valid_to": close_at, "is_current": F.lit(False)})
-    updates.update(custom or {})
-    cols = []
-    for f in target.schema.fields:
-        if f.name in updates:
-            cols.append(F.when(hit, updates[f.name].cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    return t.select(*cols)
+    cond = change_condition(list(keys), tracked, extra if extra is not None else F.col("t.is_current"), null_safe)
+    t, s = target.alias("t"), source.alias("s")
+    updates = {c: F.lit(None) for c in set_null} | {"valid_to": close_at, "is_current": F.lit(False)} | (custom or {})
+    closed = t.join(s, cond, "left_semi").select(*[
+        updates[f.name].cast(f.dataType).alias(f.name) if f.name in updates else F.col(f.name) for f in target.schema.fields
+    ])
+    return union_all(t.join(s, cond, "left_anti").select(*target.columns), closed)

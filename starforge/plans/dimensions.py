@@ -21,6 +21,7 @@ from starforge.operators.scd import (
     scd2_history, validity_ranges,
 )
 from starforge.operators.sets import union_all
+from starforge.sources.tables import TableSpec
 from starforge.plans.silver import PRODUCT_ATTRS, newest_first, silver_customers, silver_products
 
 TRACKED = ["segment", "country", "region", "state", "city", "postal_code"]
@@ -311,3 +312,24 @@ def product_attribute_changes(catalog: DataFrame, lines: DataFrame, since: dt.da
     return j.where(differs).groupBy("product_key", "product_id", "_c_product_name", *PRODUCT_ATTRS).agg(
         F.count(F.lit(1)).alias("lines")
     ).select("product_key", "product_id", F.col("_c_product_name").alias("catalog_name"), *PRODUCT_ATTRS, "lines")
+
+
+PRODUCT_HISTORY = TableSpec(
+    "product_history", "gold",
+    "product_key bigint, product_id string, product_name string, category string, sub_category string, "
+    "valid_from date, valid_to date, is_current boolean",
+    ("product_key",), "Products as dated versions (type 2).",
+)
+
+
+def catalog_versions(catalog: DataFrame, since: dt.datetime) -> DataFrame:
+    """The product catalog as open versions that start on the day of ``since``."""
+    day = F.lit(since.astimezone(dt.timezone.utc).date())
+    return catalog.select("product_key", "product_id", *PRODUCT_ATTRS, day.alias("valid_from"), open_end().alias("valid_to"), F.lit(True).alias("is_current"))
+
+
+def product_history(versions: DataFrame, lines: DataFrame, since: dt.datetime) -> DataFrame:
+    """Type 2 upsert of the products seen in rows loaded from ``since`` on; late observations add nothing."""
+    rows = lines.where(F.col("loaded_at") >= F.lit(since))
+    obs = observations_per_day(rows, ["product_id"], utc_date("order_date"), PRODUCT_ATTRS)
+    return scd2_apply(versions, obs, ["product_id"], PRODUCT_ATTRS, key_col="product_key", on_late="skip")[0]

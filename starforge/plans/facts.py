@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import CALENDAR_END, CALENDAR_START, calendar_days
 from starforge.operators.lookups import lookup_date_key, lookup_surrogate_key, point_in_time_join
 from starforge.operators.sets import union_all
+from starforge.sources.tables import TableSpec
 
 FACT_COLUMNS = ["order_id", "product_id", "customer_key", "product_key", "date_key", "quantity", "discount"]
 FACT_KEYS = ["order_id", "product_id"]
@@ -155,3 +156,38 @@ def star_units_by_region_category_year(
     return j.groupBy("region", "category", "year").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"), F.count(F.lit(1)).alias("lines")
     )
+
+
+def order_day(date_key: str = "date_key"):
+    """The day that a yyyymmdd calendar key names."""
+    return F.to_date(F.col(date_key).cast("string"), "yyyyMMdd")
+
+
+def customer_version_coverage(fact: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """Per order year, how many fact lines use a customer version opened on the order day, and earlier."""
+    j = fact.join(customer_dim.select("customer_key", "valid_from"), "customer_key").select(order_day().alias("day"), "valid_from")
+    out = j.groupBy(F.year("day").alias("year")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("valid_from") == F.col("day")).alias("same_day_lines")
+    ).withColumn("earlier_lines", F.col("lines") - F.col("same_day_lines"))
+    return out.select("*", *[(F.col(f"{c}_lines") / F.col("lines")).alias(f"{c}_share") for c in ("same_day", "earlier")])
+
+
+SALES_MART = TableSpec(
+    "sales_mart", "gold",
+    "order_id string, product_id string, order_date date, year int, quarter int, month int, customer_id string, segment string, "
+    "country string, region string, state string, city string, product_name string, category string, sub_category string, "
+    "quantity int, discount decimal(5,2), total_amount double",
+    tuple(FACT_KEYS), "The star schema as one flat table, with sales amounts.",
+)
+
+
+def sales_mart(fact: DataFrame, totals: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Every fact row with its day, customer version, product and sales amount (``order_line_totals``)."""
+    day = order_day()
+    j = (
+        fact.withColumns({"order_date": day, "year": F.year(day), "quarter": F.quarter(day), "month": F.month(day)})
+        .join(customer_dim.select("customer_key", "customer_id", "segment", "country", "region", "state", "city"), "customer_key", "left")
+        .join(product_dim.select("product_key", "product_name", "category", "sub_category"), "product_key", "left")
+        .join(totals.select(*FACT_KEYS, "total_amount"), FACT_KEYS, "left")
+    )
+    return j.select(*SALES_MART.columns)

@@ -100,7 +100,7 @@ def quarantine_reasons() -> F.Column:
 
 def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows with reasons) over the latest copy of each workbook row."""
-    c = materialize(latest_copies(lines).withColumn("reasons", quarantine_reasons()))  # both sides see the same copies
+    c = materialize(latest_copies(lines, ties=lines.columns).withColumn("reasons", quarantine_reasons()))  # both sides see the same copies
     clean = c.where(F.size("reasons") == 0).drop("reasons")
     bad = c.where(F.size("reasons") > 0).select("file_id", "row_id", "load_id", "reasons")
     return clean, bad

@@ -333,7 +333,7 @@ def stratified_line_sample(lines: DataFrame, fraction: float = 0.01, seed: int =
     The draw is a hash of (seed, file_id, row_id), so the sample does not depend on partitioning
     and the same seed and input give the same rows.
     """
-    c = latest_copies(lines)
+    c = latest_copies(lines, ties=lines.columns)
     h = F.xxhash64(F.lit(seed), F.col("file_id"), F.col("row_id"))
     u = (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
     return c.where(u < F.lit(fraction))

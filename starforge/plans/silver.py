@@ -48,7 +48,12 @@ def silver_orders(lines: DataFrame) -> DataFrame:
 
 
 def silver_order_lines(lines: DataFrame) -> DataFrame:
-    """Order lines at (order, product) grain from the newest load carrying each pair.
+    """Order lines at (order, product) grain: keys, quantity and discount (see ``order_line_totals``)."""
+    return order_line_totals(lines).drop("total_amount")
+
+
+def order_line_totals(lines: DataFrame) -> DataFrame:
+    """Quantity, discount and sales amount per (order, product), from the newest load carrying each pair.
 
     Each workbook row counts once (its latest copy). quantity is the sum of non-NULL
     quantities; discount is weighted by quantity over rows with both values, in exact decimal
@@ -64,11 +69,12 @@ def silver_order_lines(lines: DataFrame) -> DataFrame:
         F.sum("quantity").alias("_q"),
         F.sum(F.when(both, q * d)).alias("_wd"),
         F.sum(F.when(both, q)).alias("_w"),
+        F.sum("sales").alias("total_amount"),
     )
     discount = F.when(F.col("_w") != 0, F.round(F.col("_wd") / F.col("_w"), 2))
     return agg.select(
         "order_id", "product_id", F.col("_q").cast("int").alias("quantity"),
-        discount.try_cast("decimal(5,2)").alias("discount"),
+        discount.try_cast("decimal(5,2)").alias("discount"), "total_amount",
     )
 
 

@@ -236,6 +236,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._own: dict[str, list[str]] = {}  # by table, parts that this instance wrote
+        self._defined: dict[str, TableSpec] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, base: str | None = None) -> "Warehouse":
@@ -249,8 +250,14 @@ class Warehouse:
             base = f"{checkpoint_dir(spark).rstrip('/')}/starforge"
         return cls(spark, f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:12]}")
 
+    def define(self, spec: TableSpec) -> None:
+        """Make a table of the caller's own known to this warehouse, under its spec's name."""
+        if spec.name in SPECS:
+            raise ValueError(f"{spec.name} is one of the library's tables")
+        self._defined[spec.name] = spec
+
     def spec(self, name: str) -> TableSpec:
-        return SPECS[name]
+        return self._defined.get(name) or SPECS[name]
 
     def path(self, name: str) -> str:
         return f"{self.root}/{self.spec(name).layer}/{name}"
