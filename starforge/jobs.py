@@ -24,7 +24,7 @@ from starforge.operators.sets import union_all
 from starforge.plans import dimensions as dims
 from starforge.plans import facts, quality, reports, silver, summaries
 from starforge.plans.partitions import rewrite_months
-from starforge.sources import workbooks
+from starforge.sources import workbooks, xlsx
 from starforge.sources.tables import Warehouse, materialize, read_source
 
 LINES, HISTORY, CATALOG, CELLS, FILES = "landed_lines", "customer_history", "product_catalog", "sheet_cells", "landed_files"
@@ -294,8 +294,7 @@ def extend_dim_date(spark: SparkSession, src: str, warehouse: Warehouse | None =
 def _upsert_entity(wh: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Upsert entity rows into their stored table; returns the rows, computed once."""
     rows = materialize(rows)
-    wh.create(name)
-    wh.replace(name, scd1_upsert(wh.read(name), rows, wh.spec(name).keys))
+    upsert_table(wh, name, rows)
     return rows
 
 
@@ -462,7 +461,7 @@ def upsert_table(wh: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]
     ``keys`` defaults to the table's. Repeated or NULL keys raise UpsertError and leave the table unchanged.
     """
     wh.create(name)
-    wh.replace(name, scd1_upsert(wh.read(name), materialize(rows), keys or wh.spec(name).keys))
+    wh.replace(name, scd1_upsert(wh.read(name), rows, keys or wh.spec(name).keys))
 
 
 def customer_month_upsert(
@@ -551,6 +550,16 @@ def land_workbooks(
     return land_pending(wh, read_source(spark, src, CELLS), run_time, load_id)
 
 
+def land_workbook_folder(wh: Warehouse, folder: str, load_id: int, loaded_at: dt.datetime) -> DataFrame:
+    """Append every .xlsx file of a shared folder that has not landed to the raw table; return its rows.
+
+    A file's name is its workbook id, as in ``4711.xlsx``. Only files that are not in the raw table are decoded.
+    """
+    wh.create("raw_lines")
+    landed = wh.read("raw_lines").select("file_id").distinct()
+    return land_pending(wh, xlsx.numbered_workbook_cells(wh.spark, folder, landed), loaded_at, load_id)
+
+
 def compact_table(wh: Warehouse, name: str, target_file_bytes: int = 128 * 1024 * 1024, cluster_by: str | None = "order_date") -> DataFrame:
     """Rewrite a table into files near ``target_file_bytes``, optionally clustered by a column.
 
@@ -598,22 +607,30 @@ def create_warehouse_tables(
     )
 
 
+def _seed(wh: Warehouse, spark: SparkSession, src: str) -> None:
+    """Start a new warehouse from the landed lines and the product catalog."""
+    if not wh.exists("raw_lines"):
+        wh.append("raw_lines", _lines(spark, src))
+    if not wh.exists("dim_product"):
+        wh.replace("dim_product", read_source(spark, src, CATALOG))
+
+
 def full_warehouse_load(spark: SparkSession, src: str, warehouse: Warehouse | None = None, run_time: dt.datetime | None = None) -> DataFrame:
     """Land pending workbooks, refresh entities, calendar and dimensions, then upsert the fact.
 
     Every step is idempotent, so a stopped run is resumed by running again.
     """
     wh = warehouse or Warehouse.fresh(spark)
-    if not wh.exists("raw_lines"):
-        wh.append("raw_lines", _lines(spark, src))
-    if not wh.exists("dim_product"):
-        wh.replace("dim_product", read_source(spark, src, CATALOG))
+    _seed(wh, spark, src)
     return run_full_load(
         wh, read_source(spark, src, CELLS), run_time or dt.datetime.now(dt.timezone.utc), read_source(spark, src, FILES)
     )
 
 
 
+FULL_LOAD = "full_load"  # name under which the full load records the loads it has processed
+
+
 def run_full_load(
     wh: Warehouse, cells: DataFrame, run_time: dt.datetime, arrivals: DataFrame | None = None
 ) -> DataFrame:
@@ -629,74 +646,119 @@ def run_full_load(
     resumed by running again: its loads are not marked processed until the fact is stored.
     On an empty warehouse the result equals the one-shot build, keys included.
     """
-    from starforge.streaming.loads import applied, mark_applied
-
-    spark = wh.spark
     land_pending(wh, cells, run_time, arrivals=arrivals if arrivals is not None else cells.select("file_id").distinct()
                  .withColumn("landed_at", F.lit(None).cast("timestamp")))
+    wh.create("applied_loads")
+    done = wh.read("applied_loads").where(F.col("stream") == FULL_LOAD)
     raw = wh.read("raw_lines")
-    done = applied(wh, "full_load")
-    todo = [r[0] for r in raw.select("load_id").distinct().collect() if r[0] not in done]
-    if not todo and wh.exists("fact_sales_by_month"):
-        return wh.read("fact_sales_by_month").drop("order_month")
-    new_rows = raw.where(F.col("load_id").isin(todo))
-    first_run = not done and not wh.exists("fact_sales_by_month")
+    todo = materialize(raw.select("load_id").distinct().join(done, "load_id", "left_anti"))
+    if not wh.exists("fact_sales_by_month"):
+        refresh_tables(wh, raw, None, run_time)
+    elif not todo.isEmpty():
+        refresh_tables(wh, raw, raw.join(todo, "load_id", "left_semi"), run_time)
+    wh.append("applied_loads", todo.select(F.lit(FULL_LOAD).alias("stream"), "load_id", F.current_timestamp().alias("applied_at")))
+    return wh.read("fact_sales_by_month").drop("order_month")
 
+
+def refresh_tables(wh: Warehouse, raw: DataFrame, touched: DataFrame | None, run_time: dt.datetime) -> None:
+    """Make entities, calendar, dimensions and fact agree with the raw rows for all keys of ``touched`` rows.
+
+    ``touched`` None refreshes everything. A touched key without raw rows disappears, except from the
+    product dimension. Running it again after a stop gives the same tables and keys.
+    """
     def rows_of(key: str) -> tuple[DataFrame, DataFrame | None]:
-        """Raw rows of the keys the new loads carry (all rows on a first run)."""
-        if first_run:
+        if touched is None:
             return raw, None
-        keys = materialize(new_rows.where(F.col(key).isNotNull()).select(key).distinct())
+        keys = materialize(touched.where(F.col(key).isNotNull()).select(key).distinct())
         return raw.join(keys, key, "left_semi"), keys
 
+    def refresh(name: str, rows: DataFrame, keys: DataFrame | None) -> None:
+        if keys is not None:
+            rows = union_all(wh.read(name).join(keys, keys.columns, "left_anti"), rows.join(keys, keys.columns, "left_semi"))
+        wh.replace(name, rows)
+
     order_rows, t_orders = rows_of("order_id")
-    product_rows, _ = rows_of("product_id")
-    customer_rows, _ = rows_of("customer_id")
-    _upsert_entity(wh, "products", silver.silver_products(product_rows, run_time))
-    _upsert_entity(wh, "orders", silver.silver_orders(order_rows))
-    _upsert_entity(wh, "order_lines", silver.silver_order_lines(order_rows))
-    _upsert_entity(wh, "customers", silver.silver_customers(customer_rows))
+    product_rows, t_products = rows_of("product_id")
+    customer_rows, t_customers = rows_of("customer_id")
+    copies = order_rows  # with the newer copies of their workbook rows, which may name another order
+    if touched is not None:
+        copies = raw.join(order_rows.select("file_id", "row_id").distinct(), ["file_id", "row_id"], "left_semi")
+    refresh("products", silver.silver_products(product_rows, run_time), t_products)
+    refresh("orders", silver.silver_orders(order_rows), t_orders)
+    refresh("order_lines", silver.silver_order_lines(copies), t_orders)
+    refresh("customers", silver.silver_customers(customer_rows), t_customers)
 
     if not wh.exists("dim_date"):
-        wh.append("dim_date", dims.dim_date(spark))
+        wh.append("dim_date", dims.dim_date(wh.spark))
     cal_end = wh.read("dim_date").agg(F.max("date")).collect()[0][0] or CALENDAR_END
-    latest = dims.latest_order_day(new_rows)
-    wh.append("dim_date", dims.extend_dim_date(spark, latest, cal_end))
-    cal_end = max(cal_end, latest or cal_end)
+    latest = dims.latest_order_day(raw if touched is None else touched)
+    if latest and latest > cal_end:
+        wh.append("dim_date", dims.extend_dim_date(wh.spark, latest, cal_end))
+        cal_end = latest
 
     wh.replace("dim_product", dims.dim_product(wh.read("dim_product"), dims.product_source(product_rows), run_time))
 
     wh.create("dim_customer")
-    old_dim = materialize(wh.read("dim_customer"))
+    old_dim = wh.read("dim_customer")
     versions = materialize(dims.rekey_versions(old_dim, dims.customer_versions(customer_rows)))
-    new_dim = materialize(dims.replace_customers(old_dim, versions))
+    replaced = versions.select("customer_id").distinct() if t_customers is None else t_customers
+    new_dim = materialize(union_all(old_dim.join(replaced, "customer_id", "left_anti"), versions))
 
     # The fact is stored before the dimension: a run stopped in between finds the old dimension, and so
     # the same changed customers and keys, when it is run again.
-    orders, order_lines = wh.read("orders"), wh.read("order_lines")
-    if first_run:
-        rows = facts.build_fact(order_lines, orders, new_dim, wh.read("dim_product"),
-                                wh.read("dim_date"), (CALENDAR_START, cal_end))
-        rows = materialize(facts.with_order_month(rows))
-        facts.check_fact_grain(rows)
-        wh.replace("fact_sales_by_month", rows)
-    else:
+    orders, order_lines, affected = wh.read("orders"), wh.read("order_lines"), None
+    if touched is not None:
         changed = dims.changed_from(old_dim, versions)
-        maybe = orders.join(changed.select("customer_id"), "customer_id", "left_semi")
-        by_customer = maybe.join(changed, "customer_id").where(F.col("order_date") >= F.col("changed_from")).select("order_id")
+        by_customer = orders.join(changed, "customer_id").where(F.col("order_date") >= F.col("changed_from")).select("order_id")
         affected = materialize(union_all(t_orders, by_customer).distinct())
-        rows = facts.build_fact(
-            order_lines.join(affected, "order_id", "left_semi"), orders.join(affected, "order_id", "left_semi"),
-            new_dim, wh.read("dim_product"), wh.read("dim_date"), (CALENDAR_START, cal_end),
-        )
-        rows = materialize(facts.with_order_month(rows))
-        facts.check_fact_grain(rows)
+        orders, order_lines = (t.join(affected, "order_id", "left_semi") for t in (orders, order_lines))
+    rows = facts.build_fact(order_lines, orders, new_dim, wh.read("dim_product"), wh.read("dim_date"), (CALENDAR_START, cal_end))
+    rows = materialize(facts.with_order_month(rows))
+    facts.check_fact_grain(rows)
+    if affected is None:
+        wh.replace("fact_sales_by_month", rows)
+    else:
         rewrite_months(wh, "fact_sales_by_month", rows, affected)
     wh.replace("dim_customer", new_dim)
-    mark_applied(wh, "full_load", todo)
+
+
+def undo_load(spark: SparkSession, src: str, load_id: int | None = None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Take back a load (default: the newest) and return the fact as if it had never run.
+
+    A warehouse without a fact is first filled from the landed lines, the load included.
+    """
+    wh = warehouse or Warehouse.fresh(spark)
+    _seed(wh, spark, src)
+    run_time = latest_load_time(wh.read("raw_lines")) or dt.datetime.now(dt.timezone.utc)
+    if not wh.exists("fact_sales_by_month"):
+        refresh_tables(wh, wh.read("raw_lines"), None, run_time)
+    if load_id is None:
+        load_id = wh.read("raw_lines").agg(F.max("load_id")).collect()[0][0]
+    remove_load(wh, load_id, read_source(spark, src, CATALOG), run_time)
     return wh.read("fact_sales_by_month").drop("order_month")
 
 
+def remove_load(wh: Warehouse, load_id: int, catalog: DataFrame, run_time: dt.datetime) -> None:
+    """Remove a load's rows and restore every table for the keys they and their other copies carry.
+
+    ``catalog`` holds the products that were there before any load. The raw rows go last, so a stopped
+    removal is finished by running it again.
+    """
+    raw = wh.read("raw_lines")
+    gone = F.coalesce(F.col("load_id") == load_id, F.lit(False))
+    rest, removed = raw.where(~gone), raw.where(gone)
+    if removed.isEmpty():
+        return
+    touched = materialize(raw.join(removed.select("file_id", "row_id").distinct(), ["file_id", "row_id"], "left_semi"))
+    unseen = materialize(touched.select("product_id").distinct().join(rest, "product_id", "left_anti"))
+    known = wh.read("dim_product").join(unseen, "product_id", "left_anti")
+    wh.replace("dim_product", union_all(known, wh.conform("dim_product", catalog.join(unseen, "product_id", "left_semi"))))
+    refresh_tables(wh, rest, touched, run_time)
+    wh.create("applied_loads")
+    wh.replace("applied_loads", wh.read("applied_loads").where((F.col("stream") != FULL_LOAD) | (F.col("load_id") != load_id)))
+    wh.replace("raw_lines", rest)
+
+
 # ---------------------------------------------------------------- models
 
 def return_risk_scores(spark: SparkSession, src: str) -> DataFrame:

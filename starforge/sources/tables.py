@@ -282,7 +282,14 @@ class Warehouse:
         entries = self.entries(name)
         if not entries:
             return self.spark.createDataFrame([], spec.schema)
-        found = self.spark.read.schema(spec.schema).option("basePath", data).parquet(*(f"{data}/{e}" for e in entries))
+        parts: dict[str, set[str]] = {}
+        for part, _, inner in (e.partition("/") for e in entries):
+            parts.setdefault(part, set()).add(inner)
+        paths = []
+        for part, inner in parts.items():  # a part that is wholly in use is listed as one folder
+            whole = inner == {""} or inner == set(list_dirs(self.spark, f"{data}/{part}"))
+            paths += [f"{data}/{part}"] if whole else [f"{data}/{part}/{i}" for i in sorted(inner)]
+        found = self.spark.read.schema(spec.schema).option("basePath", data).parquet(*paths)
         return found.select(*spec.columns)
 
     def size(self, name: str) -> int:
@@ -294,8 +301,11 @@ class Warehouse:
         part = f"part={uuid.uuid4().hex}"
         folder = f"{self.path(name)}/data/{part}"
         partition_by = self.spec(name).partition_by
-        writer = self.conform(name, df).write
-        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(folder)
+        df = self.conform(name, df)
+        if partition_by:  # few files a partition; adaptive execution splits large ones
+            df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
+        else:
+            df.write.parquet(folder)
         self._own.setdefault(name, []).append(part)
         return [f"{part}/{d}" for d in list_dirs(self.spark, folder)] if partition_by else [part]
 

@@ -102,14 +102,21 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     names = ["path", "sheet_name", "sheet_index", "row_num", "col_num", "cell_ref", "cell_type", "value"]
     types = [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string()]
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            cells = list(decode_workbook(path, content))
+        for path, content in zip(batch.column("path"), batch.column("content")):  # one file in memory at a time
+            cells = list(decode_workbook(path.as_py(), content.as_py()))
             cols = list(zip(*cells)) if cells else [[] for _ in names]
             yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(cols, types)], names=names)
 
 
+def numbered_workbook_cells(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame:
+    """Cells of the workbooks in ``folder`` named by their id (``4711.xlsx``), without those in ``known`` (file_id)."""
+    raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
+    number = F.regexp_extract("path", r"(\d+)\.xlsx$", 1).try_cast("bigint")
+    new = raw.withColumn("file_id", number).where("file_id IS NOT NULL").join(known, "file_id", "left_anti")
+    cells = new.select("path", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
+    return cells.withColumn("file_id", number).drop("path")
+
+
 def workbook_cells(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
     """Stored cells of every ``*.xlsx`` workbook in ``folder``.
 
