@@ -18,11 +18,6 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_CALENDAR_DAYS = 100_000
 
 
-def join_lines_orders(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
-    """Order lines with their order header."""
-    return lines.join(orders, "order_id", how)
-
-
 def lookup_surrogate_key(fact: DataFrame, dim: DataFrame, keys: Sequence[str], key_col: str, how: str = "inner") -> DataFrame:
     """Attach ``key_col`` from a dimension by business key; unmatched rows drop unless how='left'."""
     return fact.join(dim.select(*keys, key_col), list(keys), how)

@@ -65,11 +65,6 @@ def change_condition(
     return cond
 
 
-def new_keys(source: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Source rows whose key has no current version."""
-    return source.join(current.select(*keys).distinct(), list(keys), "left_anti")
-
-
 def same_as_previous(tracked: Sequence[str], window: Window) -> Column:
     """True when every tracked value equals the previous row's (NULL equals NULL)."""
     if not tracked:
