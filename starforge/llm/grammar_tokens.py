@@ -22,8 +22,9 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -44,6 +45,24 @@ BLOCK_SCHEMA = (
 _TABLE_BITS = 20
 
 
+def _common_words(cut: Callable[[str], list[str]], added: list[str]) -> tuple[re.Pattern, dict[int, str]] | None:
+    """A pattern for letters with marks after them, and the form in which a piece holds each letter.
+
+    Normalizing and splitting take longer than the merges, and most words need neither: their letters
+    are one piece and the marks another. Which characters are such letters and marks is found by trying
+    them. Letters from U+0300 on can change with their neighbours and are left to the tokenizer.
+    """
+    forms = {}
+    for c in map(chr, range(33, 0x300)):
+        found = cut(f"a{c}a")
+        if c.isalpha() and len(found) == 1 and found[0][0] == found[0][-1] == "a":
+            forms[ord(c)] = found[0][1:-1]
+    marks = "".join(m for m in string.punctuation if cut(f"a{m}") == ["a", m] and not any(m in name for name in added))
+    if not forms or not marks or cut("a" + marks) != ["a", marks] or any(name.isalpha() for name in added):
+        return None
+    return re.compile(f"([{''.join(map(chr, forms))}]+)([{re.escape(marks)}]*)"), forms
+
+
 @lru_cache(maxsize=2)
 def token_memo(path: str) -> tuple[Memo, bool]:
     """Ids (as uint32 bytes) by piece of text, and whether texts may be cut at white space first.
@@ -57,23 +76,33 @@ def token_memo(path: str) -> tuple[Memo, bool]:
     tokenizer.no_padding()
 
     normalizer, splitter, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
-    added = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "(?!)")
+    names = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    added = re.compile("|".join(map(re.escape, names)) or "(?!)")
 
     def packed(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     pieces = Memo(lambda piece: packed([t.id for t in model.tokenize(piece)]), 200_000)
 
+    def cut(text: str) -> list[str]:
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        return [p for p, _ in splitter.pre_tokenize_str(text)] if text else []
+
+    common = _common_words(cut, names) if splitter is not None else None
+
     def encoded(piece: bytes) -> bytes:
         text = piece.decode()
+        if common and (found := common[0].fullmatch(text)):
+            word, marks = found.groups()
+            word = pieces[word.translate(common[1])]
+            return word + pieces[marks] if marks else word
         if splitter is None or added.search(text):
             return packed(tokenizer.encode(text, add_special_tokens=False).ids)
-        if normalizer is not None:
-            text = normalizer.normalize_str(text)
-        return b"".join([pieces[p] for p, _ in splitter.pre_tokenize_str(text)]) if text else b""
+        return b"".join([pieces[p] for p in cut(text)])
 
     words = encoded(b" a\n\tb ") == encoded(b"a") + encoded(b"b") and not encoded(b" \t\n\r\x0b\x0c")
-    return Memo(encoded, 400_000 if words else 1), words
+    return Memo(encoded, 800_000 if words else 1), words
 
 
 def encode(texts: list[bytes], path: str, end_id: int) -> list[bytes]:

@@ -18,15 +18,21 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Memo(dict):
-    """A dictionary that computes missing values and starts anew when it holds ``limit`` keys."""
+    """A dictionary that computes missing values and holds at most ``limit`` keys.
+
+    When half of them are new, the older half goes, but for keys used again since.
+    """
 
     def __init__(self, compute: Callable, limit: int = 500_000):
         super().__init__()
-        self.compute, self.limit = compute, limit
+        self.compute, self.half, self.older = compute, max(1, limit // 2), {}
 
     def __missing__(self, key):
-        value = self.compute(key)
-        if len(self) >= self.limit:
+        value = self.older.pop(key, None)
+        if value is None:
+            value = self.compute(key)
+        if len(self) >= self.half:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value

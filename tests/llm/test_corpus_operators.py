@@ -85,6 +85,18 @@ def test_token_blocks_round_trip(docs, rows, name):
     assert sorted(found) == sorted(want)
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoding_equals_the_library(name):
+    """Made-up strings of letters, marks, combining signs and parts of special tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    library, draw = Tokenizer.from_file(path), random.Random(3)
+    alphabet = [chr(c) for c in range(33, 0x300)] + list("'.,;!stdrevlmAB $%<|>\n") * 20 + ["\u0301", "\u03a3", "<|endoftext|>", "\u00a0", "\ufb01", "\u4e2d"]
+    for _ in range(20_000):
+        text = "".join(draw.choices(alphabet, k=draw.randrange(9)))
+        found = np.frombuffer(grammar_tokens.encode([text.encode()], path, 1)[0], "<u4").tolist()
+        assert found == [*library.encode(text, add_special_tokens=False).ids, 1], text
+
+
 def test_grammar_replaces_repeated_pairs():
     ids = np.array([7] * 1000 + [1, 2, 3] * 500, np.uint32)
     base, rules, symbols = grammar_tokens.compress(ids)
