@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from starforge.llm.texts import find_words, ints, join_texts, run_starts, slices, window_hash
 
 _RUN = 3  # words in a minimiser
-_SHORT = 12  # bytes of three words below which they come last
+_SHORT = 10  # bytes of three words, without white space, below which they come last
 _LONGEST = 64  # windows in one packed string
 _GROUP_SCHEMA = "bucket int, packed binary, doc bigint, row int, start int, stop int"
 _NAMES = ["bucket", "packed", "doc", "row", "start", "stop"]
@@ -60,7 +60,7 @@ def _pack(width: int, buckets: int):
                 continue
             joined = joined.translate(_ONE_LINE)
             runs = window_hash(h, _RUN)
-            common = stops[_RUN - 1 :] - begins[: len(runs)] < _SHORT
+            common = np.convolve(stops - begins, np.ones(_RUN, np.int64), "valid") < _SHORT
             least = _sliding_min(runs >> np.uint64(1) | common.astype(np.uint64) << np.uint64(63), width - _RUN + 1)
             first = np.concatenate([[0], ends[:-1]])
             doc = np.repeat(np.arange(len(ends)), ends - first)

@@ -124,6 +124,16 @@ def test_repeated_windows(docs, rows):
     assert ordered(repeated_windows.remove_repeated_windows(docs, width).collect()) == ordered(want)
 
 
+def test_repeated_windows_with_other_white_space(spark):
+    """Made-up passages of just one window, each repeated with wider gaps."""
+    draw = random.Random(4)
+    passages = [["".join(draw.choices("abcdefgh", k=draw.randint(1, 6))) for _ in range(13)] for _ in range(200)]
+    gaps = ["  ", "\r\n", "\n\n\n"]
+    rows = [(i, " ".join(p)) for i, p in enumerate(passages)] + [(200 + i, gaps[i % 3].join(p)) for i, p in enumerate(passages)]
+    found = repeated_windows.remove_repeated_windows(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in found} == {i: 13 * (i >= 200) for i in range(400)}
+
+
 @pytest.mark.parametrize("part_windows", [1_000_000, 10])
 def test_benchmark_overlap(spark, docs, rows, part_windows):
     passage = next(t for d, t, *_ in rows if d == 4)
