@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import CALENDAR_END, CALENDAR_START, calendar_days
 from starforge.operators.lookups import lookup_date_key, lookup_surrogate_key, point_in_time_join
-from starforge.operators.sets import union_all
 from starforge.sources.tables import TableSpec
 
 FACT_COLUMNS = ["order_id", "product_id", "customer_key", "product_key", "date_key", "quantity", "discount"]
@@ -104,39 +103,6 @@ def fact_units_reconciliation(order_lines: DataFrame, orders: DataFrame, fact: D
     return out.withColumn("dropped_units", F.col("line_units") - F.col("fact_units"))
 
 
-def build_fact_latest_version(
-    order_lines: DataFrame, orders: DataFrame, customer_dim: DataFrame, product_dim: DataFrame,
-    calendar: DataFrame, calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
-) -> DataFrame:
-    """As build_fact, for a customer dimension that may overlap or leave gaps.
-
-    When several versions contain the order day, the one with the latest valid_from (then the
-    greatest key) is used. A line whose customer has versions but none containing the day takes
-    the nearest version instead: the latest starting on or before the day, else the earliest.
-    Only those unmatched lines are joined to all versions of their customer.
-    """
-    from starforge.operators.dedupe import pick_one
-
-    headers = orders.select("order_id", "order_date", "customer_id").where(
-        F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()
-    )
-    j = order_lines.join(headers, "order_id")
-    matched = point_in_time_join(j, customer_dim, ["customer_id"], "order_date", ["customer_key", "valid_from"])
-    matched = pick_one(matched, FACT_KEYS, [F.col("valid_from").desc(), F.col("customer_key").desc()])
-    rest = j.join(matched.select(*FACT_KEYS), FACT_KEYS, "left_anti")
-    versions = customer_dim.select(
-        F.col("customer_id").alias("_cid"), F.col("customer_key"), F.col("valid_from")
-    )
-    near = rest.join(versions, rest["customer_id"] == versions["_cid"]).drop("_cid")
-    before = F.col("valid_from") <= F.col("order_date")
-    near = pick_one(near, FACT_KEYS, [before.desc(), F.when(before, F.col("valid_from")).desc_nulls_last(),
-                                      F.col("valid_from").asc(), F.col("customer_key").desc()])
-    j = union_all(matched, near.select(*matched.columns))
-    j = lookup_surrogate_key(j, product_dim.where(F.col("product_id").isNotNull()), ["product_id"], "product_key")
-    j = lookup_date_key(j, calendar, "order_date", calendar_days(*calendar_range))
-    return j.select(*FACT_COLUMNS)
-
-
 def star_units_by_region_category_year(
     fact: DataFrame, customer_dim: DataFrame, product_dim: DataFrame, calendar: DataFrame,
     calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),

@@ -115,6 +115,34 @@ def test_stream_fact_matches_batch_fact(spark, small, warehouse_base):
     assert _set(streamed, cols) == _set(batch, cols)
 
 
+def test_stream_fact_follows_late_rows(spark, small, warehouse_base):
+    """Made-up orders of one customer, whose last load is dated between the first two."""
+    from starforge.sources.tables import SPECS
+    from starforge.streaming import loads
+
+    def row(schema, **values):
+        return tuple(values.get(name) for name in schema.names)
+
+    raw, dim = SPECS["raw_lines"].schema, SPECS["dim_customer"].schema
+    day = lambda d: dt.datetime(2026, 3, d, 12, tzinfo=dt.timezone.utc)
+    rows = [
+        row(raw, load_id=n, loaded_at=day(25 + n), file_id=n, row_id=1, order_id=f"O{n}", order_date=day(d), customer_id="C", region=region,
+            product_id="P", product_name="Pen", quantity=n)
+        for n, d, region in [(1, 10, "East"), (2, 20, "West"), (3, 15, "West"), (4, 5, "North")]
+    ]
+    spark.createDataFrame(rows, raw).write.parquet(f"{warehouse_base}/in/landed_lines.parquet")
+    history = spark.createDataFrame(
+        [row(dim, customer_key=k, customer_id="C", valid_from=dt.date(2026, 3, d), valid_to=dt.date(9999, 12, 31)) for k, d in [(9, 10), (7, 10), (8, 1)]], dim
+    )
+    wh = Warehouse(spark, f"{warehouse_base}/w")
+    catalog = spark.read.parquet(f"{small}/product_catalog.parquet")
+    fact = loads.stream_fact_upsert(spark, f"{warehouse_base}/in", catalog, history, wh, f"{warehouse_base}/progress")
+    keys = {r["order_id"]: r["customer_key"] for r in fact.collect()}
+    starts = {r["customer_key"]: r["valid_from"].day for r in wh.read("dim_customer").collect()}
+    assert {order: starts[key] for order, key in keys.items()} == {"O1": 10, "O2": 15, "O3": 15, "O4": 5}
+    assert keys["O1"] == 7 and min(keys["O2"], keys["O4"]) > 9
+
+
 def _natural_fact(wh):
     """Fact rows with surrogate keys replaced by the business keys they stand for."""
     f = wh.read("fact_sales_by_month").drop("order_month")
