@@ -27,8 +27,13 @@ from starforge.llm.texts import slices
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 
+def words_only(text: bytes) -> bytes:
+    """The text in lower case with spaces for everything between words."""
+    return text.translate(_WORDS)
+
+
 def words_of(text: bytes) -> list[bytes]:
-    return text.translate(_WORDS).split()
+    return words_only(text).split()
 
 
 def item_windows(text: bytes, width: int) -> set[tuple[bytes, ...]]:

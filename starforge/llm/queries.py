@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import benchmark_overlap, grammar_tokens, merge_counts, near_duplicates as duplicates, pairwise_quality, repeated_windows, restaurant_model, source_mix, url_verdicts as verdicts, vector_links
+from starforge.llm import benchmark_overlap, grammar_tokens, hash_index, lexical_search, merge_counts, near_duplicates as duplicates, pairwise_quality, repeated_windows, restaurant_model, source_mix, url_verdicts as verdicts, vector_links
 from starforge.operators.keys import exclusive_prefix_sum
 from starforge.sources.tables import checkpoint_dir, read_source
 
@@ -101,3 +101,13 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = restaurant_model.fit(docs.where(~restaurant_model.held_out()))
     scored = restaurant_model.score(docs, model)
     return scored.select("doc_id", restaurant_model.held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def document_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its terms."""
+    return lexical_search.ranked_search(read_source(spark, source_dir, "documents"), read_source(spark, source_dir, "benchmark"))
+
+
+def exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents with the same text but for the case of A to Z."""
+    return hash_index.exact_copies(read_source(spark, source_dir, "documents"))
