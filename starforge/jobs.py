@@ -15,14 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.functions.dates import CALENDAR_END, CALENDAR_START, utc_date
+from starforge.functions.dates import CALENDAR_END, utc_date
 from starforge.operators.dedupe import latest_copies
 from starforge.operators.keys import assign_surrogate_keys
 from starforge.operators.lookups import point_in_time_join
-from starforge.operators.scd import scd1_upsert
+from starforge.operators.scd import check_upsert_source, scd1_upsert
 from starforge.operators.sets import union_all
 from starforge.plans import dimensions as dims
-from starforge.plans import facts, quality, reports, silver, summaries
+from starforge.plans import facts, quality, reports, silver, summaries, upkeep
 from starforge.plans.partitions import rewrite_months
 from starforge.sources import workbooks, xlsx
 from starforge.sources.tables import Warehouse, materialize, read_source
@@ -344,6 +344,17 @@ def load_fact(
     next customer dimension; without it the history of the orders' customers is rebuilt, and stored orders
     whose customer version changed are rebuilt too. Only the order months of rebuilt rows are rewritten.
     """
+    stamp = latest_load_time(lines)
+    if orders is None and customers is None and not wh.exists("dim_customer"):
+        known = wh.read("dim_product") if wh.exists("dim_product") else catalog
+        wh.replace("dim_product", dims.dim_product(known, dims.product_source(lines), stamp))
+        wh.replace("dim_customer", dims.dim_customer_rebuild(lines))
+        fact = facts.build_fact(
+            silver.silver_order_lines(lines), silver.silver_orders(lines), wh.read("dim_customer"), wh.read("dim_product"), dims.dim_date(wh.spark)
+        )
+        wh.replace("fact_sales_by_month", facts.with_order_month(fact), facts.check_fact_grain)
+        return
+
     old = materialize(wh.read("dim_customer")) if wh.exists("dim_customer") else None
     if orders is not None:
         orders = materialize(orders.distinct())
@@ -363,10 +374,9 @@ def load_fact(
             rows = lines.join(orders, "order_id", "left_semi")
     customers = materialize(customers)
     known = materialize(wh.read("dim_product")) if wh.exists("dim_product") else catalog
-    products = materialize(dims.dim_product(known, dims.product_source(with_same("product_id")), latest_load_time(lines)))
-    fact = materialize(facts.with_order_month(facts.build_fact(
-        silver.silver_order_lines(rows), silver.silver_orders(rows), customers, products, dims.dim_date(wh.spark)
-    )))
+    products = materialize(dims.dim_product(known, dims.product_source(with_same("product_id")), stamp))
+    order_lines = silver.silver_order_lines(lines) if orders is None else upkeep.order_lines_of(lines, orders).drop("total_amount", "load_id")
+    fact = materialize(facts.with_order_month(facts.build_fact(order_lines, silver.silver_orders(rows), customers, products, dims.dim_date(wh.spark))))
     facts.check_fact_grain(fact)
     # The fact goes first: a run stopped in between finds the old dimensions again and gives the same keys.
     rewrite_months(wh, "fact_sales_by_month", fact, fact.select("order_id").distinct() if orders is None else orders)
@@ -401,7 +411,8 @@ def fact_sales_month_partitions(
     lines, orders = _lines(spark, src), None
     if wh.exists("fact_sales_by_month"):
         newest = [lines.agg(F.max("load_id")).collect()[0][0]] if load_ids is None else load_ids
-        orders = lines.where(F.col("load_id").isin(newest) & F.col("order_id").isNotNull()).select("order_id")
+        changed = upkeep.all_copies(lines, lines.where(F.col("load_id").isin(newest)))  # a replaced copy may name another order
+        orders = changed.where(F.col("order_id").isNotNull()).select("order_id")
     load_fact(wh, lines, read_source(spark, src, CATALOG), orders)
     return wh.read("fact_sales_by_month")
 
@@ -459,9 +470,15 @@ def upsert_table(wh: Warehouse, name: str, rows: DataFrame, keys: Sequence[str]
     """Type 1 upsert of ``rows`` into any table of the warehouse, the caller's own included (``Warehouse.define``).
 
     ``keys`` defaults to the table's. Repeated or NULL keys raise UpsertError and leave the table unchanged.
+    In a table with ``bucket_by`` only the buckets of the rows' keys are rewritten, if those columns are among the keys.
     """
     wh.create(name)
-    wh.replace(name, scd1_upsert(wh.read(name), rows, keys or wh.spec(name).keys))
+    keys = list(keys or wh.spec(name).keys)
+    check_upsert_source(rows, keys)
+    if set(wh.spec(name).bucket_by) <= set(keys):
+        wh.rewrite(name, rows, lambda stored: scd1_upsert(stored, rows, keys, check=False))
+    else:
+        wh.replace(name, scd1_upsert(wh.read_state(name), rows, keys, check=False))
 
 
 def customer_month_upsert(
@@ -636,92 +653,22 @@ def run_full_load(
 ) -> DataFrame:
     """The whole load over a warehouse whose raw table and product dimension exist.
 
-    Each pending workbook lands as its own load, in landing order (``arrivals``: file_id,
-    landed_at). Work is limited to what new loads touch. Loads not yet processed by a complete run are found
-    in ``applied_loads``; entity rows are recomputed only for the keys their rows carry; the
-    customer history is rebuilt only for their customers, keeping the key of every version that
-    survives (new versions get keys above the largest); fact rows are rebuilt only for affected
-    orders (orders in the loads, and orders of customers whose history changed dated on or after
-    the change), and only the order months holding such rows are rewritten. A stopped run is
-    resumed by running again: its loads are not marked processed until the fact is stored.
-    On an empty warehouse the result equals the one-shot build, keys included.
+    Each pending workbook lands as its own load, in landing order (``arrivals``: file_id, landed_at). Loads
+    that no complete run has processed are found in ``applied_loads`` and brought into all tables together
+    (see ``starforge.plans.upkeep``). A stopped run is resumed by running again: its loads are not marked
+    processed until the fact is stored. On an empty warehouse the result equals the one-shot build, keys included.
     """
     land_pending(wh, cells, run_time, arrivals=arrivals if arrivals is not None else cells.select("file_id").distinct()
                  .withColumn("landed_at", F.lit(None).cast("timestamp")))
     wh.create("applied_loads")
     done = wh.read("applied_loads").where(F.col("stream") == FULL_LOAD)
-    raw = wh.read("raw_lines")
-    todo = materialize(raw.select("load_id").distinct().join(done, "load_id", "left_anti"))
-    if not wh.exists("fact_sales_by_month"):
-        refresh_tables(wh, raw, None, run_time)
-    elif not todo.isEmpty():
-        refresh_tables(wh, raw, raw.join(todo, "load_id", "left_semi"), run_time)
-    wh.append("applied_loads", todo.select(F.lit(FULL_LOAD).alias("stream"), "load_id", F.current_timestamp().alias("applied_at")))
+    todo = materialize(wh.read("raw_lines").select("load_id").distinct().join(done, "load_id", "left_anti"))
+    if not todo.isEmpty():
+        upkeep.add_loads(wh, todo, run_time)
+        wh.append("applied_loads", todo.select(F.lit(FULL_LOAD).alias("stream"), "load_id", F.current_timestamp().alias("applied_at")))
     return wh.read("fact_sales_by_month").drop("order_month")
 
 
-def refresh_tables(wh: Warehouse, raw: DataFrame, touched: DataFrame | None, run_time: dt.datetime) -> None:
-    """Make entities, calendar, dimensions and fact agree with the raw rows for all keys of ``touched`` rows.
-
-    ``touched`` None refreshes everything. A touched key without raw rows disappears, except from the
-    product dimension. Running it again after a stop gives the same tables and keys.
-    """
-    def rows_of(key: str) -> tuple[DataFrame, DataFrame | None]:
-        if touched is None:
-            return raw, None
-        keys = materialize(touched.where(F.col(key).isNotNull()).select(key).distinct())
-        return raw.join(keys, key, "left_semi"), keys
-
-    def refresh(name: str, rows: DataFrame, keys: DataFrame | None) -> None:
-        if keys is not None:
-            rows = union_all(wh.read(name).join(keys, keys.columns, "left_anti"), rows.join(keys, keys.columns, "left_semi"))
-        wh.replace(name, rows)
-
-    order_rows, t_orders = rows_of("order_id")
-    product_rows, t_products = rows_of("product_id")
-    customer_rows, t_customers = rows_of("customer_id")
-    copies = order_rows  # with the newer copies of their workbook rows, which may name another order
-    if touched is not None:
-        copies = raw.join(order_rows.select("file_id", "row_id").distinct(), ["file_id", "row_id"], "left_semi")
-    refresh("products", silver.silver_products(product_rows, run_time), t_products)
-    refresh("orders", silver.silver_orders(order_rows), t_orders)
-    refresh("order_lines", silver.silver_order_lines(copies), t_orders)
-    refresh("customers", silver.silver_customers(customer_rows), t_customers)
-
-    if not wh.exists("dim_date"):
-        wh.append("dim_date", dims.dim_date(wh.spark))
-    cal_end = wh.read("dim_date").agg(F.max("date")).collect()[0][0] or CALENDAR_END
-    latest = dims.latest_order_day(raw if touched is None else touched)
-    if latest and latest > cal_end:
-        wh.append("dim_date", dims.extend_dim_date(wh.spark, latest, cal_end))
-        cal_end = latest
-
-    wh.replace("dim_product", dims.dim_product(wh.read("dim_product"), dims.product_source(product_rows), run_time))
-
-    wh.create("dim_customer")
-    old_dim = wh.read("dim_customer")
-    versions = materialize(dims.rekey_versions(old_dim, dims.customer_versions(customer_rows)))
-    replaced = versions.select("customer_id").distinct() if t_customers is None else t_customers
-    new_dim = materialize(union_all(old_dim.join(replaced, "customer_id", "left_anti"), versions))
-
-    # The fact is stored before the dimension: a run stopped in between finds the old dimension, and so
-    # the same changed customers and keys, when it is run again.
-    orders, order_lines, affected = wh.read("orders"), wh.read("order_lines"), None
-    if touched is not None:
-        changed = dims.changed_from(old_dim, versions)
-        by_customer = orders.join(changed, "customer_id").where(F.col("order_date") >= F.col("changed_from")).select("order_id")
-        affected = materialize(union_all(t_orders, by_customer).distinct())
-        orders, order_lines = (t.join(affected, "order_id", "left_semi") for t in (orders, order_lines))
-    rows = facts.build_fact(order_lines, orders, new_dim, wh.read("dim_product"), wh.read("dim_date"), (CALENDAR_START, cal_end))
-    rows = materialize(facts.with_order_month(rows))
-    facts.check_fact_grain(rows)
-    if affected is None:
-        wh.replace("fact_sales_by_month", rows)
-    else:
-        rewrite_months(wh, "fact_sales_by_month", rows, affected)
-    wh.replace("dim_customer", new_dim)
-
-
 def undo_load(spark: SparkSession, src: str, load_id: int | None = None, warehouse: Warehouse | None = None) -> DataFrame:
     """Take back a load (default: the newest) and return the fact as if it had never run.
 
@@ -731,7 +678,7 @@ def undo_load(spark: SparkSession, src: str, load_id: int | None = None, warehou
     _seed(wh, spark, src)
     run_time = latest_load_time(wh.read("raw_lines")) or dt.datetime.now(dt.timezone.utc)
     if not wh.exists("fact_sales_by_month"):
-        refresh_tables(wh, wh.read("raw_lines"), None, run_time)
+        upkeep.add_loads(wh, materialize(wh.read("raw_lines").select("load_id").distinct()), run_time)
     if load_id is None:
         load_id = wh.read("raw_lines").agg(F.max("load_id")).collect()[0][0]
     remove_load(wh, load_id, read_source(spark, src, CATALOG), run_time)
@@ -749,11 +696,11 @@ def remove_load(wh: Warehouse, load_id: int, catalog: DataFrame, run_time: dt.da
     rest, removed = raw.where(~gone), raw.where(gone)
     if removed.isEmpty():
         return
-    touched = materialize(raw.join(removed.select("file_id", "row_id").distinct(), ["file_id", "row_id"], "left_semi"))
+    touched = materialize(upkeep.all_copies(raw, removed))
     unseen = materialize(touched.select("product_id").distinct().join(rest, "product_id", "left_anti"))
     known = wh.read("dim_product").join(unseen, "product_id", "left_anti")
     wh.replace("dim_product", union_all(known, wh.conform("dim_product", catalog.join(unseen, "product_id", "left_semi"))))
-    refresh_tables(wh, rest, touched, run_time)
+    upkeep.remove_rows(wh, rest, touched, run_time)
     wh.create("applied_loads")
     wh.replace("applied_loads", wh.read("applied_loads").where((F.col("stream") != FULL_LOAD) | (F.col("load_id") != load_id)))
     wh.replace("raw_lines", rest)

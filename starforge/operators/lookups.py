@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Calendars up to this many days (about 270 years) are broadcast.
 MAX_BROADCAST_CALENDAR_DAYS = 100_000
+# Years that a point-in-time join tells apart.
+SPREAD_YEARS = (2010, 2030)
 
 
 def lookup_surrogate_key(fact: DataFrame, dim: DataFrame, keys: Sequence[str], key_col: str, how: str = "inner") -> DataFrame:
@@ -23,20 +25,26 @@ def lookup_surrogate_key(fact: DataFrame, dim: DataFrame, keys: Sequence[str], k
     return fact.join(dim.select(*keys, key_col), list(keys), how)
 
 
+def _year(day: str) -> Column:
+    """The day's year; the first and last of ``SPREAD_YEARS`` also stand for all years beyond."""
+    return F.greatest(F.lit(SPREAD_YEARS[0]), F.least(F.year(day), F.lit(SPREAD_YEARS[1])))
+
+
 def point_in_time_join(
     fact: DataFrame, dim: DataFrame, keys: Sequence[str], at: str, columns: Sequence[str],
     bounds: str = "half_open", how: str = "inner",
 ) -> DataFrame:
     """Attach the dimension version in force at ``fact[at]``.
 
-    Equi-join on the keys with a range residual, so it stays a hash or sort-merge join.
-    'half_open' matches valid_from <= at < valid_to; 'closed' matches valid_from <= at <= valid_to.
+    'half_open' matches valid_from <= at < valid_to; 'closed' matches valid_from <= at <= valid_to. Each
+    version is listed under every year it covers and the year joins the key. A row so meets only the versions
+    of its year, and a key with a third of all rows is spread over as many tasks as it has years.
     """
     if bounds not in ("half_open", "closed"):
         raise ValueError("bounds must be 'half_open' or 'closed'")
-    d = dim.select(*[F.col(k).alias(f"_d_{k}") for k in keys], "valid_from", "valid_to",
-                   *[F.col(c).alias(f"_d_{c}") for c in columns])
-    eq = reduce(lambda a, b: a & b, [fact[k] == d[f"_d_{k}"] for k in keys])
+    d = dim.select(*[F.col(k).alias(f"_d_{k}") for k in keys], "valid_from", "valid_to", *[F.col(c).alias(f"_d_{c}") for c in columns],
+                   F.explode(F.sequence(_year("valid_from"), _year("valid_to"))).alias("_year"))
+    eq = reduce(lambda a, b: a & b, [fact[k] == d[f"_d_{k}"] for k in keys], _year(at) == F.col("_year"))
     upper = (F.col(at) < F.col("valid_to")) if bounds == "half_open" else (F.col(at) <= F.col("valid_to"))
     cond = eq & (F.col("valid_from") <= F.col(at)) & upper
     out = fact.join(d, cond, how)

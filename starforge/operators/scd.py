@@ -8,11 +8,13 @@ version.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.functions.dates import open_end
 from starforge.operators.keys import assign_surrogate_keys, max_key
@@ -261,6 +263,81 @@ def scd2_apply(
     return union_all(nxt, fresh), late
 
 
+def _fold_loads(keys: list[str], tracked: list[str], load: str, day: str, start: str):
+    """Fold each key's observations, sorted by load and day, into its open version."""
+    def same(a: dict, b: dict) -> bool:
+        return all(a[c] == b[c] for c in tracked)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = opened = current = None  # ``current`` is the load being read, and whether it comes late
+        out: list[dict] = []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if [row[k] for k in keys] != key:
+                    if opened:
+                        out.append(opened)
+                    key, opened, current = [row[k] for k in keys], None, None
+                if row["_old"]:
+                    opened = row | {"_next": None, "_late": False}
+                    continue
+                if current is None or current[0] != row[load]:  # a load's first row has its first day
+                    late = opened is not None and row[day] <= opened[start]
+                    current = (row[load], late)
+                    if late:
+                        out.append(row | {"_next": opened[start], "_late": True})
+                if current[1] or opened and same(opened, row):
+                    continue
+                if opened:
+                    out.append(opened | {"_next": row[day]})
+                opened = row | {start: row[day], "_next": None, "_late": False}
+            if out:
+                yield pa.RecordBatch.from_pylist(out, schema=batch.schema.append(pa.field("_next", pa.date32())).append(pa.field("_late", pa.bool_())))
+                out = []
+            schema = batch.schema
+        if opened:
+            yield pa.RecordBatch.from_pylist([opened], schema=schema.append(pa.field("_next", pa.date32())).append(pa.field("_late", pa.bool_())))
+
+    return run
+
+
+def scd2_apply_loads(
+    target: DataFrame, obs: DataFrame, keys: Sequence[str], tracked: Sequence[str], load: str = "load_id",
+    key_col: str = "customer_key", day: str = "_day", start: str = "valid_from", highest: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The state after ``scd2_apply`` with each load's observations in turn, in one pass.
+
+    ``obs`` has one row per load, key and day. A key's observations are read once, in the order of load and
+    day, while only its open version is held, so a key with a third of all rows needs no more memory. A load
+    that has a key on or before the start of its open version is late for this key and ignored. ``highest`` is
+    the greatest surrogate key where ``target`` is only a part of the dimension.
+
+    Returns (next state, late keys per load with their first observation day and open start).
+    """
+    keys, tracked = list(keys), list(tracked)
+    marked = materialize(mark_open(target, keys, key_col, start))
+    carried = [c for c in obs.columns if c in target.columns and c not in (*keys, *tracked)]
+    columns = [*keys, *tracked, *carried]
+    opened = marked.where("_open").select(*columns, start, key_col, F.lit(None).cast(obs.schema[load].dataType).alias(load), F.col(start).alias(day), F.lit(True).alias("_old"))
+    seen = obs.select(*columns, F.lit(None).cast("date").alias(start), F.lit(None).cast("bigint").alias(key_col), load, day, F.lit(False).alias("_old"))
+    rows = union_all(opened, seen)
+    schema = T.StructType([*rows.schema.fields, T.StructField("_next", T.DateType()), T.StructField("_late", T.BooleanType())])
+    folded = materialize(
+        rows.repartition(*keys).sortWithinPartitions(*keys, F.col("_old").desc(), load, day).mapInArrow(_fold_loads(keys, tracked, load, day, start), schema)
+    )
+
+    closes = folded.where("_old AND NOT _late AND _next IS NOT NULL").select(key_col, F.col("_next").alias("_close_at"))
+    hit = F.col("_open") & F.col("_close_at").isNotNull()
+    updates = {"valid_to": F.when(hit, F.col("_close_at")).otherwise(F.col("valid_to")), "is_current": ~hit & F.col("is_current")}
+    kept = marked.join(closes, key_col, "left").select(*[updates.get(c, F.col(c)).alias(c) for c in target.columns])
+    fresh = folded.where("NOT _old AND NOT _late").drop(key_col).withColumns({
+        "order_date": F.col(start), "valid_to": F.coalesce("_next", open_end()), "is_current": F.col("_next").isNull(),
+    })
+    after = max_key(target, key_col) if highest is None else highest
+    fresh = assign_surrogate_keys(fresh, [F.col(c).asc() for c in (load, *keys, start)], key_col, after)
+    late = folded.where("_late").select(load, *keys, F.col(day).alias("first_late_day"), F.col("_next").alias("open_valid_from"))
+    return union_all(kept, fresh.select(*target.columns)), late
+
+
 def scd2_expire(
     target: DataFrame, source: DataFrame, keys: Sequence[str], tracked: Sequence[str] | None,
     close_at: Column, extra: Column | None = None, null_safe: bool = False,

@@ -65,12 +65,13 @@ def product_source(lines: DataFrame) -> DataFrame:
     return silver_products(lines).drop("updated_at")
 
 
-def dim_product(target: DataFrame, source: DataFrame, updated_at: dt.datetime | None) -> DataFrame:
+def dim_product(target: DataFrame, source: DataFrame, updated_at: dt.datetime | None, highest: int | None = None) -> DataFrame:
     """Type 1 upsert of product attributes into the product dimension.
 
     Matched rows keep their key and take the source's attributes (even NULLs) with
     updated_at = ``updated_at``; unmatched target rows are unchanged; new product ids get keys
-    above every existing key, numbered in product_id byte order.
+    above every existing key, numbered in product_id byte order. ``highest`` is that key where ``target``
+    is only a part of the dimension.
     """
     u = F.lit(updated_at).cast("timestamp")
     s = source.select("product_id", *[F.col(c).alias(f"_s_{c}") for c in PRODUCT_ATTRS]).withColumn("_hit", F.lit(True))
@@ -82,7 +83,7 @@ def dim_product(target: DataFrame, source: DataFrame, updated_at: dt.datetime |
         F.when(hit, u).otherwise(F.col("updated_at")).alias("updated_at"),
     )
     fresh = source.join(target.select("product_id").where(F.col("product_id").isNotNull()), "product_id", "left_anti")
-    fresh = assign_surrogate_keys(fresh, [F.col("product_id").asc()], "product_key", max_key(target, "product_key"))
+    fresh = assign_surrogate_keys(fresh, [F.col("product_id").asc()], "product_key", max_key(target, "product_key") if highest is None else highest)
     fresh = fresh.select("product_key", "product_id", *PRODUCT_ATTRS, u.alias("updated_at"))
     return union_all(updated, fresh)
 
@@ -107,10 +108,19 @@ def customer_observations(lines: DataFrame, since: dt.datetime | None = None) ->
     )
 
 
+def customer_load_observations(lines: DataFrame) -> DataFrame:
+    """One observation per load, customer and UTC order day."""
+    return observations_per_day(lines, ["load_id", *CUSTOMER_KEYS], utc_date("order_date"), ["customer_name", *TRACKED], prefer=newest_first())
+
+
 def customer_versions(lines: DataFrame) -> DataFrame:
     """Type 2 versions of every customer from all raw lines, without surrogate keys."""
-    obs = customer_observations(lines)
-    v = collapse_runs(obs, CUSTOMER_KEYS, TRACKED)
+    return versions_of_days(customer_observations(lines))
+
+
+def versions_of_days(days: DataFrame) -> DataFrame:
+    """Type 2 versions from one observation per customer and day (``_day``), without surrogate keys."""
+    v = collapse_runs(days, CUSTOMER_KEYS, TRACKED)
     v = v.withColumn("valid_from", F.col("_day")).withColumn("order_date", F.col("_day")).drop("_day")
     return validity_ranges(v, CUSTOMER_KEYS, "valid_from")
 

@@ -8,6 +8,8 @@ values, which makes every build deterministic.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,11 +18,11 @@ from starforge.functions.dates import utc_date
 from starforge.operators.dedupe import latest_copies, pick_one
 
 
-
 def newest_first() -> list:
     """Row preference among copies: newest load, then latest workbook and row."""
     return [F.col("load_id").desc(), F.col("file_id").desc(), F.col("row_id").desc()]
 
+
 PRODUCT_ATTRS = ["product_name", "category", "sub_category"]
 CUSTOMER_ATTRS = ["customer_name", "segment", "country", "city", "state", "postal_code", "region"]
 
@@ -29,31 +31,74 @@ def _values_asc(cols):
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
+SEEN = ("load_id", "file_id", "row_id")  # the raw row that an entity row was taken from
+
+
+@dataclass(frozen=True)
+class Entity:
+    """Rows taken whole from one raw row each: the latest by ``latest``, then the newest, then smallest values.
+
+    A stored entity keeps the ``SEEN`` columns of its row. Rows of a new load so compete with it directly, and
+    older raw rows need not be read again.
+    """
+
+    keys: tuple[str, ...]
+    rows: Callable[[DataFrame], DataFrame]
+    latest: tuple[str, ...] = ()
+
+    def best(self, rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in (*self.keys, *self.latest, *SEEN, "updated_at")]
+        return pick_one(rows, self.keys, [*[F.col(c).desc_nulls_last() for c in self.latest], *newest_first(), *_values_asc(values)])
+
+    def of(self, lines: DataFrame) -> DataFrame:
+        return self.best(self.rows(lines))
+
+
+def _product_rows(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("product_id").isNotNull()).select("product_id", *PRODUCT_ATTRS, *SEEN)
+
+
+def _order_rows(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("order_id").isNotNull()).select(
+        "order_id", utc_date("order_date").alias("order_date"), utc_date("ship_date").alias("ship_date"),
+        "ship_mode", "returned", "customer_id", F.col("retail_sales_people").alias("sales_person_name"), *SEEN,
+    )
+
+
+def _customer_rows(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("customer_id").isNotNull()).select("customer_id", *CUSTOMER_ATTRS, utc_date("order_date").alias("order_date"), *SEEN)
+
+
+def _customer_day_rows(lines: DataFrame) -> DataFrame:
+    dated = lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    return dated.select("customer_id", utc_date("order_date").alias("day"), *CUSTOMER_ATTRS, *SEEN)
+
+
+ENTITIES = {
+    "products": Entity(("product_id",), _product_rows),
+    "orders": Entity(("order_id",), _order_rows),
+    "customers": Entity(("customer_id",), _customer_rows, ("order_date",)),
+    "customer_days": Entity(("customer_id", "day"), _customer_day_rows),
+}
+
+
 def silver_products(lines: DataFrame, updated_at: dt.datetime | None = None) -> DataFrame:
     """One row per non-NULL product_id with name, category and sub-category from one row."""
-    base = lines.where(F.col("product_id").isNotNull())
-    picked = pick_one(base, ["product_id"], [*newest_first(), *_values_asc(PRODUCT_ATTRS)])
-    return picked.select("product_id", *PRODUCT_ATTRS, F.lit(updated_at).cast("timestamp").alias("updated_at"))
+    return ENTITIES["products"].of(lines).drop(*SEEN).withColumn("updated_at", F.lit(updated_at).cast("timestamp"))
 
 
 def silver_orders(lines: DataFrame) -> DataFrame:
     """One header per non-NULL order_id, all fields from one row; dates are UTC days."""
-    cols = ["order_date", "ship_date", "ship_mode", "returned", "customer_id", "retail_sales_people"]
-    base = lines.where(F.col("order_id").isNotNull())
-    picked = pick_one(base, ["order_id"], [*newest_first(), *_values_asc(cols)])
-    return picked.select(
-        "order_id", utc_date("order_date").alias("order_date"), utc_date("ship_date").alias("ship_date"),
-        "ship_mode", "returned", "customer_id", F.col("retail_sales_people").alias("sales_person_name"),
-    )
+    return ENTITIES["orders"].of(lines).drop(*SEEN)
 
 
 def silver_order_lines(lines: DataFrame) -> DataFrame:
     """Order lines at (order, product) grain: keys, quantity and discount (see ``order_line_totals``)."""
-    return order_line_totals(lines).drop("total_amount")
+    return order_line_totals(lines).drop("total_amount", "load_id")
 
 
 def order_line_totals(lines: DataFrame) -> DataFrame:
-    """Quantity, discount and sales amount per (order, product), from the newest load carrying each pair.
+    """Quantity, discount and sales amount per (order, product), from the newest load (load_id) carrying each pair.
 
     Each workbook row counts once (its latest copy). quantity is the sum of non-NULL
     quantities; discount is weighted by quantity over rows with both values, in exact decimal
@@ -69,12 +114,12 @@ def order_line_totals(lines: DataFrame) -> DataFrame:
         F.sum("quantity").alias("_q"),
         F.sum(F.when(both, q * d)).alias("_wd"),
         F.sum(F.when(both, q)).alias("_w"),
-        F.sum("sales").alias("total_amount"),
+        F.sum("sales").alias("total_amount"), F.max("load_id").alias("load_id"),
     )
     discount = F.when(F.col("_w") != 0, F.round(F.col("_wd") / F.col("_w"), 2))
     return agg.select(
         "order_id", "product_id", F.col("_q").cast("int").alias("quantity"),
-        discount.try_cast("decimal(5,2)").alias("discount"), "total_amount",
+        discount.try_cast("decimal(5,2)").alias("discount"), "total_amount", "load_id",
     )
 
 
@@ -83,6 +128,4 @@ def silver_customers(lines: DataFrame) -> DataFrame:
 
     Ids compare exactly (a trailing blank makes another id); names are kept as written.
     """
-    base = lines.where(F.col("customer_id").isNotNull()).withColumn("_day", utc_date("order_date"))
-    picked = pick_one(base, ["customer_id"], [F.col("_day").desc_nulls_last(), *newest_first(), *_values_asc(CUSTOMER_ATTRS)])
-    return picked.select("customer_id", *CUSTOMER_ATTRS, F.col("_day").alias("order_date"))
+    return ENTITIES["customers"].of(lines).drop(*SEEN)

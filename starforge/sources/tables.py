@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +78,10 @@ class TableSpec:
     comment: str = ""
     partition_by: tuple[str, ...] = ()
     properties: dict = field(default_factory=dict)
+    bucket_by: tuple[str, ...] = ()  # upserts rewrite only the hash buckets of the keys they touch
+    buckets: int = 16  # part of the table's definition: changing it needs a new table
+    state: str = ""  # columns that only the library's own updates read
+    known_as: str = ""  # name in the catalog, if another one
 
     @property
     def schema(self) -> T.StructType:
@@ -86,49 +91,61 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        return schema_of(f"{self.ddl}, {self.state}") if self.state else self.schema
+
+    @property
+    def folders_by(self) -> tuple[str, ...]:
+        return (BUCKET,) if self.bucket_by else self.partition_by
 
+
+BUCKET = "key_bucket"
+_SEEN = "load_id bigint, file_id bigint, row_id bigint"  # the raw row that an entity row was taken from
 _FILE_PROPS = {"starforge.target_file_bytes": str(128 * 1024 * 1024)}
 
 SPECS: dict[str, TableSpec] = {
     s.name: s
     for s in [
         TableSpec("raw_lines", "bronze", RAW_LINES_DDL, ("file_id", "row_id"),
-                  "Raw order lines, append-only; one row per workbook row per load.", (), _FILE_PROPS),
+                  "Raw order lines, append-only; one row per workbook row per load.", (), _FILE_PROPS, known_as="sales"),
         TableSpec("products", "silver",
                   "product_id string, product_name string, category string, sub_category string, "
                   "updated_at timestamp", ("product_id",),
-                  "Products entity: one row per product id, latest attributes.", (), _FILE_PROPS),
+                  "Products entity: one row per product id, latest attributes.", (), _FILE_PROPS, ("product_id",), state=_SEEN),
         TableSpec("orders", "silver",
                   "order_id string, order_date date, ship_date date, ship_mode string, "
                   "returned string, customer_id string, sales_person_name string", ("order_id",),
-                  "Order headers: one row per order id.", (), _FILE_PROPS),
+                  "Order headers: one row per order id.", (), _FILE_PROPS, ("order_id",), state=_SEEN),
         TableSpec("order_lines", "silver",
                   "order_id string, product_id string, quantity int, discount decimal(5,2)",
                   ("order_id", "product_id"),
                   "Order lines at (order, product) grain from the newest load carrying the pair.",
-                  (), _FILE_PROPS),
+                  (), _FILE_PROPS, ("order_id",), state="load_id bigint"),
         TableSpec("customers", "silver",
                   "customer_id string, customer_name string, segment string, country string, "
                   "city string, state string, postal_code string, region string, order_date date",
                   ("customer_id",),
                   "Customers entity: attributes as of each customer's latest order date.", (),
-                  _FILE_PROPS),
+                  _FILE_PROPS, ("customer_id",), state=_SEEN),
+        TableSpec("customer_days", "silver",
+                  "customer_id string, day date, customer_name string, segment string, country string, "
+                  "region string, state string, city string, postal_code string", ("customer_id", "day"),
+                  "Each customer's attributes on every day with an order: what the versions are made of.", (),
+                  _FILE_PROPS, ("customer_id",), state=_SEEN),
         TableSpec("dim_customer", "gold", CUSTOMER_DIM_DDL, ("customer_id", "valid_from"),
                   "Customer dimension, type 2: half-open [valid_from, valid_to) versions.", (),
-                  _FILE_PROPS),
+                  _FILE_PROPS, ("customer_id",)),
         TableSpec("dim_product", "gold", PRODUCT_DIM_DDL, ("product_id",),
-                  "Product dimension, type 1, with surrogate keys.", (), _FILE_PROPS),
+                  "Product dimension, type 1, with surrogate keys.", (), _FILE_PROPS, ("product_id",)),
         TableSpec("dim_date", "gold",
                   "date date, date_key int, year int, month int, day int, week int, quarter int, "
                   "day_of_week int, is_weekend int", ("date",),
                   "Calendar: one row per day; day_of_week 1 = Sunday; ISO week.", (), _FILE_PROPS),
-        TableSpec("fact_sales", "gold", FACT_DDL, ("order_id", "product_id"),
-                  "Sales fact at (order, product) grain with dimension surrogate keys.", (),
-                  _FILE_PROPS),
         TableSpec("fact_sales_by_month", "gold", FACT_DDL + ", order_month date",
                   ("order_id", "product_id"),
-                  "Sales fact partitioned by the first day of the order month.", ("order_month",),
-                  _FILE_PROPS),
+                  "Sales fact at (order, product) grain, partitioned by the first day of the order month.", ("order_month",),
+                  _FILE_PROPS, known_as="fact_sales"),
         TableSpec("late_customers", "gold",
                   "customer_id string, first_late_day date, open_valid_from date, reported_at timestamp",
                   ("customer_id",),
@@ -229,7 +246,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 class Warehouse:
     """Parquet tables under one root folder: ``<root>/<layer>/<table>``.
 
-    A table's files lie in ``data/part=<id>``, its commit records in ``_commits``.
+    A table's files lie in ``data/part=<id>``, its commit records in ``_commits``. Tables with ``bucket_by``
+    keep the rows of each hash bucket in a folder of their own.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -277,11 +295,18 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The newest committed state; a later commit doesn't change what this DataFrame reads."""
+        return self._open(name, self.entries(name)).select(*self.spec(name).columns)
+
+    def read_state(self, name: str) -> DataFrame:
+        """Like ``read``, with the columns that only updates need."""
+        return self._open(name, self.entries(name))
+
+    def _open(self, name: str, entries: list[str]) -> DataFrame:
+        """The rows of some of the table's folders, with the columns that only updates read."""
         spec = self.spec(name)
         data = f"{self.path(name)}/data"
-        entries = self.entries(name)
         if not entries:
-            return self.spark.createDataFrame([], spec.schema)
+            return self.spark.createDataFrame([], spec.stored_schema)
         parts: dict[str, set[str]] = {}
         for part, _, inner in (e.partition("/") for e in entries):
             parts.setdefault(part, set()).add(inner)
@@ -289,8 +314,8 @@ class Warehouse:
         for part, inner in parts.items():  # a part that is wholly in use is listed as one folder
             whole = inner == {""} or inner == set(list_dirs(self.spark, f"{data}/{part}"))
             paths += [f"{data}/{part}"] if whole else [f"{data}/{part}/{i}" for i in sorted(inner)]
-        found = self.spark.read.schema(spec.schema).option("basePath", data).parquet(*paths)
-        return found.select(*spec.columns)
+        found = self.spark.read.schema(spec.stored_schema).option("basePath", data).parquet(*paths)
+        return found.select(*spec.stored_schema.names)
 
     def size(self, name: str) -> int:
         """Bytes of the newest state."""
@@ -300,8 +325,10 @@ class Warehouse:
         """Write rows to a new part and return its folders; no reader sees them yet."""
         part = f"part={uuid.uuid4().hex}"
         folder = f"{self.path(name)}/data/{part}"
-        partition_by = self.spec(name).partition_by
+        partition_by = self.spec(name).folders_by
         df = self.conform(name, df)
+        if self.spec(name).bucket_by:
+            df = df.withColumn(BUCKET, self._bucket(name))
         if partition_by:  # few files a partition; adaptive execution splits large ones
             df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
         else:
@@ -309,6 +336,10 @@ class Warehouse:
         self._own.setdefault(name, []).append(part)
         return [f"{part}/{d}" for d in list_dirs(self.spark, folder)] if partition_by else [part]
 
+    def _bucket(self, name: str) -> Column:
+        spec = self.spec(name)
+        return F.pmod(F.xxhash64(*[F.col(k).cast(spec.schema[k].dataType) for k in spec.bucket_by]), F.lit(spec.buckets)).cast("int")
+
     def _commit(self, name: str, entries: list[str]) -> None:
         """Make the folders the table's state, in one step."""
         commits = self._commits(name)
@@ -321,6 +352,8 @@ class Warehouse:
         for part in [p for p in self._own.get(name, []) if p not in needed]:
             delete_path(self.spark, f"{self.path(name)}/data/{part}")
             self._own[name].remove(part)
+        if self._catalog_table(name):
+            self._publish(name, entries)
 
     def conform(self, name: str, df: DataFrame) -> DataFrame:
         """Cast and order columns as the spec says; missing columns become NULL."""
@@ -328,7 +361,7 @@ class Warehouse:
         cols = set(df.columns)
         return df.select(*[
             (F.col(f.name) if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in spec.schema.fields
+            for f in spec.stored_schema.fields
         ])
 
     def create(self, name: str) -> bool:
@@ -343,9 +376,30 @@ class Warehouse:
         new = self._write(name, df)
         self._commit(name, [*self.entries(name), *new])
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Store df as the table's new content. ``df`` may read the table itself."""
-        self._commit(name, self._write(name, df))
+    def replace(self, name: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
+        """Store df as the table's new content. ``df`` may read the table itself.
+
+        ``check`` gets the written rows before any reader sees them, and raises to keep the old state.
+        """
+        new = self._write(name, df)
+        if check:
+            check(self._open(name, new))
+        self._commit(name, new)
+
+    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the buckets that hold the given keys by ``change`` of their rows, in one step.
+
+        ``keys`` has the columns that the table is bucketed by, repeats allowed. ``change`` also gets the
+        columns that only updates read; it may add and drop rows of these keys. All other buckets keep their
+        files. A table without buckets, or without rows, is replaced whole.
+        """
+        entries, spec = self.entries(name), self.spec(name)
+        if not entries or not spec.bucket_by:
+            return self.replace(name, change(self._open(name, entries)))
+        touched = {f"{BUCKET}={r[0]}" for r in keys.select(self._bucket(name)).distinct().collect()}
+        if touched:
+            stored = self._open(name, [e for e in entries if e.partition("/")[2] in touched])
+            self.replace_partitions(name, change(stored), sorted(touched))
 
     def replace_partitions(self, name: str, df: DataFrame, partitions: list[str]) -> None:
         """Replace whole partitions (``column=value``) by the rows of ``df``, which must be theirs.
@@ -357,28 +411,60 @@ class Warehouse:
         self._commit(name, [*(e for e in self.entries(name) if e.partition("/")[2] not in gone), *new])
 
     def register(self, name: str, database: str | None = None) -> bool:
-        """Describe the table in the session catalog, with its comment and properties.
+        """Make the table readable by name, as in ``spark.table("gold.dim_customer")``.
 
-        The entry is for looking up columns and meaning; current rows come from ``read``. Leaves an
-        existing entry untouched; returns True if it was created.
+        The database defaults to the table's layer. The name follows every later write of any ``Warehouse``
+        on this root. Returns False if it did already; a name that another root has is taken over.
         """
-        spec = self.spec(name)
         self.create(name)
-        db = database or spec.layer
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-        if self.spark.catalog.tableExists(f"{db}.{name}"):
+        database = database or self.spec(name).layer
+        if self._catalog_table(name, database):
             return False
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
-        props = ", ".join(f"'{k}' = '{v}'" for k, v in spec.properties.items())
-        part = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
-        comment = spec.comment.replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS `{db}`.`{name}` ({cols}) USING parquet {part} "
-            f"COMMENT '{comment}' LOCATION '{self.path(name)}/_catalog'"
-            + (f" TBLPROPERTIES ({props})" if props else "")
-        )
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        write_text(self.spark, f"{self.path(name)}/_names/{uuid.uuid4().hex}", database)
+        self._publish(name, self.entries(name))
         return True
 
+    def _databases(self, name: str) -> set[str]:
+        folder = f"{self.path(name)}/_names"
+        return {read_text(self.spark, f"{folder}/{f}") for f in list_files(self.spark, folder)}
+
+    def _catalog_table(self, name: str, database: str | None = None) -> dict[str, str]:
+        """By database, the catalog table behind the name, where the name stands for this root's table."""
+        found = {}
+        for db in self._databases(name) & ({database} if database else self._databases(name)):
+            view = f"`{db}`.`{self.spec(name).known_as or name}`"
+            if self.spark.catalog.tableExists(view):
+                props = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {view}").collect()}
+                if props.get("starforge.path") == self.path(name):
+                    found[db] = props["starforge.table"]
+        return found
+
+    def _publish(self, name: str, entries: list[str]) -> None:
+        """Let the table's names show the given folders.
+
+        They become partitions of a new catalog table. The name is a view, which moves to that table in one
+        step; dropping the old one drops no files.
+        """
+        spec, old = self.spec(name), self._catalog_table(name)
+        columns = {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in spec.stored_schema.fields} | {BUCKET: f"{BUCKET} int"}
+        inner = [c for c in columns if c not in spec.folders_by and c != BUCKET]
+        by = ["part", *spec.folders_by]
+        ddl = ", ".join([*(columns[c] for c in inner), "part string", *(columns[c] for c in spec.folders_by)])
+        comment = spec.comment.replace("'", "\\'")
+        for db in self._databases(name):
+            table, view = f"`{db}`.`{name}__{uuid.uuid4().hex}`", f"`{db}`.`{spec.known_as or name}`"
+            self.spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet PARTITIONED BY ({', '.join(by)}) LOCATION '{self.path(name)}/data'")
+            for at in range(0, len(entries), 500):
+                parts = [", ".join(f"{k}='{v}'" for k, v in (p.split("=", 1) for p in e.split("/"))) for e in entries[at : at + 500]]
+                places = " ".join(f"PARTITION ({p}) LOCATION '{self.path(name)}/data/{e}'" for p, e in zip(parts, entries[at : at + 500]))
+                self.spark.sql(f"ALTER TABLE {table} ADD {places}")
+            properties = spec.properties | {"starforge.path": self.path(name), "starforge.table": table}
+            props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{comment}' TBLPROPERTIES ({props}) AS SELECT {', '.join(f'`{c}`' for c in spec.columns)} FROM {table}")
+            if db in old:
+                self.spark.sql(f"DROP TABLE IF EXISTS {old[db]}")
+
 
 def path_size(spark: SparkSession, path: str) -> int:
     """Bytes stored under a path."""
