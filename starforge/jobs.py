@@ -12,19 +12,19 @@ import datetime as dt
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import CALENDAR_END, utc_date
 from starforge.operators.dedupe import latest_copies
-from starforge.operators.keys import assign_surrogate_keys
+from starforge.operators.keys import assign_surrogate_keys, global_row_number
 from starforge.operators.lookups import point_in_time_join
 from starforge.operators.scd import check_upsert_source, scd1_upsert
 from starforge.operators.sets import union_all
 from starforge.plans import dimensions as dims
 from starforge.plans import facts, quality, reports, silver, summaries, upkeep
 from starforge.plans.partitions import rewrite_months
-from starforge.sources import workbooks, xlsx
+from starforge.sources import any_workbooks, workbooks, xlsx
 from starforge.sources.tables import Warehouse, materialize, read_source
 
 LINES, HISTORY, CATALOG, CELLS, FILES = "landed_lines", "customer_history", "product_catalog", "sheet_cells", "landed_files"
@@ -279,7 +279,7 @@ def dim_product(spark: SparkSession, src: str, updated_at: dt.datetime | None =
 def extend_dim_date(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append calendar days up to the latest order day in the raw lines and pending workbooks."""
     wh = warehouse or Warehouse.fresh(spark)
-    if not wh.exists("dim_date"):
+    if not wh.entries("dim_date"):
         wh.append("dim_date", dims.dim_date(spark))
     decoded = workbooks.workbook_rows(read_source(spark, src, CELLS))
     latest = dims.latest_order_day(_lines(spark, src), decoded)
@@ -534,7 +534,7 @@ def land_pending(
     (file_id, landed_at) each workbook becomes its own load, numbered in landing order, so the
     newest-load rules pick the same rows however the pending workbooks are split across runs.
     A workbook is landed once: rerunning after a complete or interrupted run lands only what is
-    still missing.
+    still missing. Values that don't fit their column's type land as NULL and go to ``rejected_values``.
     """
     wh.create("raw_lines")
     raw = wh.read("raw_lines")
@@ -549,6 +549,9 @@ def land_pending(
             files, [F.col("landed_at").asc_nulls_last(), F.col("file_id").asc()], "load_id", base - 1
         ).select("file_id", "load_id")
         ids = materialize(ids)
+    wh.create("rejected_values")
+    noted = wh.read("rejected_values").select("file_id").distinct()  # by a run that was stopped before its rows landed
+    wh.append("rejected_values", workbooks.rejected_values(pending).join(noted, "file_id", "left_anti"))
     wh.append("raw_lines", workbooks.rows_to_land(pending, ids, run_time))
     if isinstance(ids, int):
         return wh.read("raw_lines").where(F.col("load_id") == ids)
@@ -594,6 +597,45 @@ def compact_table(wh: Warehouse, name: str, target_file_bytes: int = 128 * 1024
     return wh.read(name)
 
 
+def land_any_workbooks(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Land every workbook of the stored cells with all columns it has, and return the landed table's cells."""
+    wh = warehouse or Warehouse.fresh(spark)
+    any_workbooks.land_any_workbooks(wh, read_source(spark, src, CELLS))
+    return any_workbooks.any_workbook_cells(wh)
+
+
+def cluster_table(wh: Warehouse, name: str, first: str, second: str, files: int = 64) -> DataFrame:
+    """Rewrite a table so that filters on either of two columns need only a small share of its files.
+
+    The rows are cut into slabs of equal size by ``first``, and each slab into files by ``second``. A value of
+    ``first`` so lies in the files of one slab or two, one of ``second`` in about one file of each slab.
+    Returns one row per file: its name, its rows, and the smallest and largest value of both columns.
+    """
+    slabs = max(1, round(math.sqrt(files)))
+    cuts = slabs * max(1, round(files / slabs))
+    rows = wh.read_state(name)
+    total = rows.count()
+
+    def part(parts: int) -> Column:
+        return F.floor((F.col("_at") - 1) * parts / F.lit(max(total, 1))).cast("int")
+
+    by_first = global_row_number(rows, [first, second], "_at").withColumn("_slab", part(slabs)).drop("_at")
+    by_second = global_row_number(by_first, ["_slab", second, first], "_at").withColumn("_file", part(cuts))
+    wh.replace(name, by_second.repartitionById(cuts, F.col("_file")))
+    return wh.read(name).groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), *[f(c).alias(f"{n}_{c}") for c in (first, second) for n, f in (("first", F.min), ("last", F.max))]
+    )
+
+
+def cluster_fact_sales(spark: SparkSession, src: str, files: int = 64, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the fact as one table clustered by day and order, and list its files."""
+    wh = warehouse or Warehouse.fresh(spark)
+    wh.define(facts.CLUSTERED_FACT)
+    if not wh.exists("fact_sales_clustered"):
+        wh.replace("fact_sales_clustered", facts.build_fact(**fact_inputs(spark, _lines(spark, src), read_source(spark, src, CATALOG))), facts.check_fact_grain)
+    return cluster_table(wh, "fact_sales_clustered", "date_key", "order_id", files)
+
+
 def compact_landed_lines(spark: SparkSession, src: str, target_file_bytes: int = 128 * 1024 * 1024, warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or Warehouse.fresh(spark)
     if not wh.exists("raw_lines"):
@@ -601,15 +643,43 @@ def compact_landed_lines(spark: SparkSession, src: str, target_file_bytes: int =
     return compact_table(wh, "raw_lines", target_file_bytes)
 
 
+NAMED_TABLES = {
+    "bronze.sales": "raw_lines", "silver.products": "products", "silver.orders": "orders", "silver.order_lines": "order_lines",
+    "silver.customers": "customers", "gold.dim_product": "dim_product", "gold.dim_date": "dim_date", "gold.dim_customer": "dim_customer",
+    "gold.fact_sales": "fact_sales_by_month",
+}
+
+
+def warehouse_tables_by_name(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rows that plain SQL finds under each table's name before and after the pending workbooks land.
+
+    Of the customer dimension the current versions count. The fact has a name too but is not listed.
+    """
+    wh = warehouse or Warehouse.fresh(spark)
+    _seed(wh, spark, src)
+    for table in NAMED_TABLES.values():
+        wh.register(table)
+    cells, arrivals, run_time = read_source(spark, src, CELLS), read_source(spark, src, FILES), dt.datetime.now(dt.timezone.utc)
+
+    def load(cells: DataFrame) -> list[int]:
+        run_full_load(wh, cells, run_time, arrivals)
+        return [
+            spark.sql(f"SELECT count(*) FROM {name}{' WHERE is_current' if name == 'gold.dim_customer' else ''}").first()[0]
+            for name in NAMED_TABLES if name != "gold.fact_sales"
+        ]
+
+    before, after = load(cells.limit(0)), load(cells)
+    return spark.createDataFrame(list(zip(NAMED_TABLES, before, after)), "table_name string, rows_before bigint, rows_after bigint")
+
+
 def create_warehouse_tables(
     spark: SparkSession, src: str, warehouse: Warehouse | None = None, database: str | None = None
 ) -> DataFrame:
     """Create every warehouse table with its fixed schema, comment and properties when absent.
 
-    Folders are created empty with their schema; catalog entries (one database per layer unless
-    ``database`` is given) carry the comment and properties. Existing tables are left untouched.
-    Returns one row per table: name, layer, location, whether the folder and the catalog entry
-    were created, comment and columns.
+    Catalog names (one database per layer unless ``database`` is given) carry the comment and properties,
+    and show every later write. Existing tables are left untouched. Returns one row per table: name, layer,
+    location, whether the table and the name were created, comment and columns.
     """
     from starforge.sources.tables import SPECS
 
@@ -626,9 +696,9 @@ def create_warehouse_tables(
 
 def _seed(wh: Warehouse, spark: SparkSession, src: str) -> None:
     """Start a new warehouse from the landed lines and the product catalog."""
-    if not wh.exists("raw_lines"):
+    if not wh.entries("raw_lines"):
         wh.append("raw_lines", _lines(spark, src))
-    if not wh.exists("dim_product"):
+    if not wh.entries("dim_product"):
         wh.replace("dim_product", read_source(spark, src, CATALOG))
 
 

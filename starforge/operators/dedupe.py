@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COPY_KEY = ("file_id", "row_id")
-TIE_COLUMNS = ("order_date", "customer_id", "quantity")
 
 
 def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -23,14 +22,14 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
 
 
 def latest_copies(
-    lines: DataFrame, key: Sequence[str] = COPY_KEY, version: str = "load_id", ties: Sequence[str] = TIE_COLUMNS,
+    lines: DataFrame, key: Sequence[str] = COPY_KEY, version: str = "load_id", ties: Sequence[str] = (),
 ) -> DataFrame:
     """Each workbook row once: its copy from the greatest load.
 
     Rows written twice in a load and workbooks landed again by a later load share
     (file_id, row_id); the copy with the greatest load_id wins and is kept whole. Among copies of one
-    load the greatest values of ``ties`` win, in that order, NULL lowest; name all columns to make the
-    choice the same however the rows are laid out.
+    load the greatest values of ``ties`` win, in that order, NULL lowest. Without them any may win; name the
+    columns in use to make the choice the same however the rows are laid out.
     """
     return pick_one(lines, key, [F.col(c).desc_nulls_last() for c in (version, *ties) if c in lines.columns])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import CALENDAR_END, CALENDAR_START, calendar_days
 from starforge.operators.lookups import lookup_date_key, lookup_surrogate_key, point_in_time_join
-from starforge.sources.tables import TableSpec
+from starforge.sources.tables import FACT_DDL, TableSpec
 
 FACT_COLUMNS = ["order_id", "product_id", "customer_key", "product_key", "date_key", "quantity", "discount"]
 FACT_KEYS = ["order_id", "product_id"]
@@ -138,6 +138,8 @@ def customer_version_coverage(fact: DataFrame, customer_dim: DataFrame) -> DataF
     return out.select("*", *[(F.col(f"{c}_lines") / F.col("lines")).alias(f"{c}_share") for c in ("same_day", "earlier")])
 
 
+CLUSTERED_FACT = TableSpec("fact_sales_clustered", "gold", FACT_DDL, tuple(FACT_KEYS), "Sales fact whose files are cut by day and order.")
+
 SALES_MART = TableSpec(
     "sales_mart", "gold",
     "order_id string, product_id string, order_date date, year int, quarter int, month int, customer_id string, segment string, "

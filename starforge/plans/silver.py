@@ -23,6 +23,8 @@ def newest_first() -> list:
     return [F.col("load_id").desc(), F.col("file_id").desc(), F.col("row_id").desc()]
 
 
+# Among copies of a workbook row in one load that differ, the greatest values count.
+LINE_TIES = ("order_id", "product_id", "quantity", "discount")
 PRODUCT_ATTRS = ["product_name", "category", "sub_category"]
 CUSTOMER_ATTRS = ["customer_name", "segment", "country", "city", "state", "postal_code", "region"]
 
@@ -104,7 +106,7 @@ def order_line_totals(lines: DataFrame) -> DataFrame:
     quantities; discount is weighted by quantity over rows with both values, in exact decimal
     arithmetic, rounded half up to two places (NULL when the weight is 0 or absent).
     """
-    c = latest_copies(lines).where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    c = latest_copies(lines, ties=LINE_TIES).where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
     pair = Window.partitionBy("order_id", "product_id")
     c = c.withColumn("_newest", F.max("load_id").over(pair)).where(F.col("load_id") == F.col("_newest"))
     q = F.col("quantity").cast("decimal(20,0)")

@@ -35,13 +35,17 @@ _TYPES = {
 }
 
 
+_FIELD = re.compile(r"\s*(?:`((?:[^`]|``)+)`|(\w+))\s+(\w+(?:\([\d,]+\))?)\s*(?:,|$)")
+
+
 def schema_of(ddl: str) -> T.StructType:
-    """StructType from 'name type, name type, ...' using the simple types above."""
-    fields = []
-    for part in re.split(r",(?![^()]*\))", ddl):
-        name, typ = part.strip().split(" ", 1)
-        fields.append(T.StructField(name, _TYPES[typ.strip().lower()], True))
-    return T.StructType(fields)
+    """StructType from 'name type, `other name` type, ...' using the simple types above."""
+    return T.StructType([T.StructField((q or name).replace("``", "`"), _TYPES[typ.lower()], True) for q, name, typ in _FIELD.findall(ddl)])
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL and ``F.col`` take it, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
 
 
 RAW_LINES_DDL = (
@@ -150,6 +154,8 @@ SPECS: dict[str, TableSpec] = {
                   "customer_id string, first_late_day date, open_valid_from date, reported_at timestamp",
                   ("customer_id",),
                   "Customers whose new observations predate their open version.", (), {}),
+        TableSpec("rejected_values", "bronze", "file_id bigint, row_id bigint, column_name string, value string",
+                  ("file_id", "row_id", "column_name"), "Workbook values that didn't fit their column's type when landed.", (), {}),
         TableSpec("clean_lines", "silver", RAW_LINES_DDL, ("file_id", "row_id"),
                   "Raw lines that pass the load checks.", (), _FILE_PROPS),
         TableSpec("daily_units", "gold", "day date, region string, units bigint, lines bigint",
@@ -295,7 +301,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The newest committed state; a later commit doesn't change what this DataFrame reads."""
-        return self._open(name, self.entries(name)).select(*self.spec(name).columns)
+        return self._open(name, self.entries(name)).select(*map(quoted, self.spec(name).columns))
 
     def read_state(self, name: str) -> DataFrame:
         """Like ``read``, with the columns that only updates need."""
@@ -315,7 +321,7 @@ class Warehouse:
             whole = inner == {""} or inner == set(list_dirs(self.spark, f"{data}/{part}"))
             paths += [f"{data}/{part}"] if whole else [f"{data}/{part}/{i}" for i in sorted(inner)]
         found = self.spark.read.schema(spec.stored_schema).option("basePath", data).parquet(*paths)
-        return found.select(*spec.stored_schema.names)
+        return found.select(*map(quoted, spec.stored_schema.names))
 
     def size(self, name: str) -> int:
         """Bytes of the newest state."""
@@ -360,7 +366,7 @@ class Warehouse:
         spec = self.spec(name)
         cols = set(df.columns)
         return df.select(*[
-            (F.col(f.name) if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name)
+            (F.col(quoted(f.name)) if f.name in cols else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in spec.stored_schema.fields
         ])
 
@@ -447,7 +453,7 @@ class Warehouse:
         step; dropping the old one drops no files.
         """
         spec, old = self.spec(name), self._catalog_table(name)
-        columns = {f.name: f"`{f.name}` {f.dataType.simpleString()}" for f in spec.stored_schema.fields} | {BUCKET: f"{BUCKET} int"}
+        columns = {f.name: f"{quoted(f.name)} {f.dataType.simpleString()}" for f in spec.stored_schema.fields} | {BUCKET: f"{BUCKET} int"}
         inner = [c for c in columns if c not in spec.folders_by and c != BUCKET]
         by = ["part", *spec.folders_by]
         ddl = ", ".join([*(columns[c] for c in inner), "part string", *(columns[c] for c in spec.folders_by)])
@@ -461,7 +467,7 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {table} ADD {places}")
             properties = spec.properties | {"starforge.path": self.path(name), "starforge.table": table}
             props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{comment}' TBLPROPERTIES ({props}) AS SELECT {', '.join(f'`{c}`' for c in spec.columns)} FROM {table}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{comment}' TBLPROPERTIES ({props}) AS SELECT {', '.join(map(quoted, spec.columns))} FROM {table}")
             if db in old:
                 self.spark.sql(f"DROP TABLE IF EXISTS {old[db]}")
 

@@ -14,6 +14,8 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator
+from itertools import batched
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,7 @@ DECODED_SCHEMA = (
     "path string, sheet_name string, sheet_index int, row_num int, col_num int, cell_ref string, "
     "cell_type string, value string"
 )
+CELLS_AT_ONCE = 50_000  # besides them and one sheet row, a task holds the packed file and its shared strings
 _REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -42,6 +45,19 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
 
 
+def _elements(stream: IO[bytes], tag: str) -> Iterator[ET.Element]:
+    """The elements of one name, each freed with all before it when the next is asked for."""
+    parents: list[ET.Element] = []
+    for event, el in ET.iterparse(stream, events=("start", "end")):
+        if event == "start":
+            parents.append(el)
+            continue
+        parents.pop()
+        if el.tag == f"{MAIN}{tag}":
+            yield el
+            parents[-1].clear()
+
+
 def _sheets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
     """(sheet name, member path) in workbook order."""
     rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
@@ -68,44 +84,31 @@ def decode_workbook(path: str, content: bytes) -> Iterator[tuple]:
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
-            shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{MAIN}si")]
+            shared = [_text(si) for si in _elements(z.open("xl/sharedStrings.xml"), "si")]
         for index, (name, member) in enumerate(_sheets(z), start=1):
-            row = column = 0
-            for event, el in ET.iterparse(z.open(member), events=("start", "end")):
-                if event == "start":
-                    if el.tag == f"{MAIN}row":
-                        row, column = int(el.get("r") or row + 1), 0
-                    continue
-                if el.tag != f"{MAIN}c":
-                    continue
-                ref = el.get("r")
-                if ref is None:  # optional: the cell then follows the one before it
-                    ref = f"{column_letters(column + 1)}{row}"
-                column = column_number(_REF.fullmatch(ref).group(1))
-                kind = el.get("t") or "n"
-                if kind == "inlineStr":
-                    node = el.find(f"{MAIN}is")
-                    value = _text(node) if node is not None else None
-                else:
-                    v = el.find(f"{MAIN}v")
-                    value = v.text if v is not None else None
-                    if kind == "s" and value is not None:
-                        value = shared[int(value)]
-                el.clear()
-                if value is None:
-                    continue
-                m = _REF.fullmatch(ref)
-                yield (path, name, index, int(m.group(2)), column_number(m.group(1)), ref, kind, value)
+            row = 0
+            for el in _elements(z.open(member), "row"):
+                row, column = int(el.get("r") or row + 1), 0
+                for cell in el.iter(f"{MAIN}c"):
+                    ref = cell.get("r") or f"{column_letters(column + 1)}{row}"  # optional: the cell then follows the one before it
+                    letters, number = _REF.fullmatch(ref).groups()
+                    column = column_number(letters)
+                    kind = cell.get("t") or "n"
+                    node = cell.find(f"{MAIN}{'is' if kind == 'inlineStr' else 'v'}")
+                    if node is None:
+                        continue
+                    value = _text(node) if kind == "inlineStr" else node.text
+                    if value is not None:
+                        yield (path, name, index, int(number), column, ref, kind, shared[int(value)] if kind == "s" else value)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["path", "sheet_name", "sheet_index", "row_num", "col_num", "cell_ref", "cell_type", "value"]
     types = [pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string()]
     for batch in batches:
-        for path, content in zip(batch.column("path"), batch.column("content")):  # one file in memory at a time
-            cells = list(decode_workbook(path.as_py(), content.as_py()))
-            cols = list(zip(*cells)) if cells else [[] for _ in names]
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(cols, types)], names=names)
+        for path, content in zip(batch.column("path"), batch.column("content")):
+            for cells in batched(decode_workbook(path.as_py(), content.as_py()), CELLS_AT_ONCE):
+                yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*cells), types)], names=names)
 
 
 def numbered_workbook_cells(spark: SparkSession, folder: str, known: DataFrame) -> DataFrame:
