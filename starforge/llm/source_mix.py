@@ -27,9 +27,16 @@ from starforge.sources.tables import materialize
 WORDS = r"[^\x20\x09-\x0D]+"
 CHUNK = 128
 
-#: One step of the pivotal method: ``a`` is the fractional document so far, ``b`` the next one.
+#: One step of the pivotal method: ``a`` is the fractional document so far, ``b`` the next one. Either may have
+#: reached 0 or 1 exactly, as documents of equal size do; it is then settled without an exchange.
 _STEP = """
 CASE WHEN a.unit IS NULL THEN named_struct('unit', b.unit, 'mass', b.mass, 'p', b.p, 'done', a.done)
+     WHEN a.p <= 0 OR a.p >= 1
+     THEN named_struct('unit', b.unit, 'mass', b.mass, 'p', b.p,
+                       'done', array_append(a.done, named_struct('unit', a.unit, 'extra', CAST(a.p >= 1 AS INT))))
+     WHEN b.p <= 0 OR b.p >= 1
+     THEN named_struct('unit', a.unit, 'mass', a.mass, 'p', a.p,
+                       'done', array_append(a.done, named_struct('unit', b.unit, 'extra', CAST(b.p >= 1 AS INT))))
      WHEN pmod(xxhash64(a.unit, b.unit, {seed}), 1000003) / 1000003D
           < least(a.mass * a.p, b.mass * (1 - b.p))
             / (least(a.mass * a.p, b.mass * (1 - b.p)) + least(a.mass * (1 - a.p), b.mass * b.p))
