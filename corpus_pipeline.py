@@ -28,8 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     """Keep the document with the smallest id of each near-duplicate group, and one of equal rows."""
     key = F.xxhash64("doc_id", "text")
     groups = duplicate_groups(docs.select(F.struct("doc_id", key.alias("key")).alias("doc_id"), "text"))
-    kept = groups.where("kept").select(F.col("doc_id.key").alias("_key")).distinct()
-    return docs.withColumn("_key", key).join(kept, "_key").dropDuplicates(["_key"]).select(docs.columns)
+    kept = groups.where("kept").select("doc_id.key").distinct()
+    return docs.select(F.struct("*").alias("row"), key.alias("key")).join(kept, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -41,9 +41,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: st
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Take each source near its target: a document appears 0, 1 or 2 times."""
-    copies = mix_sources(docs).select(F.col("unit").alias("_unit"), "copies").where("copies > 0").distinct()
-    taken = docs.withColumn("_unit", mix_unit()).join(copies.withColumnRenamed("copies", "_copies"), "_unit")
-    return taken.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy")).select(docs.columns)
+    copies = mix_sources(docs).select("unit", "copies").where("copies > 0").distinct()
+    taken = docs.select(F.struct("*").alias("row"), mix_unit().alias("unit")).join(copies, "unit")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
