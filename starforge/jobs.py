@@ -22,7 +22,7 @@ from starforge.operators.lookups import point_in_time_join
 from starforge.operators.scd import check_upsert_source, scd1_upsert
 from starforge.operators.sets import union_all
 from starforge.plans import dimensions as dims
-from starforge.plans import facts, quality, reports, silver, summaries, upkeep
+from starforge.plans import changes, facts, quality, reports, silver, summaries, upkeep
 from starforge.plans.partitions import rewrite_months
 from starforge.sources import any_workbooks, workbooks, xlsx
 from starforge.sources.tables import Warehouse, materialize, read_source
@@ -246,6 +246,20 @@ def late_customer_repair(
     return wh.read("dim_customer").join(late_ids, "customer_id", "left_semi").select(*dims.DIM_CUSTOMER_COLUMNS)
 
 
+def adopt_customer_history(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace a customer dimension filled by other jobs with the true history, and map its keys to the new ones.
+
+    The key map is stored first: it is made from the old dimension, so a stopped run can be repeated.
+    """
+    wh = warehouse or Warehouse.fresh(spark)
+    wh.define(dims.CUSTOMER_KEY_MAP)
+    history = read_source(spark, src, HISTORY)
+    versions = materialize(dims.rekey_versions(history, dims.versions_of_days(dims.smallest_observations(_lines(spark, src)))))
+    wh.replace("customer_key_map", dims.customer_key_map(history, versions))
+    wh.replace("dim_customer", versions)
+    return wh.read("customer_key_map")
+
+
 def dim_customer_reference_mode(
     spark: SparkSession, src: str, run_date: dt.date | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -316,6 +330,12 @@ def silver_order_lines(spark: SparkSession, src: str, warehouse: Warehouse | Non
     return _upsert_entity(wh, "order_lines", rows)
 
 
+def order_line_changes(spark: SparkSession, src: str, after: int | None = None) -> DataFrame:
+    """What each load inserted, changed or removed among the order lines; ``after`` leaves out loads up to that id."""
+    found = changes.order_line_changes(_lines(spark, src))
+    return found if after is None else found.where(F.col("load_id") > after)
+
+
 def silver_customers(spark: SparkSession, src: str, warehouse: Warehouse | None = None) -> DataFrame:
     wh = warehouse or Warehouse.fresh(spark)
     rows = silver.silver_customers(_lines(spark, src))
@@ -550,9 +570,10 @@ def land_pending(
         ).select("file_id", "load_id")
         ids = materialize(ids)
     wh.create("rejected_values")
-    noted = wh.read("rejected_values").select("file_id").distinct()  # by a run that was stopped before its rows landed
-    wh.append("rejected_values", workbooks.rejected_values(pending).join(noted, "file_id", "left_anti"))
-    wh.append("raw_lines", workbooks.rows_to_land(pending, ids, run_time))
+    noted = wh.read("rejected_values").select("file_id").distinct()  # by runs that were stopped before their rows landed
+    rows = materialize(workbooks.rows_with_misfits(pending))
+    wh.append("rejected_values", workbooks.rejected_values(rows).join(noted, "file_id", "left_anti"))
+    wh.append("raw_lines", workbooks.stamped(rows, ids, run_time))
     if isinstance(ids, int):
         return wh.read("raw_lines").where(F.col("load_id") == ids)
     return wh.read("raw_lines").join(ids, ["file_id", "load_id"], "left_semi")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starforge.functions.dates import CALENDAR_END, CALENDAR_START, calendar, open_end, utc_date
 from starforge.operators.dedupe import pick_one
 from starforge.operators.keys import assign_surrogate_keys, max_key
+from starforge.operators.lookups import point_in_time_join
 from starforge.operators.scd import (
     collapse_runs, current_rows, observations_per_day, open_versions, scd2_apply, scd2_expire,
     scd2_history, validity_ranges,
@@ -108,6 +109,11 @@ def customer_observations(lines: DataFrame, since: dt.datetime | None = None) ->
     )
 
 
+def smallest_observations(lines: DataFrame) -> DataFrame:
+    """One observation per customer and day: the smallest tracked values count, NULL lowest, whatever load brought them."""
+    return observations_per_day(lines, CUSTOMER_KEYS, utc_date("order_date"), [*TRACKED, "customer_name"])
+
+
 def customer_load_observations(lines: DataFrame) -> DataFrame:
     """One observation per load, customer and UTC order day."""
     return observations_per_day(lines, ["load_id", *CUSTOMER_KEYS], utc_date("order_date"), ["customer_name", *TRACKED], prefer=newest_first())
@@ -343,3 +349,22 @@ def product_history(versions: DataFrame, lines: DataFrame, since: dt.datetime) -
     rows = lines.where(F.col("loaded_at") >= F.lit(since))
     obs = observations_per_day(rows, ["product_id"], utc_date("order_date"), PRODUCT_ATTRS)
     return scd2_apply(versions, obs, ["product_id"], PRODUCT_ATTRS, key_col="product_key", on_late="skip")[0]
+
+
+CUSTOMER_KEY_MAP = TableSpec(
+    "customer_key_map", "gold", "old_key bigint, version_from date, new_key bigint, kept boolean", ("old_key",),
+    "Keys of an adopted customer dimension, and the versions that now stand for them.",
+)
+
+
+def customer_key_map(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """For every row of ``history`` the version in force on its first day, or the customer's first if it starts earlier.
+
+    Rows without a customer, a first day or a version map to NULL.
+    """
+    first = versions.groupBy("customer_id").agg(F.min("valid_from").alias("_first"))
+    old = history.select(F.col("customer_key").alias("old_key"), "customer_id", "valid_from").join(first, "customer_id", "left")
+    old = old.select("old_key", "customer_id", F.when(F.col("valid_from").isNotNull(), F.greatest("valid_from", "_first")).alias("_at"))
+    starts = versions.select("customer_id", "valid_from", "valid_to", F.col("valid_from").alias("version_from"), F.col("customer_key").alias("new_key"))
+    found = point_in_time_join(old, starts, ["customer_id"], "_at", ["version_from", "new_key"], how="left")
+    return found.select("old_key", "version_from", "new_key", F.coalesce(F.col("new_key") == F.col("old_key"), F.lit(False)).alias("kept"))

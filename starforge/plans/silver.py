@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import utc_date
@@ -99,6 +99,11 @@ def silver_order_lines(lines: DataFrame) -> DataFrame:
     return order_line_totals(lines).drop("total_amount", "load_id")
 
 
+def line_values(units: Column, weighted: Column, weight: Column) -> tuple[Column, Column]:
+    """Quantity and discount of an order line from its sums; the discount is NULL where nothing weighs."""
+    return units.cast("int"), F.when(weight != 0, F.round(weighted / weight, 2)).try_cast("decimal(5,2)")
+
+
 def order_line_totals(lines: DataFrame) -> DataFrame:
     """Quantity, discount and sales amount per (order, product), from the newest load (load_id) carrying each pair.
 
@@ -118,10 +123,9 @@ def order_line_totals(lines: DataFrame) -> DataFrame:
         F.sum(F.when(both, q)).alias("_w"),
         F.sum("sales").alias("total_amount"), F.max("load_id").alias("load_id"),
     )
-    discount = F.when(F.col("_w") != 0, F.round(F.col("_wd") / F.col("_w"), 2))
+    quantity, discount = line_values(F.col("_q"), F.col("_wd"), F.col("_w"))
     return agg.select(
-        "order_id", "product_id", F.col("_q").cast("int").alias("quantity"),
-        discount.try_cast("decimal(5,2)").alias("discount"), "total_amount", "load_id",
+        "order_id", "product_id", quantity.alias("quantity"), discount.alias("discount"), "total_amount", "load_id",
     )
 
 

@@ -83,7 +83,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     properties: dict = field(default_factory=dict)
     bucket_by: tuple[str, ...] = ()  # upserts rewrite only the hash buckets of the keys they touch
-    buckets: int = 16  # part of the table's definition: changing it needs a new table
+    buckets: int = 1  # to begin with; they double as they outgrow BUCKET_BYTES
     state: str = ""  # columns that only the library's own updates read
     known_as: str = ""  # name in the catalog, if another one
 
@@ -104,7 +104,8 @@ class TableSpec:
         return (BUCKET,) if self.bucket_by else self.partition_by
 
 
-BUCKET = "key_bucket"
+BUCKET = "key_bucket"  # its values are like 3of16
+BUCKET_BYTES = 256 * 1024 * 1024
 _SEEN = "load_id bigint, file_id bigint, row_id bigint"  # the raw row that an entity row was taken from
 _FILE_PROPS = {"starforge.target_file_bytes": str(128 * 1024 * 1024)}
 
@@ -327,14 +328,19 @@ class Warehouse:
         """Bytes of the newest state."""
         return sum(path_size(self.spark, f"{self.path(name)}/data/{e}") for e in self.entries(name))
 
-    def _write(self, name: str, df: DataFrame) -> list[str]:
+    def _write(self, name: str, df: DataFrame, buckets: int = 0) -> list[str]:
         """Write rows to a new part and return its folders; no reader sees them yet."""
         part = f"part={uuid.uuid4().hex}"
         folder = f"{self.path(name)}/data/{part}"
         partition_by = self.spec(name).folders_by
         df = self.conform(name, df)
         if self.spec(name).bucket_by:
-            df = df.withColumn(BUCKET, self._bucket(name))
+            buckets = buckets or self._buckets(name)
+            if buckets == 1:
+                df.write.parquet(f"{folder}/{BUCKET}=0of1")
+                self._own.setdefault(name, []).append(part)
+                return [f"{part}/{BUCKET}=0of1"]
+            df = df.withColumn(BUCKET, self._bucket(name, buckets))
         if partition_by:  # few files a partition; adaptive execution splits large ones
             df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
         else:
@@ -342,9 +348,14 @@ class Warehouse:
         self._own.setdefault(name, []).append(part)
         return [f"{part}/{d}" for d in list_dirs(self.spark, folder)] if partition_by else [part]
 
-    def _bucket(self, name: str) -> Column:
+    def _buckets(self, name: str) -> int:
+        """The number of buckets of the table's newest state."""
+        return next((int(e.rpartition("of")[2]) for e in self.entries(name)), self.spec(name).buckets)
+
+    def _bucket(self, name: str, buckets: int) -> Column:
         spec = self.spec(name)
-        return F.pmod(F.xxhash64(*[F.col(k).cast(spec.schema[k].dataType) for k in spec.bucket_by]), F.lit(spec.buckets)).cast("int")
+        number = F.pmod(F.xxhash64(*[F.col(k).cast(spec.schema[k].dataType) for k in spec.bucket_by]), F.lit(buckets))
+        return F.concat(number.cast("string"), F.lit(f"of{buckets}"))
 
     def _commit(self, name: str, entries: list[str]) -> None:
         """Make the folders the table's state, in one step."""
@@ -397,15 +408,20 @@ class Warehouse:
 
         ``keys`` has the columns that the table is bucketed by, repeats allowed. ``change`` also gets the
         columns that only updates read; it may add and drop rows of these keys. All other buckets keep their
-        files. A table without buckets, or without rows, is replaced whole.
+        files. A table without buckets, or without rows, is replaced whole, and so is one with a bucket that has
+        become too large: it gets twice as many.
         """
         entries, spec = self.entries(name), self.spec(name)
         if not entries or not spec.bucket_by:
             return self.replace(name, change(self._open(name, entries)))
-        touched = {f"{BUCKET}={r[0]}" for r in keys.select(self._bucket(name)).distinct().collect()}
-        if touched:
-            stored = self._open(name, [e for e in entries if e.partition("/")[2] in touched])
-            self.replace_partitions(name, change(stored), sorted(touched))
+        buckets = self._buckets(name)
+        folders = {f"{BUCKET}={r[0]}" for r in keys.select(self._bucket(name, buckets)).distinct().collect()}
+        touched = [e for e in entries if e.partition("/")[2] in folders]
+        if any(path_size(self.spark, f"{self.path(name)}/data/{e}") > BUCKET_BYTES for e in touched):
+            rest = self._open(name, [e for e in entries if e not in touched])
+            self._commit(name, self._write(name, rest.unionByName(change(self._open(name, touched))), 2 * buckets))
+        elif folders:
+            self.replace_partitions(name, change(self._open(name, touched)), sorted(folders))
 
     def replace_partitions(self, name: str, df: DataFrame, partitions: list[str]) -> None:
         """Replace whole partitions (``column=value``) by the rows of ``df``, which must be theirs.
@@ -453,7 +469,7 @@ class Warehouse:
         step; dropping the old one drops no files.
         """
         spec, old = self.spec(name), self._catalog_table(name)
-        columns = {f.name: f"{quoted(f.name)} {f.dataType.simpleString()}" for f in spec.stored_schema.fields} | {BUCKET: f"{BUCKET} int"}
+        columns = {f.name: f"{quoted(f.name)} {f.dataType.simpleString()}" for f in spec.stored_schema.fields} | {BUCKET: f"{BUCKET} string"}
         inner = [c for c in columns if c not in spec.folders_by and c != BUCKET]
         by = ["part", *spec.folders_by]
         ddl = ", ".join([*(columns[c] for c in inner), "part string", *(columns[c] for c in spec.folders_by)])

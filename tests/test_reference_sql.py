@@ -46,7 +46,17 @@ def odd_unique(spark, data_dir) -> str:
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", NAMES)
+def test_dedupe_keeps_one_of_the_newest_copies(spark, data_dir, scale):
+    """Copies of one load may differ; any of them may stay, so this query can't be compared row by row."""
+    lines = spark.read.parquet(f"{data_dir}/{scale}/landed_lines.parquet")
+    found = jobs.dedupe_landed_lines(spark, f"{data_dir}/{scale}")
+    newest = {(r["file_id"], r["row_id"]): r["load_id"] for r in lines.groupBy("file_id", "row_id").agg({"load_id": "max"}).toDF("file_id", "row_id", "load_id").collect()}
+    rows = found.collect()
+    assert len(rows) == len(newest) and all(newest[r["file_id"], r["row_id"]] == r["load_id"] for r in rows)
+    assert set(map(tuple, rows)) <= set(map(tuple, lines.select(found.columns).collect()))
+
+
+@pytest.mark.parametrize("name, scale", [(n, s) for n in NAMES for s in ("sf0.01", "odd") if (n, s) != ("dedupe_landed_lines", "sf0.01")])
 def test_query_matches_reference_sql(spark, data_dir, odd_unique, name, scale):
     assert has_reference_sql(name)
     folder = odd_unique if scale == "odd" else f"{data_dir}/{scale}"

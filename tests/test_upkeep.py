@@ -12,7 +12,8 @@ from starforge import jobs
 from starforge.operators import scd
 from starforge.operators.lookups import point_in_time_join
 from starforge.plans import dimensions as dims
-from starforge.plans import silver, upkeep
+from starforge.plans import upkeep
+from starforge.sources import tables
 from starforge.sources.tables import TableSpec, Warehouse, materialize
 
 T0 = dt.datetime(2027, 1, 9, tzinfo=dt.timezone.utc)
@@ -74,6 +75,20 @@ def test_upsert_keeps_the_files_of_other_buckets(spark, warehouse_base):
     assert _set(wh.read("stock")) == sorted([(s, f"i{i}", -1 if (s, i) == ("a", 7) else i) for s in "ab" for i in range(100)] + [("c", "i7", 5)], key=repr)
 
 
+def test_buckets_double_when_they_are_full(spark, warehouse_base, monkeypatch):
+    wh = Warehouse(spark, warehouse_base)
+    wh.define(TableSpec("stock", "gold", "item string, units int", ("item",), bucket_by=("item",)))
+    rows = spark.createDataFrame([(f"i{i}", i) for i in range(50)], "item string, units int")
+    jobs.upsert_table(wh, "stock", rows)
+    jobs.upsert_table(wh, "stock", rows.limit(1))
+    assert len(wh.entries("stock")) == 1
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 1)
+    for buckets in (2, 4):
+        jobs.upsert_table(wh, "stock", spark.createDataFrame([("i7", -buckets)], rows.schema))
+        assert len(wh.entries("stock")) == buckets
+        assert _set(wh.read("stock")) == sorted([(f"i{i}", -buckets if i == 7 else i) for i in range(50)], key=repr)
+
+
 def test_names_follow_every_write(spark, warehouse_base):
     wh = Warehouse(spark, warehouse_base)
     one = spark.createDataFrame([("P1", "Pen")], "product_id string, product_name string")
