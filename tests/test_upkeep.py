@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from starforge import jobs
 from starforge.operators import scd
 from starforge.operators.lookups import point_in_time_join
-from starforge.plans import dimensions as dims
 from starforge.plans import upkeep
 from starforge.sources import tables
 from starforge.sources.tables import TableSpec, Warehouse, materialize
