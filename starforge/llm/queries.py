@@ -98,9 +98,8 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of each document under a model that has not seen the held-out ones."""
     docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
-    model = restaurant_model.fit(docs.where(~restaurant_model.held_out()))
-    scored = restaurant_model.score(docs, model)
-    return scored.select("doc_id", restaurant_model.held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+    scored = restaurant_model.score_texts(docs, ~restaurant_model.held_out())
+    return scored.select("doc_id", restaurant_model.held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def document_search(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -253,22 +253,46 @@ def test_quality_without_both_labels():
     assert pairwise_quality.fit_pairs(one, one[:0]).score(one).min() > 0.3 > pairwise_quality.fit_pairs(one[:0], one).score(one).max()
 
 
-def test_language_model(docs, rows):
-    model = restaurant_model.fit(docs)
+@pytest.mark.parametrize("common", [4, 100, restaurant_model.COMMON])
+def test_language_model(docs, rows, common):
+    """Counts are exact however tokens are dealt: by word, by word and context, or as common pairs."""
     split = lambda text: [*data(text).lower().split(), b"\n"]
-    counts = Counter(w for _, t, *_ in rows for w in split(t))
-    assert (model.tokens, model.distinct) == (sum(counts.values()), len(counts))
-    assert np.allclose((10**model.log_chance).sum(axis=1), 1)
-    want = sorted(round(sum(np.log10((counts[w] + 1) / (model.tokens + model.distinct + 1)) for w in split(t)), 4) for _, t, *_ in rows)
-    found = restaurant_model.score(docs, model).collect()
-    assert np.allclose(sorted(r["base_score"] for r in found), want, atol=1e-3)
-    assert sorted(r["n_tokens"] for r in found) == sorted(len(split(t)) for _, t, *_ in rows)
+    train = lambda doc_id: doc_id is not None and doc_id % 3 > 0
+    counts = Counter(w for i, t, *_ in rows if train(i) for w in split(t))
+    total = sum(counts.values())
+    want = sorted(
+        (str(i), len(split(t)), sum(w in counts for w in split(t)), total, round(sum(np.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in split(t)), 3))
+        for i, t, *_ in rows
+    )
+    found = restaurant_model.score_texts(docs, F.col("doc_id") % 3 > 0, common=common, shard_tokens=9000).collect()
+    got = sorted((str(r["doc_id"]), r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 3)) for r in found)
+    assert [g[:4] for g in got] == [w[:4] for w in want]
+    assert np.allclose([g[4] for g in got], [w[4] for w in want], atol=0.01)
+    assert all(r["score"] < 0 for r in found)
+
+
+def test_language_model_predicts_every_word_from_the_one_before(spark):
+    """In text where each word fixes the next one, rare words too are near certain, and chances add up."""
+    follow = {f"w{k}": f"w{(k * 7 + 1) % 500}" for k in range(500)}
+    draw, texts = random.Random(2), []
+    for _ in range(400):
+        words = [f"w{draw.randrange(500)}"]
+        while len(words) < 60:
+            words.append(follow[words[-1]])
+        texts.append(" ".join(words))
+    chances = [f"w3 {w}" for w in follow] + ["w3", "w3 never"]
+    docs = spark.createDataFrame(list(enumerate(texts + chances)), "doc_id int, text string")
+    found = {r["doc_id"]: r for r in restaurant_model.score_texts(docs, F.col("doc_id") < 350, common=1000, shard_tokens=9000).collect()}
+    fresh = [found[i] for i in range(350, 400)]
+    assert sum(r["score"] for r in fresh) > 0.2 * sum(r["base_score"] for r in fresh)
+    best = max(range(400, 900), key=lambda i: found[i]["score"])
+    assert chances[best - 400] == f"w3 {follow['w3']}"
 
 
 def test_language_model_beats_counts_on_held_out_text(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
-    model = restaurant_model.fit(docs.where(~restaurant_model.held_out()))
-    total = restaurant_model.score(docs.where(restaurant_model.held_out()), model).agg(F.sum("score"), F.sum("base_score")).first()
+    scored = restaurant_model.score_texts(docs, ~restaurant_model.held_out()).where(restaurant_model.held_out())
+    total = scored.agg(F.sum("score"), F.sum("base_score")).first()
     assert total[0] > total[1]
 
 
@@ -293,7 +317,7 @@ def test_empty_tables(spark):
     assert benchmark_overlap.benchmark_overlap(none.select("doc_id", "text"), none.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
     assert near_duplicates.duplicate_groups(none).count() == 0
     assert source_mix.mix_sources(none).count() == 0
-    assert restaurant_model.score(none, restaurant_model.fit(none)).count() == 0
+    assert restaurant_model.score_texts(none, ~restaurant_model.held_out()).count() == 0
     assert url_verdicts.judge_urls(none.select(F.col("doc_id").alias("page_id"), F.col("text").alias("url")), {"org/": "allow"}).count() == 0
     assert vector_links.embedding_links(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0
 
