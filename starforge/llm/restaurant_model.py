@@ -36,7 +36,7 @@ from starforge.sources.tables import materialize
 
 RESTAURANTS = 1 << 16
 COMMON = 1 << 16
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 2_000_000
 STRENGTH = 1.0
 _END = 0  # stands for the end mark among word hashes
 
@@ -153,13 +153,13 @@ def _gather(table: pa.Table) -> pa.Table:
         r = {name: _unpack(row[name], kind) for name, kind in _DEALT.items()}
         words += [np.repeat(r["words"], r["runs"]), r["often"]]
         contexts += [r["contexts"], r["often_contexts"]]
-        n += [r["train"][r["docs"]].astype(np.int64), r["often_n"]]
-        docs += [r["docs"].astype(np.int64) + seen, np.full(len(r["often"]), -1)]
+        n += [r["train"][r["docs"]].astype(np.int32), r["often_n"]]
+        docs += [r["docs"].astype(np.int32) + np.int32(seen), np.full(len(r["often"]), -1, np.int32)]
         keys.append(r["keys"])
         seen += len(r["keys"])
-    words, contexts, n, docs = (np.concatenate(a) for a in (words, contexts, n, docs))
+    words, contexts = np.concatenate(words), np.concatenate(contexts)
     order = np.lexsort((contexts, words))
-    words, contexts, n, docs = words[order], contexts[order], n[order], docs[order]
+    words, contexts, n, docs = words[order], contexts[order], np.concatenate(n)[order], np.concatenate(docs)[order]
     pairs = run_starts(words, contexts)
     starts = run_starts(words[pairs])
     places = np.add.reduceat((docs >= 0).astype(np.int64), pairs)
