@@ -209,7 +209,7 @@ class Shard:
     """One shard's pairs (restaurant and dish), sampled given the totals of all shards."""
 
     def __init__(self, row: dict, totals: Totals):
-        self.data = {name: _unpack(row[name], kind) for name, kind in _SHARD.items()}
+        self.data = {name: _unpack(row[name], kind) for name, kind in _SHARD.items() if name in row}
         self.totals, self.draw = totals, np.random.default_rng([5, row["shard"]])
         self.n, self.contexts = self.data["n"], self.data["contexts"]
         self.dish = np.repeat(np.arange(len(self.data["words"])), self.data["runs"])
@@ -279,7 +279,7 @@ def _sums(shared, sweeps: int):
 def _exchange(shards: DataFrame, totals: Totals, sweeps: int) -> Totals:
     """Sample all shards and add up what they must know of each other."""
     shared = shards.sparkSession.sparkContext.broadcast(totals)
-    found = shards.mapInArrow(_sums(shared, sweeps), "kind bigint, key bigint, a bigint, b bigint")
+    found = shards.select("shard", "words", "runs", "contexts", "n").mapInArrow(_sums(shared, sweeps), "kind bigint, key bigint, a bigint, b bigint")
     found = found.groupBy("kind", "key").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).toArrow()
     kind, key, a, b = (found[c].to_numpy() for c in ("kind", "key", "a", "b"))
     new = Totals(np.zeros(RESTAURANTS, np.int64), np.zeros(RESTAURANTS, np.int64), totals.words, np.zeros_like(totals.words), np.zeros_like(totals.words))
@@ -296,11 +296,8 @@ def _exchange(shards: DataFrame, totals: Totals, sweeps: int) -> Totals:
     return new
 
 
-_SCORES = ["key", "often", "known", "base", "score"]
-
-
-def _score(shared, sweeps: int, burn_in: int):
-    """Sums over a shard's tokens for each document, and one row for each common pair."""
+def _score(shared, sweeps: int, burn_in: int, pairs: bool):
+    """Sums over a shard's tokens for each document; or the values of its common ``pairs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             shard, mean = Shard(row, shared.value), 0.0
@@ -310,11 +307,15 @@ def _score(shared, sweeps: int, burn_in: int):
                     mean = mean + shard.chance() / (sweeps - burn_in)
             tokens, d = shard.tokens()[shard.dish], shard.data
             values = (tokens > 0).astype(np.float64), np.log10((tokens + 1) / (shared.value.tokens + shared.value.distinct + 1)), np.log10(mean)
-            sums = [np.bincount(d["docs"], weights=np.repeat(v, d["places"]), minlength=len(d["keys"])) for v in values]
-            often = d["often"] > 0
-            pairs = _pair(d["words"][shard.dish[often]], shard.contexts[often])
-            for key, flag, (known, base, score) in ((d["keys"], False, sums), (pairs, True, [v[often] for v in values])):
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(np.full(len(key), flag)), pa.array(known.astype(np.int64)), pa.array(base, pa.float64()), pa.array(score, pa.float64())], names=_SCORES)
+            if pairs:
+                often = d["often"] > 0
+                keys, found = _pair(d["words"][shard.dish[often]], shard.contexts[often]), [v[often] for v in values]
+            else:
+                keys, found = d["keys"], [np.bincount(d["docs"], weights=np.repeat(v, d["places"]), minlength=len(d["keys"])) for v in values]
+            known, base, score = found
+            # Single precision halves what is shuffled; the sums over shards are doubles again.
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(known.astype(np.int64)), pa.array(base.astype(np.float32)), pa.array(score.astype(np.float32))],
+                                             names=["key", "known", "base", "score"])
 
     return run
 
@@ -352,19 +353,18 @@ def score_texts(docs: DataFrame, train: Column, common: int = COMMON, shard_toke
 
     dealt = keyed.select("key", "train", "text").mapInArrow(_deal(total // shard_tokens + 1, context.broadcast((words, pairs))), _schema(_DEALT))
     shards = materialize(dealt.groupBy("shard").applyInArrow(_gather, _schema(_SHARD)))
-    none = np.zeros(0, np.int64)
     totals = Totals(np.zeros(RESTAURANTS, np.int64), np.zeros(RESTAURANTS, np.int64), words, np.zeros_like(words), np.zeros_like(words))
     for turn in range(rounds):
         totals = _exchange(shards, totals, sweeps if turn else 0)
-    scores = materialize(shards.mapInArrow(_score(context.broadcast(totals), sweeps, burn_in), "key bigint, often boolean, known bigint, base double, score double"))
-    table = scores.where("often").drop("often").toArrow().sort_by("key") if len(pairs) else None
-    lookup = [table[c].to_numpy() for c in ("key", "known", "base", "score")] if table is not None else [none] * 4
+    shared, values = context.broadcast(totals), "key bigint, known bigint, base float, score float"
+    table = shards.drop("docs", "keys", "places").mapInArrow(_score(shared, sweeps, burn_in, pairs=True), values).toArrow().sort_by("key")
+    lookup = [table[c].to_numpy() for c in ("key", "known", "base", "score")]
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     whole = keyed.select("key", "doc_id", "text").mapInArrow(
         _finish(context.broadcast(lookup)), f"key bigint, doc_id {id_type}, n_tokens bigint, known bigint, base double, score double"
     )
-    parts = scores.where("NOT often").select("key", F.lit(None).cast(id_type).alias("doc_id"), F.lit(None).cast("bigint").alias("n_tokens"), "known", "base", "score")
+    parts = shards.drop("often").mapInArrow(_score(shared, sweeps, burn_in, pairs=False), values).select("key", F.lit(None).cast(id_type).alias("doc_id"), F.lit(None).cast("bigint").alias("n_tokens"), "known", "base", "score")
     # Equal rows share a key: their sums are divided among them.
     copies = F.count("n_tokens")
     summed = union_all(whole, parts).groupBy("key").agg(
