@@ -50,20 +50,24 @@ def _matrix(column) -> np.ndarray:
 
 
 def _block_edges(length: int) -> list[int]:
-    return [length * b // BLOCKS for b in range(BLOCKS + 1)]
+    blocks = min(BLOCKS, length)  # an empty block would be near for every pair
+    return [length * b // blocks for b in range(blocks + 1)]
 
 
-def _slabs(similarity: float):
-    width = np.sqrt((2 - 2 * similarity) / BLOCKS) + 1e-9
+def _budget(similarity: float, length: int) -> float:
+    """A block's share of the squared distance, with room for rounding."""
+    return (2 - 2 * similarity) / min(BLOCKS, length) + 1e-9
+
 
+def _slabs(similarity: float):
     @F.pandas_udf(ArrayType(IntegerType()))
     def slabs(vectors):
         out = [None] * len(vectors)
         lengths = vectors.map(len).to_numpy()
         for n in np.unique(lengths):
             rows = np.flatnonzero(lengths == n)
-            first = _unit(_matrix(vectors.iloc[rows])) @ rotation(int(n))[:, [min(e, n - 1) for e in _block_edges(int(n))[:-1]]]
-            for r, s in zip(rows.tolist(), np.floor(first / width).astype(np.int32)):
+            first = _unit(_matrix(vectors.iloc[rows])) @ rotation(int(n))[:, _block_edges(int(n))[:-1]]
+            for r, s in zip(rows.tolist(), np.floor(first / np.sqrt(_budget(similarity, int(n)))).astype(np.int32)):
                 out[r] = s
         return pd.Series(out)
 
@@ -72,15 +76,13 @@ def _slabs(similarity: float):
 
 def _tile_links(similarity: float):
     """Links of one tile: rows of side 0 among themselves, or with those of side 1."""
-    budget = (2 - 2 * similarity) / BLOCKS + 1e-9
-
     def run(table: pa.Table) -> pa.Table:
         side = table["side"].to_numpy()
         node, copies = table["node"].to_numpy(), table["copies"].to_numpy()
         block = table["block"][0].as_py()
         vectors = _unit(_matrix(table["embedding"].to_pylist()))
         turned = vectors @ rotation(vectors.shape[1])
-        edges = _block_edges(vectors.shape[1])
+        edges, budget = _block_edges(vectors.shape[1]), _budget(similarity, vectors.shape[1])
         inner = table["inner"][0].as_py()
         a = np.flatnonzero(side == 0)
         b = a if inner else np.flatnonzero(side == 1)

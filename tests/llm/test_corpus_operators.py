@@ -214,6 +214,16 @@ def test_embedding_links(spark):
     assert ordered(vector_links.embedding_links(frame, tile=16).collect()) == ordered(want)
 
 
+@pytest.mark.parametrize("length", [1, 2, 3])
+def test_short_embeddings_lose_no_links(spark, length):
+    vectors = np.random.default_rng(length).normal(size=(200, length))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in vector_links.embedding_links(frame, tile=64).collect()}
+    assert [found[i] for i in range(200)] == want.tolist()
+
+
 def test_mix_meets_targets(spark):
     draw = random.Random(5)
     rows = [(i, "w " * draw.randint(0, 40), None if s == "null" else s) for i, s in enumerate(draw.choices(["a", "b", "c", "d", "null"], [50, 20, 20, 5, 5], k=3000))]
