@@ -324,7 +324,7 @@ def _finish(shared):
     """One row for each document, with its length and the sums over its common pairs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, *values = shared.value
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, size=1 << 21):
             words, contexts, ends = _tokens(texts)
             often, at = _find(pairs, _pair(words, contexts))
             doc = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))[often]

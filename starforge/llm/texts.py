@@ -75,15 +75,15 @@ def join_texts(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
     return b"\n".join(texts) + b"\n", np.cumsum([len(t) + 1 for t in texts]) - 1
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut Arrow batches into runs of rows of at most SLICE_BYTES of text (null: empty)."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Cut Arrow batches into runs of rows of at most ``size`` bytes of text (null: empty)."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text)).cast(pa.large_binary())
         sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(column), 0), dtype=np.int64)
         ends = np.cumsum(sizes)
         at = 0
         while at < len(sizes):
-            limit = (ends[at - 1] if at else 0) + SLICE_BYTES
+            limit = (ends[at - 1] if at else 0) + size
             stop = max(at + 1, int(np.searchsorted(ends, limit, side="right")))
             yield batch.slice(at, stop - at), [t or b"" for t in column.slice(at, stop - at).to_pylist()]
             at = stop
