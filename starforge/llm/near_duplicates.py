@@ -6,8 +6,11 @@ are one node from the start. Nodes that agree on all rows of a MinHash band shar
 1. In each bucket, every node is compared with one hub; links found join nodes into components. Over
    a few rounds with other hubs, only nodes outside their hub's component are compared again. Large
    groups of near copies so need few comparisons.
-2. Then all pairs that share a bucket but not a component are compared, so no link that joins two
-   components is lost among the candidates.
+2. Then nodes that share a bucket but not a component are compared, so no link that joins two components
+   is lost among the candidates. Large buckets with the same main component are one group here, and its core
+   is the shingles that more than 32 of its nodes have. Two similar sets have so much in common that either
+   both lie mostly in the core, or they also share a rarer shingle. So pairs are formed only where the sizes
+   of the sets and their parts in the core allow a link, and among the few nodes that have a rare shingle.
 
 A comparison reads the two sketches batch by batch and gives up as soon as the posterior chance of
 reaching the threshold falls below ``miss``. What is left is confirmed on the full sets.
@@ -25,7 +28,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.texts import MIX, find_words, join_texts, slices, window_hash
@@ -36,6 +39,8 @@ from starforge.sources.tables import materialize
 
 BANDS, ROWS = 30, 5
 HUB_ROUNDS = 3
+SMALL_BUCKET = 8  # nodes; in so few all pairs are compared
+CORE = 32  # nodes that may have a shingle before it belongs to the core of their group
 _BATCH = 30  # sketch values compared between two looks at the posterior
 _draw = np.random.default_rng(11)
 _FACTORS = _draw.integers(0, 1 << 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -134,6 +139,45 @@ def _sets(words: int):
     return run
 
 
+def pairs_apart(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with a < b of nodes that share a bucket but no label, at least all that can reach ``percent``.
+
+    ``placed`` holds (bucket, node, size, label) and ``sets`` the shingles of each node (node, found).
+    """
+    of_label = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("least"))
+    of_bucket = of_label.groupBy("bucket").agg(
+        F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("n"), F.min("least").alias("least"), F.count(F.lit(1)).alias("labels")
+    ).where("labels > 1").drop("labels")
+    mixed = materialize(placed.join(of_bucket, "bucket"))
+
+    def paired(rows: DataFrame, key: list[str]) -> DataFrame:
+        other = rows.select(*key, *[F.col(c).alias(f"other_{c}") for c in rows.columns if c not in key])
+        found = rows.join(other, key).where("label <> other_label AND node < other_node")
+        return found.select(F.col("node").alias("a"), F.col("other_node").alias("b"))
+
+    small = mixed.where(F.col("n") <= SMALL_BUCKET).select("bucket", "node", "label")
+    large = mixed.where(F.col("n") > SMALL_BUCKET)
+    having = large.select("main", "node", "size", "label").distinct().join(sets, "node").select("main", "node", "size", "label", F.explode("found").alias("shingle"))
+    having = materialize(having)
+    counted = materialize(having.join(having.groupBy("main", "shingle").agg(F.count(F.lit(1)).alias("holders")), ["main", "shingle"]))
+
+    # A similar set has at least ``percent`` of this one's shingles, so it also has one of the first of them, the
+    # core put last, if it shares more than the core with it.
+    rarest = Window.partitionBy("main", "node").orderBy("holders", "shingle")
+    first = counted.where(F.col("holders") <= CORE).withColumn("place", F.row_number().over(rarest))
+    first = first.where((F.col("place") - 1) * 100 <= F.col("size") * (100 - percent)).where("holders > 1")
+    by_shingle = paired(first.select("main", "shingle", "node", "label"), ["main", "shingle"])
+
+    core = counted.groupBy("main", "node").agg(F.count_if(F.col("holders") > CORE).alias("core"))
+    near = large.join(core, ["main", "node"]).where(F.col("core") * (100 + percent) >= (F.col("size") + F.col("least")) * percent)
+    outside = near.where("label <> main").select("bucket", "node", "size", "label", "core")
+    other = near.select("bucket", F.col("node").alias("b"), F.col("size").alias("other_size"), F.col("label").alias("other_label"), F.col("core").alias("other_core"))
+    by_core = outside.join(other, "bucket").where(
+        f"label <> other_label AND least(core, other_core) * {100 + percent} >= (size + other_size) * {percent}"
+    ).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+    return union_all(paired(small, ["bucket"]), by_shingle, by_core)
+
+
 def duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8, miss: float = 1e-6) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of (doc_id, text).
 
@@ -144,10 +188,10 @@ def duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8, m
     prints = materialize(keyed.mapInArrow(
         _fingerprints(words), f"doc_id {id_type}, text_key bigint, n_shingles bigint, digest binary, bands array<bigint>, sketch binary"
     ))
-    distinct = prints.where("digest IS NOT NULL").select("digest", "text_key", "bands", "sketch").dropDuplicates(["digest"])
+    distinct = prints.where("digest IS NOT NULL").select("digest", "text_key", "n_shingles", "bands", "sketch").dropDuplicates(["digest"])
     nodes = materialize(global_row_number(distinct, ["digest"], "node"))
 
-    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
+    buckets = nodes.select("node", F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = materialize(buckets.join(shared, "bucket"))
     wanted = members.select("node").distinct().join(nodes, "node").select("node", "text_key")
@@ -179,14 +223,10 @@ def duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8, m
     for turn in range(HUB_ROUNDS + 1):
         if turn < HUB_ROUNDS:  # each node with its bucket's hub
             order = F.struct(F.xxhash64("node", F.lit(turn)), "node", "label")
-            others = placed.groupBy("bucket").agg(F.min(order).alias("hub")).select("bucket", F.col("hub.node").alias("b"), F.col("hub.label").alias("other"))
-            outside = placed
-        else:  # all that is still apart: nodes outside their bucket's most common component with everyone
-            sizes = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-            common = sizes.groupBy("bucket").agg(F.max_by("label", "n").alias("common"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
-            outside = placed.join(common, "bucket").where("label <> common").select("bucket", "node", "label")
-            others = placed.select("bucket", F.col("node").alias("b"), F.col("label").alias("other"))
-        pairs = outside.join(others, "bucket").where("label <> other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+            hubs = placed.groupBy("bucket").agg(F.min(order).alias("hub")).select("bucket", F.col("hub.node").alias("b"), F.col("hub.label").alias("other"))
+            pairs = placed.join(hubs, "bucket").where("label <> other").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
+        else:
+            pairs = pairs_apart(placed, sets, round(similarity * 100))
         new = confirmed(pairs)
         if new.isEmpty():
             continue
