@@ -168,12 +168,16 @@ def pairs_apart(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     first = first.where((F.col("place") - 1) * 100 <= F.col("size") * (100 - percent)).where("holders > 1")
     by_shingle = paired(first.select("main", "shingle", "node", "label"), ["main", "shingle"])
 
-    core = counted.groupBy("main", "node").agg(F.count_if(F.col("holders") > CORE).alias("core"))
-    near = large.join(core, ["main", "node"]).where(F.col("core") * (100 + percent) >= (F.col("size") + F.col("least")) * percent)
-    outside = near.where("label <> main").select("bucket", "node", "size", "label", "core")
-    other = near.select("bucket", F.col("node").alias("b"), F.col("size").alias("other_size"), F.col("label").alias("other_label"), F.col("core").alias("other_core"))
+    # The core has two parts: what most nodes of the group have, and the rest. Two sets share no more of a part than either has.
+    nodes = large.select("main", "node").distinct().groupBy("main").agg(F.count(F.lit(1)).alias("nodes"))
+    most = F.col("holders") * 2 > F.col("nodes")
+    core = counted.where(F.col("holders") > CORE).join(nodes, "main").groupBy("main", "node").agg(F.count_if(most).alias("most"), F.count_if(~most).alias("some"))
+    near = large.join(core, ["main", "node"]).where((F.col("most") + F.col("some")) * (100 + percent) >= (F.col("size") + F.col("least")) * percent)
+    near = near.select("bucket", "node", "size", "label", "most", "some", "main")
+    outside = near.where("label <> main").drop("main")
+    other = near.select("bucket", F.col("node").alias("b"), *[F.col(c).alias(f"other_{c}") for c in ("size", "label", "most", "some")])
     by_core = outside.join(other, "bucket").where(
-        f"label <> other_label AND least(core, other_core) * {100 + percent} >= (size + other_size) * {percent}"
+        f"label <> other_label AND (least(most, other_most) + least(some, other_some)) * {100 + percent} >= (size + other_size) * {percent}"
     ).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
     return union_all(paired(small, ["bucket"]), by_shingle, by_core)
 
