@@ -103,6 +103,8 @@ def test_stream_product_upsert_matches_batch(spark, small, warehouse_base):
 
 def test_stream_landing_matches_batch_landing(spark, small, warehouse_base):
     streamed = _set(jobs.stream_land_workbooks(spark, small, warehouse=Warehouse(spark, warehouse_base)), RAW)
+    restarted = _set(jobs.stream_land_workbooks(spark, small, warehouse=Warehouse(spark, warehouse_base)), RAW)
+    assert restarted == streamed
     batch = _set(jobs.land_workbooks(spark, small, warehouse=Warehouse(spark, warehouse_base + "/b")), RAW)
     assert streamed == batch and streamed
 
