@@ -140,3 +140,10 @@ def test_versions_spread_over_years_match_once(spark, bounds):
     found = point_in_time_join(fact, dim, ["id"], "at", ["key"], bounds)
     want = [("c", d, k) for d in days for k, a, b in versions if d and a and a <= d and (d < b or bounds == "closed" and d == b)]
     assert _set(found) == sorted(want, key=repr)
+
+
+def test_versions_listed_by_year_stay_out_of_the_driver(spark):
+    fact = spark.createDataFrame([("c", dt.date(2015, 1, 1))], "id string, at date")
+    dim = spark.createDataFrame([("c", 1, dt.date(2010, 1, 1), dt.date(9999, 12, 31))], "id string, key int, valid_from date, valid_to date")
+    plan = point_in_time_join(fact, dim, ["id"], "at", ["key"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
