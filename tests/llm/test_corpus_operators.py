@@ -258,6 +258,25 @@ def test_quality_ranking_on_held_out_labels(spark, data_dir):
     assert 0 <= ranker.score(np.array([pairwise_quality.text_features(b"")]))[0] <= 1
 
 
+def test_quality_is_learned_from_all_pairs_of_all_rows(spark):
+    """Features are random numbers made up for the test."""
+    draw = np.random.default_rng(3)
+    x, label = draw.normal(size=(600, 12)), np.arange(600) % 3 // 2
+    x[label == 1, :3] += 0.7
+    good, bad = x[label == 1], x[label == 0]
+    ranker = pairwise_quality.fit_pairs(good, bad)
+    apart = (good[:, None] - bad[None]).reshape(-1, 12) / x.std(axis=0)
+    w = ranker.weights * x.std(axis=0)
+    slope = -(apart / (1 + np.exp(apart @ w))[:, None]).mean(axis=0) + 1e-3 * w
+    assert np.abs(slope).max() < 2e-4  # no direction makes all pairs together likelier
+
+    # Every row counts, however many there are: most of these are equal, the few others decide.
+    many = spark.range(60_000).select(F.array(*[F.lit(0.0)] * 11, (F.col("id") % 1000 == 7).cast("double")).alias("features"), (F.col("id") % 1000 == 7).cast("int").alias("label"))
+    rows = np.array(many.toPandas()["features"].tolist())
+    fitted, local = pairwise_quality.fit_ranker(many), pairwise_quality.fit_pairs(rows[rows[:, 11] == 1], rows[rows[:, 11] == 0])
+    assert np.allclose(fitted.weights, local.weights) and np.isclose(fitted.cut, local.cut)
+
+
 def test_quality_without_both_labels():
     one = np.ones((3, 12))
     assert pairwise_quality.fit_pairs(one, one[:0]).score(one).min() > 0.3 > pairwise_quality.fit_pairs(one[:0], one).score(one).max()
