@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge import jobs
-from starforge.operators import scd
+from starforge.operators import lookups, scd
 from starforge.operators.lookups import point_in_time_join
-from starforge.plans import upkeep
+from starforge.plans import dimensions, facts, upkeep
 from starforge.sources import tables
 from starforge.sources.tables import TableSpec, Warehouse, materialize
 
@@ -147,3 +147,33 @@ def test_versions_listed_by_year_stay_out_of_the_driver(spark):
     dim = spark.createDataFrame([("c", 1, dt.date(2010, 1, 1), dt.date(9999, 12, 31))], "id string, key int, valid_from date, valid_to date")
     plan = point_in_time_join(fact, dim, ["id"], "at", ["key"])._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dimensions_stay_out_of_the_driver(spark):
+    day = dt.date(2015, 1, 1)
+    fact = spark.createDataFrame([("o", "p", 1, 2, 20150101, 3, None)], tables.schema_of(tables.FACT_DDL))
+    customers = spark.createDataFrame([(1, "c", *["x"] * 7, day, day, dt.date(9999, 12, 31), True)], tables.schema_of(tables.CUSTOMER_DIM_DDL))
+    products = spark.createDataFrame([(2, "p", "x", "x", "x", None)], tables.schema_of(tables.PRODUCT_DIM_DDL))
+    totals = spark.createDataFrame([("o", "p", 1.5)], "order_id string, product_id string, total_amount double")
+    customers, products, totals = map(materialize, (customers, products, totals))  # small files, which the planner would broadcast
+    coverage = facts.customer_version_coverage(fact, customers)
+    assert [tuple(r)[:4] for r in coverage.collect()] == [(2015, 1, 1, 0)]
+    key_map = dimensions.customer_key_map(customers, customers)
+    assert [tuple(r) for r in key_map.collect()] == [(1, day, 1, True)]
+    lookup = lookups.lookup_surrogate_key(fact.drop("product_key"), products, ["product_id"], "product_key")
+    for found in (coverage, key_map, lookup):
+        assert "SortMergeJoin" in _plan(found) and "Broadcast" not in _plan(found)
+    assert "[customer_key" not in "".join(x for x in _plan(facts.sales_mart(fact, totals, customers, products)).splitlines() if "BroadcastHashJoin" in x)
+
+
+def test_large_key_sets_stay_out_of_the_driver(spark, monkeypatch):
+    rows, keys = materialize(spark.range(50)), materialize(spark.range(3))
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 3)
+    assert "Broadcast" in _plan(rows.join(lookups.join_keys(keys), "id", "left_semi"))
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 2)
+    found = rows.join(lookups.join_keys(keys), "id", "left_semi")
+    assert "Broadcast" not in _plan(found) and found.count() == 3
