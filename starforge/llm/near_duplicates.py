@@ -41,6 +41,7 @@ BANDS, ROWS = 30, 5
 HUB_ROUNDS = 3
 SMALL_BUCKET = 8  # nodes; in so few all pairs are compared
 CORE = 32  # nodes that may have a shingle before it belongs to the core of their group
+CORE_PARTS = 32  # of the core, in each of which two sets share no more than either has
 _BATCH = 30  # sketch values compared between two looks at the posterior
 _draw = np.random.default_rng(11)
 _FACTORS = _draw.integers(0, 1 << 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -168,16 +169,20 @@ def pairs_apart(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     first = first.where((F.col("place") - 1) * 100 <= F.col("size") * (100 - percent)).where("holders > 1")
     by_shingle = paired(first.select("main", "shingle", "node", "label"), ["main", "shingle"])
 
-    # The core has two parts: what most nodes of the group have, and the rest. Two sets share no more of a part than either has.
-    nodes = large.select("main", "node").distinct().groupBy("main").agg(F.count(F.lit(1)).alias("nodes"))
-    most = F.col("holders") * 2 > F.col("nodes")
-    core = counted.where(F.col("holders") > CORE).join(nodes, "main").groupBy("main", "node").agg(F.count_if(most).alias("most"), F.count_if(~most).alias("some"))
-    near = large.join(core, ["main", "node"]).where((F.col("most") + F.col("some")) * (100 + percent) >= (F.col("size") + F.col("least")) * percent)
-    near = near.select("bucket", "node", "size", "label", "most", "some", "main")
+    # Two sets share no more of any part of the core than either has. They lack different shingles, so many small parts
+    # tell sets apart that have equally much of the whole core.
+    parts = [f"part{k}" for k in range(CORE_PARTS)]
+    part = F.pmod(F.xxhash64("shingle"), F.lit(CORE_PARTS))
+    core = counted.where(F.col("holders") > CORE).groupBy("main", "node").agg(
+        F.count(F.lit(1)).alias("held"), *[F.count_if(part == k).cast("int").alias(name) for k, name in enumerate(parts)]
+    )
+    near = large.join(core, ["main", "node"]).where(F.col("held") * (100 + percent) >= (F.col("size") + F.col("least")) * percent)
+    near = near.select("bucket", "node", "size", "label", *parts, "main")
     outside = near.where("label <> main").drop("main")
-    other = near.select("bucket", F.col("node").alias("b"), *[F.col(c).alias(f"other_{c}") for c in ("size", "label", "most", "some")])
+    other = near.select("bucket", F.col("node").alias("b"), *[F.col(c).alias(f"other_{c}") for c in ("size", "label", *parts)])
+    shared = " + ".join(f"least({name}, other_{name})" for name in parts)
     by_core = outside.join(other, "bucket").where(
-        f"label <> other_label AND (least(most, other_most) + least(some, other_some)) * {100 + percent} >= (size + other_size) * {percent}"
+        f"label <> other_label AND ({shared}) * {100 + percent} >= (size + other_size) * {percent}"
     ).select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
     return union_all(paired(small, ["bucket"]), by_shingle, by_core)
 

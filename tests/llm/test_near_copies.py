@@ -33,3 +33,16 @@ def test_no_link_is_lost_in_a_large_group(spark, seed, new_words):
     want = [(i, len(s), component, kept) for s, (i, component, kept) in zip(sets, found)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert ordered(near_duplicates.duplicate_groups(docs, words=2).collect()) == ordered(want)
+
+
+def test_core_tells_sets_apart_that_lack_different_shingles(spark):
+    """Made-up sets in one bucket: each lacks another 60 of 200 common shingles, and the last 20 are near copies of others."""
+    draw = random.Random(3)
+    sets = [draw.sample(range(200), 140) for _ in range(100)]
+    sets += [[*found[5:], *range(1000, 1005)] for found in sets[:20]]
+    placed = spark.createDataFrame([(1, node, 140, node) for node in range(120)], "bucket bigint, node bigint, size bigint, label bigint")
+    shingles = spark.createDataFrame(list(enumerate(sets)), "node bigint, found array<bigint>")
+    pairs = {tuple(pair) for pair in near_duplicates.pairs_apart(placed, shingles, 80).collect()}
+    similar = {(a, b) for b in range(120) for a in range(b) if 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a]} | {*sets[b]})}
+    assert len(similar) >= 20 and similar <= pairs
+    assert len(pairs) < 120 * 119 / 2 / 4
