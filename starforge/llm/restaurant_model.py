@@ -146,10 +146,16 @@ def _deal(shards: int, shared):
     return run
 
 
+def _stored(rows: pa.RecordBatch | pa.Table) -> Iterator[dict]:
+    """Each row with its packed arrays where Arrow holds them, not copied."""
+    for at in range(len(rows)):
+        yield {name: value.as_buffer() if isinstance(value := rows[name][at], pa.BinaryScalar) else value.as_py() for name in rows.schema.names}
+
+
 def _gather(table: pa.Table) -> pa.Table:
     """All that slices dealt to one shard, as its pairs with their counts and places."""
     words, contexts, n, docs, keys, seen = [], [], [], [], [], 0
-    for row in table.to_pylist():
+    for row in _stored(table):
         r = {name: _unpack(row[name], kind) for name, kind in _DEALT.items()}
         words += [np.repeat(r["words"], r["runs"]), r["often"]]
         contexts += [r["contexts"], r["often_contexts"]]
@@ -252,8 +258,7 @@ class Shard:
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        for at in range(len(batch)):
-            yield batch.slice(at, 1).to_pylist()[0]
+        yield from _stored(batch)
 
 
 def _sums(shared, sweeps: int):

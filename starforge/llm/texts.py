@@ -14,6 +14,8 @@ import pyarrow as pa
 
 #: Bytes of text handled at a time inside a task; a longer single text is handled alone.
 SLICE_BYTES = 6 << 20
+#: Bytes of words hashed at a time; each takes dozens of bytes meanwhile.
+HASH_BYTES = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,11 +63,16 @@ def find_words(text: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     if not len(starts):
         return np.zeros(0, np.uint64), starts, stops, np.zeros(len(ends), np.int64)
     sizes = stops - starts
-    first = np.cumsum(sizes) - sizes
-    longest = int(sizes.max())
-    place = np.arange(int(sizes.sum())) - np.repeat(first, sizes)
-    terms = _powers(1 << max(6, longest.bit_length()))[place] * (data[solid] + np.uint64(1))
-    h = np.add.reduceat(terms, first)
+    done, powers = np.cumsum(sizes), _powers(1 << max(6, int(sizes.max()).bit_length()))
+    h, at = np.empty(len(sizes), np.uint64), 0
+    while at < len(sizes):
+        to = max(at + 1, int(np.searchsorted(done, (done[at - 1] if at else 0) + HASH_BYTES, side="right")))
+        piece = slice(starts[at], stops[to - 1])
+        letters, own = data[piece][solid[piece]], sizes[at:to]
+        first = np.cumsum(own) - own
+        place = np.arange(len(letters)) - np.repeat(first, own)
+        h[at:to] = np.add.reduceat(powers[place] * (letters + np.uint64(1)), first)
+        at = to
     h = (h ^ (h >> np.uint64(32))) * MIX
     return h ^ (h >> np.uint64(29)), starts, stops, np.searchsorted(starts, ends)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starforge.llm import (
-    benchmark_overlap, grammar_tokens, merge_counts, near_duplicates, pairwise_quality, repeated_windows, restaurant_model, source_mix, url_verdicts, vector_links,
+    benchmark_overlap, grammar_tokens, merge_counts, near_duplicates, pairwise_quality, repeated_windows, restaurant_model, source_mix, texts, url_verdicts, vector_links,
 )
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_words string"
@@ -300,6 +301,17 @@ def test_language_model(docs, rows, common):
     assert all(r["score"] < 0 for r in found)
 
 
+def test_hashing_words_takes_memory_for_a_piece_at_a_time():
+    words = [b"w%d" % (i % 1000) for i in range(400_000)] + [b"x" * 300_000]
+    text, ends = texts.join_texts([b" ".join(words)])
+    tracemalloc.start()
+    hashes = texts.find_words(text, ends)[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * len(text)
+    assert len(set(hashes.tolist())) == 1001 and (hashes[:1000] == hashes[399_000:400_000]).all()
+
+
 def test_language_model_predicts_every_word_from_the_one_before(spark):
     """In text where each word fixes the next one, rare words too are near certain, and chances add up."""
     follow = {f"w{k}": f"w{(k * 7 + 1) % 500}" for k in range(500)}
