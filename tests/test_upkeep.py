@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge import jobs
+from starforge.functions.dates import calendar
 from starforge.operators import lookups, scd
 from starforge.operators.lookups import point_in_time_join
 from starforge.plans import dimensions, facts, upkeep
@@ -177,3 +178,13 @@ def test_large_key_sets_stay_out_of_the_driver(spark, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", 2)
     found = rows.join(lookups.join_keys(keys), "id", "left_semi")
     assert "Broadcast" not in _plan(found) and found.count() == 3
+
+
+def test_calendar_lookup_takes_little_memory(spark):
+    """A broadcast with one integer key takes about the size of its rows; with another key it takes a whole memory page."""
+    days = [dt.date(1969, 12, 31), dt.date(2015, 1, 1), dt.date(2050, 1, 1), None]
+    fact = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "id int, day date")
+    found = lookups.lookup_date_key(fact, calendar(spark, days[0], days[1]), "day", 16_438)
+    assert _set(found) == [(0, days[0], 19691231), (1, days[1], 20150101)]
+    line = next(x for x in _plan(found).splitlines() if "BroadcastExchange" in x)
+    assert "as bigint" in line and "date" not in line.split("HashedRelationBroadcastMode")[1]
