@@ -37,6 +37,7 @@ from starforge.sources.tables import materialize
 RESTAURANTS = 1 << 16
 COMMON = 1 << 16
 SHARD_TOKENS = 2_000_000
+DEAL_BYTES = 3 << 20  # of text dealt at a time; a worker takes about 60 times as much meanwhile
 STRENGTH = 1.0
 _END = 0  # stands for the end mark among word hashes
 
@@ -116,7 +117,7 @@ def _deal(shards: int, shared):
     """Each slice's tokens, one row for each shard that gets any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split_words, common_pairs = shared.value
-        for batch, texts in slices(batches):
+        for batch, texts in slices(batches, size=DEAL_BYTES):
             keys, train = ints(batch, "key"), ints(batch, "train").astype(np.int64)
             words, contexts, ends = _tokens(texts)
             doc = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))

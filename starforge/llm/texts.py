@@ -83,7 +83,11 @@ def join_texts(texts: list[bytes]) -> tuple[bytes, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut Arrow batches into runs of rows of at most ``size`` bytes of text (null: empty)."""
+    """Cut Arrow batches into runs of rows of at most ``size`` bytes of text (null: empty).
+
+    First Arrow gives back what it kept of the worker's earlier tasks.
+    """
+    pa.default_memory_pool().release_unused()
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text)).cast(pa.large_binary())
         sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(column), 0), dtype=np.int64)

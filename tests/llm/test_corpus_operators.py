@@ -7,8 +7,10 @@ import random
 import re
 import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -376,3 +378,16 @@ def test_pipeline_stages(spark, data_dir):
         docs, before = after, after.count()
     blocks = corpus_pipeline.STAGES[-1][1](spark, docs, source).collect()
     assert sum(len(grammar_tokens.Block(b.asDict()).doc_ids) for b in blocks) == before
+
+
+def test_dealing_tokens_takes_bounded_memory():
+    """8 MB of made-up words in one batch: dealt 6 MB at a time they would take 86 MB."""
+    draw = np.random.default_rng(3)
+    texts = [" ".join(f"w{n}" for n in draw.integers(0, 50_000, 2_000)) for _ in range(600)]
+    batch = pa.record_batch({"key": np.arange(600), "train": np.ones(600, np.int64), "text": texts})
+    shared = SimpleNamespace(value=(np.zeros(0, np.int64), np.zeros(0, np.int64)))
+    tracemalloc.start()
+    dealt = sum(len(rows) for rows in restaurant_model._deal(4, shared)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dealt >= 4 and peak < 78e6, peak
